@@ -1,0 +1,27 @@
+"""Universal hashing ``u = (a*x + b) mod p`` as overflow-free long arithmetic.
+
+Items are signed 64-bit integers, possibly near the limits, while ``a`` and
+``b`` are below the prime (at most 2^31 - 1). Reducing ``x`` modulo ``p`` first
+keeps ``a * (x mod p) + b`` below 2^62, so nothing overflows under ANSI mode,
+and ``pmod`` gives the non-negative residue even for negative items.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def residue(x: Column, a: Column, b: Column, p: Column) -> Column:
+    """``(a*x + b) mod p`` as a non-negative long."""
+    return F.pmod(a * F.pmod(x, p) + b, p)
+
+
+def bucket(u: Column, width: Column) -> Column:
+    """Bucket of a residue in a sketch row of ``width`` cells."""
+    return F.pmod(u, width).cast("int")
+
+
+def sign(u: Column) -> Column:
+    """+1 for an even residue, -1 for an odd one."""
+    return F.when(F.pmod(u, F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
