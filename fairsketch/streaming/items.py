@@ -94,9 +94,13 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
 
 
 def run(query: StreamingQuery, stop: threading.Event | None = None, poll_seconds: float = 0.5) -> None:
-    """Wait for a query to end, stopping it early once ``stop`` is set."""
+    """Wait for a query to end, stopping it early once ``stop`` is set.
+
+    The stop waits for the running micro-batch to finish, so no batch is cut
+    short by it.
+    """
     while query.isActive:
-        if stop is not None and stop.is_set():
+        if stop is not None and stop.is_set() and not query.status.get("isTriggerActive", False):
             query.stop()
             break
         query.awaitTermination(poll_seconds)

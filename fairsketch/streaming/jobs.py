@@ -195,6 +195,11 @@ def _admission_pipeline(
     stop = threading.Event()
 
     def per_batch(df: DataFrame, epoch_id: int) -> None:
+        if stop.is_set():
+            # Past the threshold: run the batch so its de-duplication state
+            # commits, but record nothing, since no later batch is admitted.
+            df.write.format("noop").mode("overwrite").save()
+            return
         pairs = df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(pairs, pairs_log, epoch_id)
