@@ -16,6 +16,7 @@ until stopped (or, for threshold jobs, until the threshold is reached).
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -85,18 +86,34 @@ def ingest_item_stream(
 # ------------------------------------------------------------------ exact counts
 
 
-def _item_counts(spark: SparkSession, data_dir: str, state_dir: str, available_now: bool) -> DataFrame:
-    """Keep per-item counts as streaming state and upsert each batch's changes."""
+def _item_counts(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str,
+    available_now: bool,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """Keep per-item counts as streaming state and upsert each batch's changes.
+
+    ``after_batch(changed, epoch_id)`` runs after a micro-batch's changed
+    counts (``item, freq, last_batch``, new totals) are written.
+    """
     lines = read_item_lines(spark, _source(data_dir))
     counts = valid_deliveries(lines).groupBy("item").agg(
         F.count(F.lit(1)).alias("freq"), F.max("batch_id").alias("last_batch")
     )
     log = f"{state_dir}/item_counts"
+
+    def per_batch(df: DataFrame, epoch_id: int) -> None:
+        write_epoch(df, log, epoch_id)
+        if after_batch is not None:
+            after_batch(spark.read.parquet(f"{log}/epoch={int(epoch_id)}"), epoch_id)
+
     q_bad = quarantine(lines, state_dir, available_now)
     q = start(
         counts,
         f"{state_dir}/checkpoints/item_counts",
-        lambda df, eid: write_epoch(df, log, eid),
+        per_batch,
         output_mode="update",
         available_now=available_now,
         processing_time=TRIGGER,
@@ -131,9 +148,42 @@ def stream_distinct_count(
 def stream_top_k(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, state_dir: str | None = None, available_now: bool = True
 ) -> DataFrame:
-    """Running top-K heavy hitters by exact count, ties included."""
-    counts = _item_counts(spark, data_dir, _state(spark, state_dir, "stream_top_k"), available_now)
-    return frequency.heavy_hitters(counts.select("item", "freq"), k)
+    """Running top-K heavy hitters by exact count, ties included.
+
+    After every micro-batch the current top-K is written to
+    ``<state_dir>/top_k/epoch=<id>``. Counts only grow, so the new top-K lies
+    among the previous top-K and the items the micro-batch changed; each
+    micro-batch ranks just those rows, never the whole count table.
+    """
+    if k <= 0:
+        raise ValueError("k must be > 0")
+    state_dir = _state(spark, state_dir, "stream_top_k")
+    top_log = f"{state_dir}/top_k"
+
+    def update_top(changed: DataFrame, epoch_id: int) -> None:
+        prev = _epoch_before(spark, top_log, epoch_id)
+        fresh = changed.select("item", "freq")
+        cand = fresh if prev is None else fresh.unionByName(prev.join(fresh, "item", "left_anti"))
+        write_epoch(frequency.heavy_hitters(cand, k), top_log, epoch_id)
+
+    _item_counts(spark, data_dir, state_dir, available_now, update_top)
+    last = _epoch_before(spark, top_log, None)
+    if last is None:
+        return spark.createDataFrame([], "item bigint, freq bigint")
+    return last
+
+
+def _epoch_before(spark: SparkSession, log_path: str, epoch_id: int | None) -> DataFrame | None:
+    """``item, freq`` of the latest epoch of a log below ``epoch_id`` (any, if None)."""
+    log = read_log(spark, log_path)
+    if log is None:
+        return None
+    if epoch_id is not None:
+        log = log.where(F.col("epoch") < int(epoch_id))
+    last = log.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{log_path}/epoch={int(last)}").select("item", "freq")
 
 
 # ------------------------------------------------------------------ sketches

@@ -154,3 +154,33 @@ def test_stream_sketches_equal_table_form(spark, scratch_dir):
     cm = [("cm", *tuple(r)) for r in plans.count_min_build(spark, folder).collect()]
     cs = [("cs", *tuple(r)) for r in plans.count_sketch_build(spark, folder).collect()]
     assert got == sorted(cm + cs)
+
+
+def test_stream_top_k_is_written_after_every_batch(spark, scratch_dir):
+    src = spark.read.parquet(f"{data_dir('odd')}/stream_lines.parquet").collect()
+    cut = sorted(r["batch_id"] for r in src)[len(src) // 2]
+    folder = Path(scratch_dir) / "data"
+    state = f"{scratch_dir}/state"
+    _write_stream(spark, folder, [tuple(r) for r in src if r["batch_id"] < cut], "part-0")
+    first = sorted(tuple(r) for r in stream_jobs.stream_top_k(spark, str(folder), 5, state_dir=state).collect())
+    assert first == sorted(tuple(r) for r in plans.heavy_hitters(spark, str(folder), 5).collect())
+    _write_stream(spark, folder, [tuple(r) for r in src if r["batch_id"] >= cut], "part-1")
+    second = sorted(tuple(r) for r in stream_jobs.stream_top_k(spark, str(folder), 5, state_dir=state).collect())
+    assert second == sorted(tuple(r) for r in plans.heavy_hitters(spark, str(folder), 5).collect())
+    epochs = spark.read.parquet(f"{state}/top_k").select("epoch").distinct().count()
+    assert epochs >= 2
+
+
+def test_point_ingest_replaces_a_reloaded_file(spark, scratch_dir):
+    from fairsketch.sources.point_files import ingest_point_lines, read_points_table
+
+    # Made-up point files; "7" is a file name that looks like a number.
+    rows = [(1, "7", 1, "1,2,A"), (2, "7", 2, "bad"), (3, "b.csv", 1, "3,4,B")]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    pts, bad = f"{scratch_dir}/points", f"{scratch_dir}/quarantine"
+    ingest_point_lines(lines, pts, bad)
+    ingest_point_lines(lines.where("file_name = '7'"), pts, bad)
+    got = sorted((r["file_name"], r["line_no"], r["point"], r["grp"]) for r in read_points_table(spark, pts).collect())
+    assert got == [("7", 1, [1.0, 2.0], "A"), ("b.csv", 1, [3.0, 4.0], "B")]
+    q = spark.read.parquet(bad).collect()
+    assert [(r["line_no"], r["reason"]) for r in q] == [(2, "field_count")]
