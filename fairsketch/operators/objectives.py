@@ -68,6 +68,25 @@ def cluster_statistics(
     )
 
 
+def cluster_balance(stats: DataFrame) -> DataFrame:
+    """Balance of each cluster from its group counts (``cluster_id, n_a, n_b``).
+
+    A cluster's balance is ``min(n_a / n_b, n_b / n_a)``: 1 when both groups
+    are equally present, 0 when one is missing, null for an empty cluster.
+    ``global_balance`` is the same ratio over all points, the most any
+    clustering can reach in every cluster at once.
+    """
+    a, b = F.col("n_a"), F.col("n_b")
+    ratio = F.when((a == 0) & (b == 0), F.lit(None).cast("double")).when((a == 0) | (b == 0), F.lit(0.0)).otherwise(
+        F.least(a / b, b / a)
+    )
+    # One row per centre (K rows), so the totals come from a window over the whole set.
+    everything = Window.partitionBy()
+    ta, tb = F.sum("n_a").over(everything), F.sum("n_b").over(everything)
+    overall = F.when((ta == 0) | (tb == 0), F.lit(0.0)).otherwise(F.least(ta / tb, tb / ta))
+    return stats.select("cluster_id", "n_a", "n_b", ratio.alias("balance"), overall.alias("global_balance"))
+
+
 def cluster_group_costs(
     points: DataFrame, centers: Centers, spark: SparkSession, point_col: str = "point", group_col: str = "grp"
 ) -> DataFrame:

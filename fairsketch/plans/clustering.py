@@ -106,6 +106,12 @@ def cluster_statistics(spark: SparkSession, data_dir: str, center_set: str = DEF
     return objectives.cluster_statistics(_points(spark, data_dir), _centers(spark, data_dir, center_set), spark)
 
 
+def cluster_balance(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET) -> DataFrame:
+    """Per centre, how evenly it serves groups A and B: ``min(n_a/n_b, n_b/n_a)``."""
+    stats = objectives.cluster_statistics(_points(spark, data_dir), _centers(spark, data_dir, center_set), spark)
+    return objectives.cluster_balance(stats)
+
+
 def cluster_group_costs(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET) -> DataFrame:
     """Per centre and group, how far that group's points lie from the centre."""
     return objectives.cluster_group_costs(_points(spark, data_dir), _centers(spark, data_dir, center_set), spark)

@@ -128,6 +128,22 @@ def count_min_by_hour(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT
     return cells.where(F.col("sketch") == "cm").select("hour", "row_id", "bucket", "value")
 
 
+def count_sketch_by_hour(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC) -> DataFrame:
+    """One Count Sketch per hour of arrival: ``hour, row_id, bucket, value``.
+
+    Count Sketches add cell by cell like Count-Min, so summing the hours of a
+    span gives the Count Sketch of that span.
+    """
+    spec = _spec(spark, data_dir, spec_id)
+    per_hour = (
+        _items(spark, data_dir)
+        .groupBy(F.expr("batch_id div 3600").alias("hour"), "item")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+    cells = sketch_cells(per_hour, [spec], keys=["hour"])
+    return cells.where(F.col("sketch") == "cs").select("hour", "row_id", "bucket", "value")
+
+
 def _probe_estimates(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
     freqs = _freqs(spark, data_dir)
     probes = tables.probe_items(spark, data_dir)

@@ -343,18 +343,54 @@ def stream_sketch_job(
 def stream_batch_profile(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, available_now: bool = True
 ) -> DataFrame:
-    """Size and distinct-item count of every batch, kept as the stream runs."""
+    """Size and distinct-item count of every batch, written as each batch completes.
+
+    Batch ids never decrease with arrival, so a batch is complete once a
+    later batch has begun. Each micro-batch stores its (batch, item) counts,
+    then writes ``batch_id, n_items, n_distinct`` for the batches it
+    completed to ``<state_dir>/batch_profile/epoch=<id>``; the last batch
+    goes to ``<state_dir>/batch_profile_last`` when the source is drained.
+    Returns every batch's row.
+    """
     state_dir = _state(spark, state_dir, "stream_batch_profile")
-    pairs_log = f"{state_dir}/pairs"
+    pairs_log, profile_log = f"{state_dir}/pairs", f"{state_dir}/batch_profile"
     lines = read_item_lines(spark, _source(data_dir))
 
+    def profile(lo: int | None, hi: int | None) -> DataFrame:
+        pairs = spark.read.parquet(pairs_log)
+        if lo is not None:
+            pairs = pairs.where(F.col("batch_id") >= lo)
+        if hi is not None:
+            pairs = pairs.where(F.col("batch_id") < hi)
+        merged = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
+        return merged.groupBy("batch_id").agg(
+            F.sum("c").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct")
+        )
+
+    progress_log = f"{state_dir}/progress"
+
+    def high_water(epoch_id: int | None) -> int | None:
+        """The largest batch id stored by the epochs before ``epoch_id`` (all, if None)."""
+        log = read_log(spark, progress_log)
+        if log is None:
+            return None
+        if epoch_id is not None:
+            log = log.where(F.col("epoch") < int(epoch_id))
+        return log.agg(F.max("max_batch")).first()[0]
+
     def per_batch(df: DataFrame, epoch_id: int) -> None:
+        before = high_water(epoch_id)
         write_epoch(df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), pairs_log, epoch_id)
+        here = spark.read.parquet(f"{pairs_log}/epoch={int(epoch_id)}").agg(F.max("batch_id")).first()[0]
+        now = max(v for v in (before, here) if v is not None) if (before, here) != (None, None) else None
+        write_epoch(spark.createDataFrame([(now,)], "max_batch bigint"), progress_log, epoch_id)
+        if now is not None and (before is None or now > before):
+            write_epoch(profile(before, now), profile_log, epoch_id)
 
     q = start(valid_deliveries(lines), f"{state_dir}/checkpoints/pairs", per_batch, available_now=available_now, processing_time=TRIGGER)
     run(q)
-    pairs = read_log(spark, pairs_log)
-    if pairs is None:
+    last = high_water(None)
+    if last is None:
         return spark.createDataFrame([], "batch_id bigint, n_items bigint, n_distinct bigint")
-    merged = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
-    return merged.groupBy("batch_id").agg(F.sum("c").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct"))
+    profile(last, None).write.mode("overwrite").parquet(f"{state_dir}/batch_profile_last")
+    return profile(None, None)

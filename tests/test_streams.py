@@ -184,3 +184,21 @@ def test_point_ingest_replaces_a_reloaded_file(spark, scratch_dir):
     assert got == [("7", 1, [1.0, 2.0], "A"), ("b.csv", 1, [3.0, 4.0], "B")]
     q = spark.read.parquet(bad).collect()
     assert [(r["line_no"], r["reason"]) for r in q] == [(2, "field_count")]
+
+
+def test_stream_batch_profile_writes_completed_batches(spark, scratch_dir):
+    src = spark.read.parquet(f"{data_dir('odd')}/stream_lines.parquet").collect()
+    batches = sorted({r["batch_id"] for r in src})
+    cut = batches[len(batches) // 2]
+    folder = Path(scratch_dir) / "data"
+    state = f"{scratch_dir}/state"
+    _write_stream(spark, folder, [tuple(r) for r in src if r["batch_id"] < cut], "part-0")
+    stream_jobs.stream_batch_profile(spark, str(folder), state_dir=state).collect()
+    _write_stream(spark, folder, [tuple(r) for r in src if r["batch_id"] >= cut], "part-1")
+    got = sorted(tuple(r) for r in stream_jobs.stream_batch_profile(spark, str(folder), state_dir=state).collect())
+    want = sorted(tuple(r) for r in plans.batch_profile(spark, str(folder)).collect())
+    assert got == want
+    written = spark.read.parquet(f"{state}/batch_profile").drop("epoch").unionByName(
+        spark.read.parquet(f"{state}/batch_profile_last")
+    )
+    assert sorted(tuple(r) for r in written.select("batch_id", "n_items", "n_distinct").collect()) == want
