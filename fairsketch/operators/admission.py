@@ -42,7 +42,9 @@ def admit_batches(items: DataFrame, threshold: int) -> DataFrame:
     """Per batch with items: ``batch_id, size, before, admitted``."""
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
-    sizes = items.groupBy("batch_id").agg(F.count(F.lit(1)).alias("size"))
+    # One row per batch, read twice by the two-level running total: checkpoint
+    # it so the items are scanned and counted once.
+    sizes = items.groupBy("batch_id").agg(F.count(F.lit(1)).alias("size")).checkpoint(eager=True)
     return running_before(sizes, "batch_id", "size").select(
         "batch_id", "size", "before", (F.col("before") < F.lit(int(threshold))).alias("admitted")
     )

@@ -42,6 +42,18 @@ def _freqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.item_frequencies(_items(spark, data_dir))
 
 
+def _freqs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact counts computed once and checkpointed, for queries that read them several times.
+
+    Parsing and de-duplicating the stream is the costly part of every
+    frequency query; queries that derive a cut-off, sketches and estimates
+    from the counts read this one materialized table instead of repeating
+    that work per use. The checkpoint lives in the shared checkpoint folder,
+    so it survives the loss of an executor.
+    """
+    return _freqs(spark, data_dir).checkpoint(eager=True)
+
+
 def _spec(spark: SparkSession, data_dir: str, spec_id: str) -> SketchSpec:
     return load_specs(tables.hash_params(spark, data_dir), [spec_id])[spec_id]
 
@@ -93,7 +105,7 @@ def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Top-K items by exact count, ties included."""
-    return frequency.heavy_hitters(_freqs(spark, data_dir), k)
+    return frequency.heavy_hitters(_freqs_table(spark, data_dir), k)
 
 
 def prime_residue_collisions(spark: SparkSession, data_dir: str, prime: int = 8191) -> DataFrame:
@@ -145,7 +157,7 @@ def count_sketch_by_hour(spark: SparkSession, data_dir: str, spec_id: str = DEFA
 
 
 def _probe_estimates(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
-    freqs = _freqs(spark, data_dir)
+    freqs = _freqs_table(spark, data_dir)
     probes = tables.probe_items(spark, data_dir)
     cells = sketch_cells(freqs, [spec])
     est = estimates(probes.select("item").distinct(), cells, [spec])
@@ -193,13 +205,13 @@ def _all_item_estimates(freqs: DataFrame, specs: list[SketchSpec]) -> DataFrame:
 
 def count_min_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
     """Items whose Count-Min estimate reaches the K-th largest estimate."""
-    est = _all_item_estimates(_freqs(spark, data_dir), [_spec(spark, data_dir, spec_id)])
+    est = _all_item_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)])
     return frequency.top_k_with_ties(est.select("item", "cm_estimate"), "cm_estimate", k)
 
 
 def count_sketch_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
     """Items whose Count Sketch estimate reaches the K-th largest estimate."""
-    est = _all_item_estimates(_freqs(spark, data_dir), [_spec(spark, data_dir, spec_id)])
+    est = _all_item_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)])
     return frequency.top_k_with_ties(est.select("item", "cs_estimate"), "cs_estimate", k)
 
 
@@ -213,7 +225,7 @@ def heavy_hitter_estimates(freqs: DataFrame, specs: list[SketchSpec], k: int) ->
 
 def heavy_hitter_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, spec_id: str = DEFAULT_SPEC) -> DataFrame:
     """Top-K heavy hitters with exact count and Count-Min and Count Sketch estimates."""
-    rep = heavy_hitter_estimates(_freqs(spark, data_dir), [_spec(spark, data_dir, spec_id)], k)
+    rep = heavy_hitter_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)], k)
     return rep.select("item", "freq", "cm_estimate", "cs_estimate")
 
 
@@ -227,7 +239,7 @@ def _errors(df: DataFrame) -> list:
 
 def sketch_accuracy(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, spec_id: str = DEFAULT_SPEC) -> DataFrame:
     """Mean relative error of both sketches on the top-K heavy hitters."""
-    rep = heavy_hitter_estimates(_freqs(spark, data_dir), [_spec(spark, data_dir, spec_id)], k)
+    rep = heavy_hitter_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)], k)
     return rep.agg(*_errors(rep))
 
 
@@ -248,7 +260,7 @@ def _spec_table(spark: SparkSession, specs: list[SketchSpec]) -> DataFrame:
 def sketch_spec_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Sketch accuracy on the top-K heavy hitters for every hash specification."""
     specs = _all_specs(spark, data_dir)
-    rep = heavy_hitter_estimates(_freqs(spark, data_dir), specs, k)
+    rep = heavy_hitter_estimates(_freqs_table(spark, data_dir), specs, k)
     per_spec = rep.groupBy("spec_id").agg(*_errors(rep))
     return _spec_table(spark, specs).join(per_spec, "spec_id").select(
         "spec_id", "depth", "width", "prime", "n_heavy", "cm_error", "cs_error"
@@ -258,7 +270,7 @@ def sketch_spec_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 def count_min_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per spec, how often Count-Min overestimates stay within e*N/W."""
     specs = _all_specs(spark, data_dir)
-    freqs = _freqs(spark, data_dir)
+    freqs = _freqs_table(spark, data_dir)
     n_items = freqs.agg(F.sum("freq")).scalar()
     est = _all_item_estimates(freqs, specs).join(freqs, "item")
     over = F.col("cm_estimate") - F.col("freq")
@@ -295,5 +307,5 @@ def approx_item_frequencies(
     spec = SketchSpec.draw("drawn", depth, width, seed, prime)
     out = params_dir or new_run_dir(spark, "approx_item_frequencies") + "/hash_params"
     specs_to_df(spark, [spec]).coalesce(1).write.mode("overwrite").parquet(out)
-    est = _all_item_estimates(_freqs(spark, data_dir), [spec])
+    est = _all_item_estimates(_freqs_table(spark, data_dir), [spec])
     return est.select("item", F.col("cm_estimate").alias("estimate"))

@@ -160,3 +160,17 @@ def test_drawn_sketch_matches_brute_force(spark, scratch_dir):
     assert all(got[x] == estimate(x)[0] >= freqs[x] for x in freqs)
     saved = load_specs(spark.read.parquet(f"{scratch_dir}/hp"))["drawn"]
     assert saved == spec
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_drawn_sketch_error_bound(spark, scratch_dir, scale):
+    """Width 272 and depth 5 keep 98% of items within 0.01 N of their count."""
+    folder = data_dir(scale)
+    est = plans.approx_item_frequencies(spark, folder, params_dir=f"{scratch_dir}/hp")
+    freqs = plans.item_frequencies(spark, folder)
+    n = freqs.agg(F.sum("freq")).first()[0]
+    j = est.join(freqs, "item", "full")
+    assert j.where(F.col("estimate").isNull() | F.col("freq").isNull()).count() == 0
+    assert j.where(F.col("estimate") < F.col("freq")).count() == 0
+    share = j.agg(F.avg((F.col("estimate") <= F.col("freq") + 0.01 * n).cast("double"))).first()[0]
+    assert share >= 0.98
