@@ -51,7 +51,12 @@ def _freqs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     that work per use. The checkpoint lives in the shared checkpoint folder,
     so it survives the loss of an executor.
     """
-    return _freqs(spark, data_dir).checkpoint(eager=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Spread the counts by item over the session's shuffle width before the
+    # checkpoint, so the hashing and estimating that follow (D rows per item)
+    # run in parallel even when adaptive execution would pack a small table
+    # into one partition.
+    return _freqs(spark, data_dir).repartition(parts, "item").checkpoint(eager=True)
 
 
 def _spec(spark: SparkSession, data_dir: str, spec_id: str) -> SketchSpec:
