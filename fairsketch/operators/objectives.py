@@ -7,11 +7,13 @@ None of them gathers points; results stay distributed DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairsketch.operators.assign import assign_clusters
+from fairsketch.operators.assign import assign_clusters, assign_columns
 from fairsketch.operators.centers import Centers
 from fairsketch.operators.lloyd import GROUP_A, GROUP_B
 
@@ -175,6 +177,36 @@ def zone_group_costs(
     )
 
 
+def zone_cost_comparison(
+    points: DataFrame,
+    center_sets: Mapping[str, Centers],
+    zone_col: str = "zone_id",
+    point_col: str = "point",
+    group_col: str = "grp",
+) -> DataFrame:
+    """Per zone, the A and B costs under several centre sets, from one pass.
+
+    Every point is assigned under each named set in the same projection, then
+    one grouping by zone (pre-aggregated in every map task) gives ``n, n_a,
+    n_b`` and ``<name>_cost_a``, ``<name>_cost_b``, ``<name>_phi`` per set;
+    a cost is null where the zone has no point of that group.
+    """
+    df = points.select(zone_col, point_col, group_col)
+    for name, centers in center_sets.items():
+        df = assign_columns(df, centers, point_col, prefix=f"{name}_")
+    is_a, is_b = _is(group_col, GROUP_A), _is(group_col, GROUP_B)
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(is_a).alias("n_a"), F.count_if(is_b).alias("n_b")]
+    for name in center_sets:
+        sq = F.col(f"{name}_sq_dist")
+        aggs += [F.avg(F.when(is_a, sq)).alias(f"{name}_cost_a"), F.avg(F.when(is_b, sq)).alias(f"{name}_cost_b")]
+    out = df.groupBy(zone_col).agg(*aggs)
+    phis = [F.greatest(f"{name}_cost_a", f"{name}_cost_b").alias(f"{name}_phi") for name in center_sets]
+    cols = [zone_col, "n", "n_a", "n_b"]
+    for name, phi in zip(center_sets, phis):
+        cols += [f"{name}_cost_a", f"{name}_cost_b", phi]
+    return out.select(*cols)
+
+
 def point_duplicates_profile(points: DataFrame, point_col: str = "point", group_col: str = "grp") -> DataFrame:
     """Repeated points and label conflicts.
 

@@ -165,8 +165,19 @@ def converged_kmeans(
 
 def kmeans_reassignments(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Per round, points that changed cluster and the largest centre move."""
+    return _reassignments(spark, data_dir, center_set, rounds, "standard")
+
+
+def fair_kmeans_reassignments(
+    spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Per fair round, points that changed cluster and the largest centre move."""
+    return _reassignments(spark, data_dir, center_set, rounds, "fair")
+
+
+def _reassignments(spark: SparkSession, data_dir: str, center_set: str, rounds: int, method: str) -> DataFrame:
     start = _centers(spark, data_dir, center_set)
-    res = _run(spark, data_dir, [start], rounds, "standard", track_moves=True)[0]
+    res = _run(spark, data_dir, [start], rounds, method, track_moves=True)[0]
     rows = [(r, res.history[r].moved, res.shifts[r - 1]) for r in range(1, res.rounds_run + 1)]
     return spark.createDataFrame(
         rows, _schema(("round", T.IntegerType()), ("moved_points", T.LongType()), ("max_shift", T.DoubleType()))
@@ -201,6 +212,13 @@ def fair_kmeans_objective_trace(
     return _trace(spark, data_dir, center_set, rounds, "fair")
 
 
+def joint_fair_kmeans_objective_trace(
+    spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Standard and fair objectives after each joint fair round, from round 0."""
+    return _trace(spark, data_dir, center_set, rounds, "joint")
+
+
 def cluster_report(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Counts, M Lloyd rounds, both objectives and per-cluster group counts."""
     start = _centers(spark, data_dir, center_set)
@@ -335,3 +353,15 @@ def compare_fairness(spark: SparkSession, data_dir: str, center_set: str = DEFAU
     )
 
 
+def zone_fairness_comparison(
+    spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Per pickup zone, the A and B costs of standard and of fair centres from the same start.
+
+    Shows where the fair update moves cost between the groups. Columns
+    ``zone_id, n, n_a, n_b`` and ``standard_cost_a, standard_cost_b,
+    standard_phi, fair_cost_a, fair_cost_b, fair_phi``.
+    """
+    start = _centers(spark, data_dir, center_set)
+    std, fair = _run(spark, data_dir, [start, start], rounds, ["standard", "fair"])
+    return objectives.zone_cost_comparison(_points(spark, data_dir), {"standard": std.centers, "fair": fair.centers})

@@ -260,3 +260,54 @@ def test_library_kmeans_improves_on_its_seeding(spark):
     d0 = standard_objective(pts, seeds).first()[0]
     d1 = standard_objective(pts, final).first()[0]
     assert d1 <= d0 * (1 + 1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fair_kmeans_reassignments(spark, scale):
+    folder = data_dir(scale)
+    x, g, _, c = _load(spark, folder, "k8")
+    want = []
+    for r in range(1, 4):
+        prev, c = c, _fair(x, g, c)
+        moved = int((_assign(x, prev)[0] != _assign(x, c)[0]).sum())
+        want.append((r, moved, float(np.sqrt(((c - prev) ** 2).sum(axis=1)).max())))
+    got = sorted(tuple(r) for r in clustering.fair_kmeans_reassignments(spark, folder, "k8", 3).collect())
+    assert [r[:2] for r in got] == [w[:2] for w in want]
+    assert [r[2] for r in got] == pytest.approx([w[2] for w in want], rel=1e-6, abs=1e-12)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_joint_fair_objective_trace(spark, scale):
+    folder = data_dir(scale)
+    x, g, _, c = _load(spark, folder, "k8")
+    want = [_objectives(x, g, c)]
+    for _ in range(3):
+        c = _joint(x, g, c)
+        want.append(_objectives(x, g, c))
+    got = sorted(tuple(r) for r in clustering.joint_fair_kmeans_objective_trace(spark, folder, "k8", 3).collect())
+    assert [r[0] for r in got] == [0, 1, 2, 3]
+    for r, w in zip(got, want):
+        assert r[1:] == pytest.approx(w, rel=REL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_zone_fairness_comparison(spark, scale):
+    folder = data_dir(scale)
+    x, g, _, c0 = _load(spark, folder, "k8")
+    zones = np.array([r["zone_id"] for r in tables.trip_points(spark, folder).select("zone_id").collect()])
+    std, fair = c0.copy(), c0.copy()
+    for _ in range(5):
+        std, fair = _lloyd(x, std), _fair(x, g, fair)
+    got = {r["zone_id"]: r for r in clustering.zone_fairness_comparison(spark, folder, "k8", 5).collect()}
+    assert sorted(got) == sorted(set(zones.tolist()))
+    for z, r in got.items():
+        inz = zones == z
+        assert (r["n"], r["n_a"], r["n_b"]) == (int(inz.sum()), int((inz & (g == "A")).sum()), int((inz & (g == "B")).sum()))
+        for name, c in (("standard", std), ("fair", fair)):
+            _, sq = _assign(x[inz], c)
+            ca = sq[g[inz] == "A"].mean() if (g[inz] == "A").any() else None
+            cb = sq[g[inz] == "B"].mean() if (g[inz] == "B").any() else None
+            for got_cost, want_cost in ((r[f"{name}_cost_a"], ca), (r[f"{name}_cost_b"], cb)):
+                assert (got_cost is None) == (want_cost is None)
+                assert want_cost is None or got_cost == pytest.approx(want_cost, rel=REL)
+            assert r[f"{name}_phi"] == pytest.approx(max(v for v in (ca, cb) if v is not None), rel=REL)
