@@ -52,6 +52,20 @@ def read_item_lines(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(source_path(path))
 
 
+def read_item_stream(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
+    """Integer items from any streaming source of text lines: ``value, item``.
+
+    ``fmt`` and ``options`` go to ``spark.readStream`` (``"text"`` with a
+    ``path``, or a message-bus source whose lines arrive in ``value``). Lines
+    that are not one signed 64-bit integer are dropped; ``item`` is the parsed
+    value. Such sources carry no delivery number, so replays cannot be told
+    apart here; use the table form with ``seq`` when they must be.
+    """
+    lines = spark.readStream.format(fmt).options(**options).load()
+    parsed = classify_item_lines(lines.select(F.col("value").cast("string").alias("value")))
+    return parsed.where(F.col("item").isNotNull())
+
+
 def valid_deliveries(lines: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW) -> DataFrame:
     """Valid items, one per ``seq``: ``seq, batch_id, arrived_at, item``."""
     return (

@@ -202,3 +202,42 @@ def test_stream_batch_profile_writes_completed_batches(spark, scratch_dir):
         spark.read.parquet(f"{state}/batch_profile_last")
     )
     assert sorted(tuple(r) for r in written.select("batch_id", "n_items", "n_distinct").collect()) == want
+
+
+def test_read_item_stream_from_text_files(spark, scratch_dir):
+    from fairsketch.streaming.items import read_item_stream
+
+    src = Path(scratch_dir) / "lines"
+    src.mkdir()
+    # Made-up received lines, two files.
+    (src / "a.txt").write_text("1\n 2\nabc\n+3\n")
+    (src / "b.txt").write_text("007\n1.0\n\n-9223372036854775808\n")
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    q = (
+        read_item_stream(spark, "text", path=str(src))
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert sorted(r["item"] for r in spark.read.parquet(out).collect()) == [-9223372036854775808, 1, 2, 3, 7]
+
+
+def test_read_points_raises_or_drops(spark, scratch_dir):
+    from fairsketch.sources.point_files import read_points
+
+    src = Path(scratch_dir) / "points"
+    src.mkdir()
+    # Made-up point files; the second opens with a header line.
+    (src / "a.csv").write_text("1.5,2.5,A\n3,4,B\n")
+    (src / "b.csv").write_text("lat,lon,group\n5,6,A\n")
+    with pytest.raises(ValueError, match="lat,lon,group"):
+        read_points(spark, str(src))
+    got = sorted((tuple(r["point"]), r["grp"]) for r in read_points(spark, str(src), on_error="drop", partitions=3).collect())
+    assert got == [((1.5, 2.5), "A"), ((3.0, 4.0), "B"), ((5.0, 6.0), "A")]
+    good = Path(scratch_dir) / "good"
+    good.mkdir()
+    (good / "a.csv").write_text("1,2,3,A\n")
+    assert [tuple(r["point"]) for r in read_points(spark, str(good), dims=3).collect()] == [(1.0, 2.0, 3.0)]
