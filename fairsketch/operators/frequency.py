@@ -75,6 +75,31 @@ def replay_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_profile(lines: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
+    """Per source and hour of arrival: how late deliveries arrived after emission.
+
+    One row per delivery (rows repeating a ``seq`` are copies), valid or not.
+    ``hour`` is ``batch_id div 3600``. Returns ``source, hour, n_lines``,
+    ``n_timed`` (deliveries with an emission time), ``n_late`` (arrived more
+    than ``late_after_seconds`` after emission), ``avg_delay_s`` and
+    ``max_delay_s`` over the timed deliveries. A source holding most of the
+    stream costs one row per task in the shuffle after partial aggregation.
+    """
+    per_seq = lines.select("seq", "batch_id", "source", "arrived_at", "emitted_at").dropDuplicates(["seq"])
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
+    return (
+        per_seq.select("source", F.expr("batch_id div 3600").alias("hour"), delay.alias("delay"))
+        .groupBy("source", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count("delay").alias("n_timed"),
+            F.count_if(F.col("delay") > F.lit(float(late_after_seconds))).alias("n_late"),
+            F.avg("delay").alias("avg_delay_s"),
+            F.max("delay").alias("max_delay_s"),
+        )
+    )
+
+
 def item_line_rejects(lines: DataFrame) -> DataFrame:
     """Per batch: rows received, replayed copies, invalid and valid deliveries.
 

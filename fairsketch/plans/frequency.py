@@ -80,6 +80,11 @@ def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.replay_audit(tables.stream_lines(spark, data_dir).select("seq", "batch_id"))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str, late_after_seconds: float = 60.0) -> DataFrame:
+    """Per source and hour of arrival: deliveries, how many arrived late and by how much."""
+    return frequency.late_arrival_profile(tables.stream_lines(spark, data_dir), late_after_seconds)
+
+
 def item_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rows received, replayed copies, invalid and valid deliveries."""
     return frequency.item_line_rejects(tables.stream_lines(spark, data_dir).select("seq", "batch_id", "value"))
