@@ -232,7 +232,12 @@ def stream_sketches(
 
 
 def _admission_pipeline(
-    spark: SparkSession, data_dir: str, state_dir: str, threshold: int, available_now: bool
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str,
+    threshold: int,
+    available_now: bool,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Stream (batch, item) counts and a per-batch ledger; stop once T is reached.
 
@@ -260,7 +265,7 @@ def _admission_pipeline(
         if ledger is not None and threshold_reached(ledger, threshold):
             stop.set()
 
-    lines = read_item_lines(spark, _source(data_dir))
+    lines = read_item_lines(spark, _source(data_dir), max_files_per_trigger)
     q_bad = quarantine(lines, state_dir, available_now)
     q = start(
         valid_deliveries(lines),
@@ -292,10 +297,16 @@ def stream_distinct_job(
     threshold: int = DEFAULT_THRESHOLD,
     state_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Admit batches up to a threshold; report length, distinct count, largest item, batches."""
+    """Admit batches up to a threshold; report length, distinct count, largest item, batches.
+
+    ``max_files_per_trigger`` caps the source files each micro-batch takes,
+    so a long backlog is taken in steps and the job stops soon after the
+    threshold instead of reading everything first.
+    """
     state_dir = _state(spark, state_dir, "stream_distinct_job")
-    batches, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now)
+    batches, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger)
     per_item = pairs.groupBy("item").agg(F.sum("c").alias("freq"))
     summary = per_item.agg(
         F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("n_items"),
@@ -314,12 +325,13 @@ def stream_sketch_job(
     k: int = DEFAULT_K,
     state_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Admit batches up to a threshold; report heavy hitters with sketch estimates and errors."""
     state_dir = _state(spark, state_dir, "stream_sketch_job")
     spec = load_specs(tables.hash_params(spark, data_dir), [spec_id])[spec_id]
     save_or_check_spec(spark, state_dir, spec)
-    _, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now)
+    _, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger)
     freqs = pairs.groupBy("item").agg(F.sum("c").cast("long").alias("freq"))
     freqs.write.mode("overwrite").parquet(f"{state_dir}/item_counts_admitted")
     freqs = spark.read.parquet(f"{state_dir}/item_counts_admitted")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +54,11 @@ def _write_stream(spark, folder: Path, rows, name: str = "part-0"):
     )
     utc = [[None if t is None else t.replace(tzinfo=dt.timezone.utc) for t in c] for c in cols[2:4]]
     table = pa.table([list(cols[0]), list(cols[1]), *utc, list(cols[4]), list(cols[5])], schema=schema)
-    pq.write_table(table, path / f"{name}.parquet")
+    target = path / f"{name}.parquet"
+    pq.write_table(table, target)
+    # File sources take files in modification-time order; make it strictly increasing.
+    _write_stream.mtime = max(getattr(_write_stream, "mtime", 0.0), time.time()) + 2.0
+    os.utime(target, (_write_stream.mtime, _write_stream.mtime))
     return path
 
 
@@ -241,3 +247,20 @@ def test_read_points_raises_or_drops(spark, scratch_dir):
     good.mkdir()
     (good / "a.csv").write_text("1,2,3,A\n")
     assert [tuple(r["point"]) for r in read_points(spark, str(good), dims=3).collect()] == [(1.0, 2.0, 3.0)]
+
+
+@pytest.mark.parametrize("threshold,summary,batches", [(3, (3, 2, 2), 1), (5, (7, 4, 9), 2)])
+def test_threshold_stops_across_micro_batches(spark, scratch_dir, threshold, summary, batches):
+    """One file per batch and one file per micro-batch: the job stops soon after T."""
+    folder = Path(scratch_dir) / "data"
+    rows = _x5_rows()
+    for b in range(4):
+        _write_stream(spark, folder, [r for r in rows if r[1] == b], f"part-{b}")
+    state = f"{scratch_dir}/state"
+    row = stream_jobs.stream_distinct_job(
+        spark, str(folder), threshold=threshold, state_dir=state, max_files_per_trigger=1
+    ).first()
+    assert (row["n_items"], row["n_distinct"], row["largest_item"], row["n_batches"]) == (*summary, batches)
+    ledger = spark.read.parquet(f"{state}/ledger")
+    # Batches are recorded up to the first one past the threshold, never the whole backlog.
+    assert ledger.agg(F.max("batch_id")).first()[0] <= batches * 2
