@@ -394,7 +394,8 @@ def stream_batch_profile(
         before = high_water(epoch_id)
         write_epoch(df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), pairs_log, epoch_id)
         here = spark.read.parquet(f"{pairs_log}/epoch={int(epoch_id)}").agg(F.max("batch_id")).first()[0]
-        now = max(v for v in (before, here) if v is not None) if (before, here) != (None, None) else None
+        seen = [v for v in (before, here) if v is not None]
+        now = max(seen) if seen else None
         write_epoch(spark.createDataFrame([(now,)], "max_batch bigint"), progress_log, epoch_id)
         if now is not None and (before is None or now > before):
             write_epoch(profile(before, now), profile_log, epoch_id)
