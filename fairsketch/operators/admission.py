@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairsketch.plans.workspace import work_root
+
 # Consecutive batch ids per block of the two-level running total.
 BLOCK = 4096
 
@@ -44,6 +46,7 @@ def admit_batches(items: DataFrame, threshold: int) -> DataFrame:
         raise ValueError("threshold must be > 0")
     # One row per batch, read twice by the two-level running total: checkpoint
     # it so the items are scanned and counted once.
+    work_root(items.sparkSession)  # a clear error when no shared checkpoint folder is set
     sizes = items.groupBy("batch_id").agg(F.count(F.lit(1)).alias("size")).checkpoint(eager=True)
     return running_before(sizes, "batch_id", "size").select(
         "batch_id", "size", "before", (F.col("before") < F.lit(int(threshold))).alias("admitted")

@@ -25,7 +25,7 @@ from fairsketch.operators.sketches import (
     sketch_cells,
     specs_to_df,
 )
-from fairsketch.plans.workspace import new_run_dir
+from fairsketch.plans.workspace import new_run_dir, work_root
 from fairsketch.sources import tables
 from fairsketch.sources.item_lines import parse_items
 
@@ -51,6 +51,7 @@ def _freqs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     that work per use. The checkpoint lives in the shared checkpoint folder,
     so it survives the loss of an executor.
     """
+    work_root(spark)  # a clear error when no shared checkpoint folder is set
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Spread the counts by item over the session's shuffle width before the
     # checkpoint, so the hashing and estimating that follow (D rows per item)
