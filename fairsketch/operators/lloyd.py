@@ -16,7 +16,7 @@ centres and the assignments are aggregated together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -141,6 +141,11 @@ def _partials_sql(points: DataFrame, runs, previous, group_a, group_b) -> DataFr
     with_d = points.select("point", "grp", *dist_cols)
     with_k = with_d.select("point", "grp", *[c for c in with_d.columns if c.startswith("_")], *pos_cols)
     exploded = with_k.select("grp", F.expr("inline(array(" + ", ".join(entries) + "))"))
+    return exploded.groupBy("run", "cluster_id").agg(*_moment_aggs(d, group_a, group_b))
+
+
+def _moment_aggs(d: int, group_a: str, group_b: str) -> list:
+    """Sums over rows of ``grp, sq_dist, moved, y0..y{d-1}`` that the centre updates need."""
     is_a = F.col("grp") == group_a
     is_b = F.col("grp") == group_b
     sq = F.col("sq_dist")
@@ -160,7 +165,7 @@ def _partials_sql(points: DataFrame, runs, previous, group_a, group_b) -> DataFr
             F.coalesce(F.sum(F.when(is_a, y)), F.lit(0.0)).alias(f"sa{i}"),
             F.coalesce(F.sum(F.when(is_b, y)), F.lit(0.0)).alias(f"sb{i}"),
         ]
-    return exploded.groupBy("run", "cluster_id").agg(*aggs)
+    return aggs
 
 
 def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> DataFrame:
@@ -271,7 +276,12 @@ def run_moments(
         raise ValueError(f"unknown engine {engine!r}")
     build = _partials_arrow if engine == "arrow" else _partials_sql
     rows = build(points, runs, previous, group_a, group_b).collect()
+    return _moments_from_rows(rows, runs)
+
 
+def _moments_from_rows(rows, runs: Sequence[Centers]) -> list[RunMoments]:
+    """Turn gathered per-(run, cluster) sums into the moments of each run."""
+    d = runs[0].d
     out = [RunMoments() for _ in runs]
     for row in rows:
         r = row["run"]
@@ -518,3 +528,84 @@ def iterate(
         for res, m in zip(results, moments):
             res.history.append(m)
     return results
+
+
+# ---------------------------------------------------------------- one clustering per key
+
+
+def keyed_moments(
+    points: DataFrame,
+    key_col: str,
+    runs: Mapping[object, Centers],
+    group_a: str = GROUP_A,
+    group_b: str = GROUP_B,
+) -> dict[object, RunMoments]:
+    """One pass: the moments of each key's own run, every row joining only its key's run.
+
+    ``points`` has ``point``, ``grp`` and ``key_col``. The centres of all keys
+    are one literal array indexed by the key's position, so each row computes
+    distances to its own key's K centres only; rows of keys without a run are
+    skipped. One grouping by (run, cluster) with partial aggregation gives
+    every key's moments, however unevenly the rows fall over the keys.
+    """
+    keys = sorted(runs)
+    if not keys:
+        return {}
+    order = [runs[k] for k in keys]
+    d = order[0].d
+    if any(c.d != d for c in order):
+        raise ValueError("every run needs centres of the same dimension")
+    key_lit = "array(" + ", ".join(repr(k) if isinstance(k, str) else str(int(k)) for k in keys) + ")"
+    cen = "array(" + ", ".join(centers_literal(c.coords) for c in order) + ")"
+    ids = "array(" + ", ".join(ids_literal(c.ids) for c in order) + ")"
+    own = f"element_at({cen}, _run + 1)"
+    dist = f"transform({own}, c -> " + " + ".join(f"(point[{i}] - c[{i}]) * (point[{i}] - c[{i}])" for i in range(d)) + ")"
+    with_run = points.select(
+        "point", "grp", F.expr(f"cast(array_position({key_lit}, `{key_col}`) as int) - 1").alias("_run")
+    ).where("_run >= 0")
+    with_d = with_run.select("point", "grp", "_run", F.expr(dist).alias("_d"))
+    with_k = with_d.select("point", "grp", "_run", "_d", F.expr(nearest_position_sql("_d")).alias("_k"))
+    cols = [
+        F.col("_run").alias("run"),
+        F.expr(f"element_at(element_at({ids}, _run + 1), _k)").alias("cluster_id"),
+        F.col("grp"),
+        F.expr("element_at(_d, _k)").alias("sq_dist"),
+        F.lit(0).cast("long").alias("moved"),
+    ] + [F.expr(f"point[{i}] - element_at({own}, _k)[{i}]").alias(f"y{i}") for i in range(d)]
+    rows = with_k.select(*cols).groupBy("run", "cluster_id").agg(*_moment_aggs(d, group_a, group_b)).collect()
+    return dict(zip(keys, _moments_from_rows(rows, order)))
+
+
+def iterate_keyed(
+    points: DataFrame,
+    key_col: str,
+    starts: Mapping[object, Centers],
+    rounds: int,
+    method: str = "standard",
+    final_moments: bool = True,
+) -> dict[object, RunResult]:
+    """Cluster the rows of every key on their own, all keys sharing each pass.
+
+    Each key's run starts from its own centres and takes exactly ``rounds``
+    rounds of ``method``; a key's fair update weighs its groups against that
+    key's own A and B totals. With ``final_moments`` one more pass measures
+    the final centres.
+    """
+    if rounds < 0:
+        raise ValueError("rounds must be >= 0")
+    results = {k: RunResult(c, c, 0, [], [], None) for k, c in starts.items()}
+    for _ in range(rounds):
+        moments = keyed_moments(points, key_col, {k: r.centers for k, r in results.items()})
+        for k, res in results.items():
+            m = moments.get(k, RunMoments())
+            res.history.append(m)
+            upd = UPDATES[method](res.centers, m)
+            res.shifts.append(res.centers.max_shift(upd.centers))
+            res.centers = upd.centers
+            res.last_update = upd
+            res.rounds_run += 1
+    if final_moments:
+        moments = keyed_moments(points, key_col, {k: r.centers for k, r in results.items()})
+        for k, res in results.items():
+            res.history.append(moments.get(k, RunMoments()))
+    return results

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fairsketch.operators import objectives, seeding
 from fairsketch.operators.assign import assign_clusters as assign
 from fairsketch.operators.centers import CENTERS_SCHEMA, Centers
-from fairsketch.operators.lloyd import UPDATES, RunResult, iterate, prepare_points, run_moments
+from fairsketch.operators.lloyd import UPDATES, RunResult, iterate, iterate_keyed, prepare_points, run_moments
 from fairsketch.sources import tables
 
 DEFAULT_SET = "k8"
@@ -365,3 +366,49 @@ def zone_fairness_comparison(
     start = _centers(spark, data_dir, center_set)
     std, fair = _run(spark, data_dir, [start, start], rounds, ["standard", "fair"])
     return objectives.zone_cost_comparison(_points(spark, data_dir), {"standard": std.centers, "fair": fair.centers})
+
+
+# A keyed clustering keeps every key's centres in one plan literal; refuse more keys than this.
+MAX_ZONES = 10_000
+
+
+def zone_fair_kmeans(
+    spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Fair centres fitted per pickup zone: each zone's points clustered on their own.
+
+    Every zone starts from the same start set and takes exactly M fair
+    rounds, weighing its groups against the zone's own A and B totals. All
+    zones share each pass over the points. One row per zone and centre:
+    ``zone_id, cluster_id, center, n_a, n_b`` and the zone's ``cost_a,
+    cost_b, phi`` under its final centres.
+    """
+    start = _centers(spark, data_dir, center_set)
+    pts = _points(spark, data_dir).select("zone_id", "point", "grp").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        zones = [r[0] for r in pts.select("zone_id").distinct().limit(MAX_ZONES + 1).collect()]
+        if len(zones) > MAX_ZONES:
+            raise ValueError(f"more than {MAX_ZONES} zones")
+        results = iterate_keyed(pts, "zone_id", {z: start for z in zones}, rounds, "fair")
+    finally:
+        pts.unpersist()
+    rows = []
+    for z in sorted(results):
+        res = results[z]
+        m = res.history[-1]
+        for cid, c in zip(res.centers.ids, res.centers.coords):
+            cm = m.clusters.get(cid)
+            rows.append((z, cid, list(c), cm.n_a if cm else 0, cm.n_b if cm else 0, m.cost_a, m.cost_b, m.phi))
+    return spark.createDataFrame(
+        rows,
+        _schema(
+            ("zone_id", T.IntegerType()),
+            ("cluster_id", T.IntegerType()),
+            ("center", CENTER_T),
+            ("n_a", T.LongType()),
+            ("n_b", T.LongType()),
+            ("cost_a", T.DoubleType()),
+            ("cost_b", T.DoubleType()),
+            ("phi", T.DoubleType()),
+        ),
+    )

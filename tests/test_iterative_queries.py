@@ -311,3 +311,29 @@ def test_zone_fairness_comparison(spark, scale):
                 assert (got_cost is None) == (want_cost is None)
                 assert want_cost is None or got_cost == pytest.approx(want_cost, rel=REL)
             assert r[f"{name}_phi"] == pytest.approx(max(v for v in (ca, cb) if v is not None), rel=REL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_zone_fair_kmeans(spark, scale):
+    folder = data_dir(scale)
+    x, g, ids, c0 = _load(spark, folder, "k8")
+    zones = np.array([r["zone_id"] for r in tables.trip_points(spark, folder).select("zone_id").collect()])
+    got = {}
+    for r in clustering.zone_fair_kmeans(spark, folder, "k8", 3).collect():
+        got.setdefault(r["zone_id"], []).append(r)
+    assert sorted(got) == sorted(set(zones.tolist()))
+    for z, rows in got.items():
+        inz = zones == z
+        xz, gz = x[inz], g[inz]
+        c = c0.copy()
+        for _ in range(3):
+            c = _fair(xz, gz, c)
+        rows.sort(key=lambda r: r["cluster_id"])
+        assert [r["cluster_id"] for r in rows] == ids
+        np.testing.assert_allclose(np.array([r["center"] for r in rows]), c, rtol=REL)
+        _, ca, cb, phi = _objectives(xz, gz, c)
+        assert (rows[0]["cost_a"], rows[0]["cost_b"], rows[0]["phi"]) == pytest.approx((ca, cb, phi), rel=REL)
+        k, _ = _assign(xz, c)
+        assert [(r["n_a"], r["n_b"]) for r in rows] == [
+            (int(((k == j) & (gz == "A")).sum()), int(((k == j) & (gz == "B")).sum())) for j in range(len(ids))
+        ]
