@@ -93,15 +93,18 @@ class RunMoments:
         return max(self.cost_a, self.cost_b)
 
 
-def prepare_points(points: DataFrame, point_col: str = "point", group_col: str = "grp") -> DataFrame:
-    """Project to the two columns the passes read and keep them for the loop.
+def prepare_points(
+    points: DataFrame, point_col: str = "point", group_col: str = "grp", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Project to the columns the passes read and keep them for the loop.
 
-    An input with fewer partitions than the cluster has task slots (one large
+    ``keep`` names further columns to carry (a key for keyed clustering). An
+    input with fewer partitions than the cluster has task slots (one large
     file, say) is spread out once, so that every pass runs in parallel. The
     cache is rebuilt from the source by lineage if an executor is lost.
     """
     grp = F.col(group_col) if group_col in points.columns else F.lit(None).cast("string")
-    df = points.select(F.col(point_col).alias("point"), grp.alias("grp"))
+    df = points.select(*keep, F.col(point_col).alias("point"), grp.alias("grp"))
     slots = points.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         df = df.repartition(slots)
@@ -539,6 +542,7 @@ def keyed_moments(
     runs: Mapping[object, Centers],
     group_a: str = GROUP_A,
     group_b: str = GROUP_B,
+    engine: str | None = None,
 ) -> dict[object, RunMoments]:
     """One pass: the moments of each key's own run, every row joining only its key's run.
 
@@ -547,6 +551,8 @@ def keyed_moments(
     distances to its own key's K centres only; rows of keys without a run are
     skipped. One grouping by (run, cluster) with partial aggregation gives
     every key's moments, however unevenly the rows fall over the keys.
+    ``engine`` is ``"arrow"`` (NumPy over Arrow batches, the default) or
+    ``"sql"`` (higher-order functions in the JVM); both give the same sums.
     """
     keys = sorted(runs)
     if not keys:
@@ -555,6 +561,12 @@ def keyed_moments(
     d = order[0].d
     if any(c.d != d for c in order):
         raise ValueError("every run needs centres of the same dimension")
+    engine = engine or DEFAULT_ENGINE
+    if engine == "arrow":
+        rows = _keyed_partials_arrow(points, key_col, keys, order, group_a, group_b).collect()
+        return dict(zip(keys, _moments_from_rows(rows, order)))
+    if engine != "sql":
+        raise ValueError(f"unknown engine {engine!r}")
     key_lit = "array(" + ", ".join(repr(k) if isinstance(k, str) else str(int(k)) for k in keys) + ")"
     cen = "array(" + ", ".join(centers_literal(c.coords) for c in order) + ")"
     ids = "array(" + ", ".join(ids_literal(c.ids) for c in order) + ")"
@@ -609,3 +621,78 @@ def iterate_keyed(
         for k, res in results.items():
             res.history.append(moments.get(k, RunMoments()))
     return results
+
+
+def _keyed_partials_arrow(points: DataFrame, key_col: str, keys, order: Sequence[Centers], group_a, group_b) -> DataFrame:
+    """Per batch, each key's rows against that key's centres with NumPy; Spark merges the partials."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    d = order[0].d
+    coords = [np.asarray(c.coords, dtype=np.float64).reshape(c.k, d) for c in order]
+    run_ids = [np.asarray(c.ids, dtype=np.int64) for c in order]
+    position = {k: i for i, k in enumerate(keys)}
+    names = _stat_names(d)
+
+    def partials(batches):
+        acc: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            key_arr = batch.column(key_col)
+            present = pc.invert(pc.is_null(key_arr)).to_numpy(zero_copy_only=False)
+            key = pc.fill_null(key_arr, 0).to_numpy(zero_copy_only=False)
+            x_all = batch.column("point").flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+            grp = batch.column("grp")
+            a_all = pc.fill_null(pc.equal(grp, group_a), False).to_numpy(zero_copy_only=False)
+            b_all = pc.fill_null(pc.equal(grp, group_b), False).to_numpy(zero_copy_only=False)
+            for kv in np.unique(key[present]):
+                r = position.get(kv.item())
+                if r is None:
+                    continue
+                rows = present & (key == kv)
+                x, is_a, is_b = x_all[rows], a_all[rows], b_all[rows]
+                cs = coords[r]
+                diff = x[:, 0:1] - cs[None, :, 0]
+                dist = diff * diff
+                for i in range(1, d):
+                    diff = x[:, i : i + 1] - cs[None, :, i]
+                    dist = dist + diff * diff
+                k = np.argmin(dist, axis=1)
+                sq = dist[np.arange(len(k)), k]
+                y = x - cs[k]
+                cols = {
+                    "n": np.ones(len(k)),
+                    "n_a": is_a.astype(np.float64),
+                    "n_b": is_b.astype(np.float64),
+                    "sum_sq": sq,
+                    "sum_sq_a": np.where(is_a, sq, 0.0),
+                    "sum_sq_b": np.where(is_b, sq, 0.0),
+                    "moved": np.zeros(len(k)),
+                }
+                for i in range(d):
+                    cols[f"s{i}"] = y[:, i]
+                    cols[f"sa{i}"] = np.where(is_a, y[:, i], 0.0)
+                    cols[f"sb{i}"] = np.where(is_b, y[:, i], 0.0)
+                a = acc.setdefault(r, np.zeros((len(run_ids[r]), len(names))))
+                for j, name in enumerate(names):
+                    a[:, j] += np.bincount(k, weights=cols[name], minlength=len(run_ids[r]))
+        out_run, out_cid, out_cols = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int32)], {n: [np.zeros(0)] for n in names}
+        for r, a in acc.items():
+            seen = a[:, 0] > 0
+            out_run.append(np.full(int(seen.sum()), r, dtype=np.int32))
+            out_cid.append(run_ids[r][seen].astype(np.int32))
+            for j, name in enumerate(names):
+                out_cols[name].append(a[seen, j])
+        arrays = [pa.array(np.concatenate(out_run)), pa.array(np.concatenate(out_cid))]
+        for name in names:
+            v = np.concatenate(out_cols[name])
+            arrays.append(pa.array(np.rint(v).astype(np.int64) if name in ("n", "n_a", "n_b", "moved") else v))
+        yield pa.RecordBatch.from_arrays(arrays, names=["run", "cluster_id", *names])
+
+    schema = "run int, cluster_id int, " + ", ".join(
+        f"{n} bigint" if n in ("n", "n_a", "n_b", "moved") else f"{n} double" for n in names
+    )
+    merged = points.select(key_col, "point", "grp").mapInArrow(partials, schema)
+    return merged.groupBy("run", "cluster_id").agg(*[F.sum(n).alias(n) for n in names])

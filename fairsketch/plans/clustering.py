@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -384,7 +383,7 @@ def zone_fair_kmeans(
     cost_b, phi`` under its final centres.
     """
     start = _centers(spark, data_dir, center_set)
-    pts = _points(spark, data_dir).select("zone_id", "point", "grp").persist(StorageLevel.MEMORY_AND_DISK)
+    pts = prepare_points(_points(spark, data_dir), keep=["zone_id"])
     try:
         zones = [r[0] for r in pts.select("zone_id").distinct().limit(MAX_ZONES + 1).collect()]
         if len(zones) > MAX_ZONES:

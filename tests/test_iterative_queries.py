@@ -337,3 +337,22 @@ def test_zone_fair_kmeans(spark, scale):
         assert [(r["n_a"], r["n_b"]) for r in rows] == [
             (int(((k == j) & (gz == "A")).sum()), int(((k == j) & (gz == "B")).sum())) for j in range(len(ids))
         ]
+
+
+def test_keyed_passes_agree_between_engines(spark):
+    from fairsketch.operators.lloyd import keyed_moments
+
+    folder = data_dir("odd")
+    pts = tables.trip_points(spark, folder).select("zone_id", "point", "grp")
+    start = Centers.from_df(tables.start_centers(spark, folder, "k8_dup"))
+    runs = {z: start for z in range(0, 40, 3)}
+    a = keyed_moments(pts, "zone_id", runs, engine="arrow")
+    b = keyed_moments(pts, "zone_id", runs, engine="sql")
+    assert sorted(a) == sorted(b)
+    for z in a:
+        assert sorted(a[z].clusters) == sorted(b[z].clusters)
+        for cid, m in a[z].clusters.items():
+            o = b[z].clusters[cid]
+            assert (m.n, m.n_a, m.n_b) == (o.n, o.n_a, o.n_b)
+            np.testing.assert_allclose(m.mean, o.mean, rtol=1e-9)
+            assert m.sum_sq == pytest.approx(o.sum_sq, rel=1e-9, abs=1e-12)
