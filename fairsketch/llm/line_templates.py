@@ -25,7 +25,9 @@ MASK = "<*>"
 def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
     """Per distinct line of each text: ``text_key``, ``line_key``, ``tokens`` (masked) and ``leaf``."""
     text = F.coalesce(text_col, F.lit(""))
-    masked = F.transform(words("line"), lambda w: F.when(w.rlike("[0-9]"), MASK).otherwise(w))
+    masked = F.when(
+        F.col("line").rlike("[0-9]"), F.transform(words("line"), lambda w: F.when(w.rlike("[0-9]"), MASK).otherwise(w))
+    ).otherwise(words("line"))
     return (
         docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
         .select("text_key", F.xxhash64("line").alias("line_key"), masked.alias("tokens"))
