@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fairsketch.llm.tables import saved, words
 
 DEPTH = 3
+#: Keys of recurring lines (8 bytes each) up to which they are sent to every executor; more are joined by shuffle.
+BROADCAST_KEYS = 4_000_000
 MASK = "<*>"
 
 
@@ -78,6 +80,9 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int
     """
     given = [c for c in docs.columns if c != "n_dropped_lines"]
     found = saved(recurring_lines(docs, text_col, min_texts), "recurring_lines")
+    n_keys = found.agg(F.sum(F.size("line_keys") + 4)).first()[0] or 0
+    if n_keys <= BROADCAST_KEYS:
+        found = F.broadcast(found)
     rows = docs.select(F.struct(*given).alias("row"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("key"))
     text = F.col(f"row.{text_col}")
     rows = rows.join(found, F.col("key") == F.col("text_key"), "left").withColumns({
