@@ -1,14 +1,15 @@
 """Mix sources of documents to target shares of a word budget.
 
 A source's target is met in whole passes over its documents plus a part of one
-pass. The part is chosen by counts of documents of each exact length: every
-length first gives the same share of its documents, so the part looks like the
-source, and a bounded knapsack over the lengths left fills the small rest of
-the budget. Which documents of a length are taken follows a seeded hash.
-
-A source's lengths are one small table, whatever its documents; documents of one
-length are dealt into ``DEALS`` parts before they are ranked, so that no task
-ranks all documents of a common length.
+pass. A seeded hash deals the documents of a source into ``DEALS`` parts, and the
+part of a pass takes whole deals while they fit. The rest of the budget, less
+than a deal, is filled from the documents left: they are counted by exact length,
+a bounded knapsack over the lengths finds how many of each to take, and the hash
+decides which.
+
+All of this runs on ids and lengths. The documents themselves only meet one row
+per source and the few documents that the knapsack took, so texts stay where
+they are. No task ranks all documents of a source or of a common length.
 """
 
 from __future__ import annotations
@@ -123,54 +124,72 @@ def mix_sources(
 
     ``taken`` is how many of the document's words the mix holds, repeats
     counted: 0, once or twice its size. Reruns take the same documents; rows
-    that agree in id and size may stand in for each other. Columns named like
-    a result are replaced.
+    that agree in source, id and size are taken together. Columns named like a
+    result are replaced.
     """
     results = ("size", "source_size", "target", "taken")
-    row = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in results]).alias("row")
-    order = F.xxhash64(F.lit(seed), F.col(id_col))
+    given = [c for c in docs.columns if c not in results]
+    size = size.cast("long")
+    turn = F.xxhash64(F.lit(seed), F.col(id_col), size)
     sized = docs.select(
-        row, F.col(source_col).alias("source"), size.cast("long").alias("words"), order.alias("turn")
-    ).withColumn("deal", F.pmod("turn", F.lit(DEALS)))
-    deals = saved(sized.groupBy("source", "words", "deal").count(), "lengths")
-    lengths = deals.groupBy("source", "words").agg(F.sum("count").alias("n"))
-    targets = saved(
-        source_targets(deals.select("source", (F.col("words") * F.col("count")).alias("words")), weights, budget_share),
-        "source_targets",
+        F.struct(F.lit(0).alias("_"), *given).alias("row"), F.col(source_col).alias("source"), size.alias("words"), turn.alias("turn")
     )
+    # Rows that agree in id and size can't be told apart: they count as one longer document.
+    units = saved(
+        sized.groupBy("source", "turn").agg(F.sum("words").alias("words"))
+        .withColumn("deal", F.pmod(F.shiftright("turn", 8), F.lit(DEALS))),
+        "mixture_units",
+    )
+    targets = source_targets(units.select("source", "words"), weights, budget_share)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = targets.withColumn("passes", whole.cast("long")).withColumn(
+        "rest", F.floor(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")
+    ).withColumnRenamed("source", "s")
+
+    # The first deal that doesn't fit, and what the deals before it leave of the budget.
+    upto = Window.partitionBy("source").orderBy("deal")
+    deals = units.groupBy("source", "deal").agg(F.sum("words").alias("words")).withColumn("upto", F.sum("words").over(upto))
+    fitting = deals.join(targets, F.col("source").eqNullSafe(F.col("s"))).where("upto <= rest")
+    cuts = fitting.groupBy("s").agg((F.max("deal") + 1).alias("cut"), F.max("upto").alias("filled")).withColumnRenamed("s", "s2")
+    plans = saved(
+        targets.join(cuts, F.col("s").eqNullSafe(F.col("s2")), "left").select(
+            "s", "source_size", "target", "passes", F.coalesce("cut", F.lit(0)).alias("cut"),
+            (F.col("rest") - F.coalesce("filled", F.lit(0))).alias("rest"),
+        ),
+        "source_plans",
+    )
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("words")
-        rest = int(part["rest"].iloc[0])
-        return part.assign(quota=fit_lengths(part["words"].to_numpy(), part["n"].to_numpy(), rest))[
-            ["source", "words", "quota", "passes"]
-        ]
-
-    known = targets.select(F.col("source").alias("s"), whole.alias("passes"),
-                           F.floor(F.col("target") - whole * F.col("source_size")).alias("rest"))
-    quotas = (
-        lengths.join(known, F.col("source").eqNullSafe(F.col("s")))
-        .groupBy("source")
-        .applyInPandas(fit, "source string, words long, quota long, passes long")
-    )
-    q = quotas.select(F.col("source").alias("s"), F.col("words").alias("w"), "quota", "passes")
-    upto = Window.partitionBy("source", "words").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
-    shares = saved(
-        deals.withColumn("before", F.coalesce(F.sum("count").over(upto), F.lit(0)))
-        .join(q, F.col("source").eqNullSafe(F.col("s")) & (F.col("words") == F.col("w")))
-        .select("s", "w", F.col("deal").alias("d"), "passes", (F.col("quota") - F.col("before")).alias("places")),
+        quota = fit_lengths(part["words"].to_numpy(), part["n"].to_numpy(), int(part["rest"].iloc[0]))
+        return part.assign(quota=quota)[["source", "words", "quota"]][quota > 0]
+
+    left = units.join(plans, F.col("source").eqNullSafe(F.col("s"))).where("deal >= cut and rest > 0 and words > 0")
+    quotas = saved(
+        left.groupBy("source", "words", "rest").agg(F.count("*").alias("n")).groupBy("source")
+        .applyInPandas(fit, "source string, words long, quota long"),
         "length_quotas",
+    ).select(F.col("source").alias("s3"), F.col("words").alias("w"), "quota")
+    of_length = left.join(quotas, F.col("source").eqNullSafe(F.col("s3")) & (F.col("words") == F.col("w")))
+    before = Window.partitionBy("source", "words").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
+    places = (
+        of_length.groupBy("source", "words", "deal", "quota").agg(F.count("*").alias("n"))
+        .select(F.col("source").alias("s4"), F.col("words").alias("w4"), F.col("deal").alias("d4"),
+                (F.col("quota") - F.coalesce(F.sum("n").over(before), F.lit(0))).alias("places"))
+        .where("places > 0")
     )
-    turn = F.row_number().over(Window.partitionBy("source", "words", "deal").orderBy("turn"))
-    t = targets.select(F.col("source").alias("s2"), "source_size", "target")
+    ranked = of_length.join(
+        places, F.col("source").eqNullSafe(F.col("s4")) & (F.col("words") == F.col("w4")) & (F.col("deal") == F.col("d4"))
+    ).withColumn("place", F.row_number().over(Window.partitionBy("source", "words", "deal").orderBy("turn")))
+    extra = saved(ranked.where("place <= places").select(F.col("source").alias("s5"), F.col("turn").alias("t5")), "knapsack_documents")
+
+    dealt = F.pmod(F.shiftright("turn", 8), F.lit(DEALS)) < F.col("cut")
+    again = (dealt | F.col("t5").isNotNull()).cast("long")
     return (
-        sized.withColumn("place", turn)
-        .join(shares, F.col("source").eqNullSafe(F.col("s")) & (F.col("words") == F.col("w")) & (F.col("deal") == F.col("d")))
-        .join(t, F.col("source").eqNullSafe(F.col("s2")))
+        sized.join(plans, F.col("source").eqNullSafe(F.col("s")))
+        .join(extra, F.col("source").eqNullSafe(F.col("s5")) & (F.col("turn") == F.col("t5")), "left")
         .select(
-            "row.*", F.col("words").alias("size"), "source_size", "target",
-            (F.col("words") * (F.col("passes") + (F.col("place") <= F.col("places")).cast("long"))).alias("taken"),
+            *[F.col(f"row.{c}") for c in given], F.col("words").alias("size"), "source_size", "target",
+            (F.col("words") * (F.col("passes") + again)).alias("taken"),
         )
-        .drop("_")
     )
