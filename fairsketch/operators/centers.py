@@ -3,7 +3,6 @@
 Centres are K rows of d coordinates. Iterative jobs gather them after every
 pass, as Spark's own k-means does, so each pass is planned afresh from a
 literal centre list and the plan does not grow with the number of rounds.
-The gather is bounded: a set larger than ``MAX_CENTERS`` is refused.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-MAX_CENTERS = 100_000
-
 CENTERS_SCHEMA = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType(), False),
@@ -59,12 +56,9 @@ class Centers:
         df: DataFrame,
         id_col: str = "cluster_id",
         center_col: str = "center",
-        max_centers: int = MAX_CENTERS,
     ) -> Centers:
-        """Gather a centre DataFrame, refusing one with more than ``max_centers`` rows."""
-        rows = df.select(id_col, center_col).limit(max_centers + 1).collect()
-        if len(rows) > max_centers:
-            raise ValueError(f"more than {max_centers} centres")
+        """Gather a centre DataFrame."""
+        rows = df.select(id_col, center_col).collect()
         if any(r[center_col] is None or any(v is None for v in r[center_col]) for r in rows):
             raise ValueError("a centre has a missing coordinate")
         return cls.of((r[id_col], r[center_col]) for r in rows)

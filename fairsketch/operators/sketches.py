@@ -29,8 +29,6 @@ from pyspark.sql import types as T
 
 # Specs whose cells number at most this many are broadcast to the readers.
 BROADCAST_CELLS = 2_000_000
-# A hash parameter table larger than this is refused rather than gathered.
-MAX_HASH_ROWS = 100_000
 
 DEFAULT_PRIME = 8191
 
@@ -106,9 +104,7 @@ def load_specs(hash_params: DataFrame, spec_ids: Sequence[str] | None = None) ->
     df = hash_params
     if spec_ids is not None:
         df = df.where(F.col("spec_id").isin(list(spec_ids)))
-    rows = df.select("spec_id", "role", "row_id", "a", "b", "prime", "width").limit(MAX_HASH_ROWS + 1).collect()
-    if len(rows) > MAX_HASH_ROWS:
-        raise ValueError(f"more than {MAX_HASH_ROWS} hash parameter rows")
+    rows = df.select("spec_id", "role", "row_id", "a", "b", "prime", "width").collect()
     by_spec: dict[str, list] = {}
     for r in rows:
         by_spec.setdefault(r["spec_id"], []).append(r)

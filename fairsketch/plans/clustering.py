@@ -367,10 +367,6 @@ def zone_fairness_comparison(
     return objectives.zone_cost_comparison(_points(spark, data_dir), {"standard": std.centers, "fair": fair.centers})
 
 
-# A keyed clustering keeps every key's centres in one plan literal; refuse more keys than this.
-MAX_ZONES = 10_000
-
-
 def zone_fair_kmeans(
     spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
@@ -385,9 +381,7 @@ def zone_fair_kmeans(
     start = _centers(spark, data_dir, center_set)
     pts = prepare_points(_points(spark, data_dir), keep=["zone_id"])
     try:
-        zones = [r[0] for r in pts.select("zone_id").distinct().limit(MAX_ZONES + 1).collect()]
-        if len(zones) > MAX_ZONES:
-            raise ValueError(f"more than {MAX_ZONES} zones")
+        zones = [r[0] for r in pts.select("zone_id").distinct().collect()]
         results = iterate_keyed(pts, "zone_id", {z: start for z in zones}, rounds, "fair")
     finally:
         pts.unpersist()

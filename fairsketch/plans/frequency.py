@@ -273,8 +273,9 @@ def sketch_spec_comparison(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     specs = _all_specs(spark, data_dir)
     rep = heavy_hitter_estimates(_freqs_table(spark, data_dir), specs, k)
     per_spec = rep.groupBy("spec_id").agg(*_errors(rep))
-    return _spec_table(spark, specs).join(per_spec, "spec_id").select(
-        "spec_id", "depth", "width", "prime", "n_heavy", "cm_error", "cs_error"
+    n_heavy = F.coalesce("n_heavy", F.lit(0)).cast("long").alias("n_heavy")
+    return _spec_table(spark, specs).join(per_spec, "spec_id", "left").select(
+        "spec_id", "depth", "width", "prime", n_heavy, "cm_error", "cs_error"
     )
 
 
@@ -295,8 +296,10 @@ def count_min_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(over <= bound).alias("within"),
         )
     )
-    return per_spec.select(
-        "spec_id", "n_distinct", "max_over", "within", (F.col("within") / F.col("n_distinct")).alias("share_within")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_distinct", "within")}
+    return _spec_table(spark, specs).select("spec_id").join(per_spec, "spec_id", "left").withColumns(counts).select(
+        "spec_id", "n_distinct", "max_over", "within",
+        F.try_divide("within", "n_distinct").cast("double").alias("share_within"),
     )
 
 

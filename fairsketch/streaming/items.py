@@ -3,10 +3,12 @@
 The stream is read from files with a fixed schema (``STREAM_LINES_SCHEMA``);
 a socket or message-bus source with the same columns plugs in the same way.
 Replayed deliveries (rows repeating a ``seq``) are dropped with Spark's
-streaming de-duplication. Its state expires once the watermark on
-``arrived_at`` passes the replay window, so it stays bounded on an endless
-stream; every copy of a delivery carries the same arrival time, so a replay
-arriving after the window is older than the watermark and is dropped as late.
+streaming de-duplication. It remembers every ``seq`` and has no watermark: files
+may come in any order and long after their arrival times, and a first delivery
+must never be taken for a late one. The state holds one key per delivery, spread
+over the shuffle partitions; for long streams set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
+which keeps it on disk.
 
 State that jobs read back lives in folders under a state directory:
 
@@ -21,7 +23,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fairsketch.operators.sketches import SketchSpec, specs_to_df
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, classify_item_lines
 
-DEFAULT_REPLAY_WINDOW = "1 hour"
-
 
 def source_path(path: str) -> str:
     """A file-stream source path for a table stored as one file or a folder.
@@ -66,20 +66,20 @@ def read_item_stream(spark: SparkSession, fmt: str = "text", **options: str) ->
     return parsed.where(F.col("item").isNotNull())
 
 
-def valid_deliveries(lines: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW) -> DataFrame:
+def valid_deliveries(lines: DataFrame) -> DataFrame:
     """Valid items, one per ``seq``: ``seq, batch_id, arrived_at, item``."""
     return (
         classify_item_lines(lines)
         .where(F.col("item").isNotNull())
         .select("seq", "batch_id", "arrived_at", "item")
-        .withWatermark("arrived_at", replay_window)
-        .dropDuplicatesWithinWatermark(["seq"])
+        .dropDuplicates(["seq"])
     )
 
 
 def invalid_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines whose value is not a valid integer: ``seq, batch_id, arrived_at, value``."""
-    return classify_item_lines(lines).where(F.col("item").isNull()).select("seq", "batch_id", "arrived_at", "value")
+    """Lines whose value is not a valid integer, one per ``seq``: ``seq, batch_id, arrived_at, value``."""
+    bad = classify_item_lines(lines).where(F.col("item").isNull())
+    return bad.select("seq", "batch_id", "arrived_at", "value").dropDuplicates(["seq"])
 
 
 # ------------------------------------------------------------------ upsert logs
@@ -107,20 +107,27 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
 # ------------------------------------------------------------------ running a query
 
 
+class EnoughRead(Exception):
+    """Raised in a micro-batch that a finished job won't use, so that it isn't committed."""
+
+
 def run(query: StreamingQuery, stop: threading.Event | None = None, poll_seconds: float = 0.5) -> None:
     """Wait for a query to end, stopping it early once ``stop`` is set.
 
     The stop waits for the running micro-batch to finish, so no batch is cut
     short by it.
     """
-    while query.isActive:
-        if stop is not None and stop.is_set() and not query.status.get("isTriggerActive", False):
-            query.stop()
-            break
-        query.awaitTermination(poll_seconds)
-    exc = query.exception()
-    if exc is not None:
-        raise exc
+    try:
+        while query.isActive:
+            if stop is not None and stop.is_set() and not query.status.get("isTriggerActive", False):
+                query.stop()
+                break
+            query.awaitTermination(poll_seconds)
+        failure = query.exception()
+    except StreamingQueryException as exc:
+        failure = exc
+    if failure is not None and not (stop is not None and stop.is_set() and EnoughRead.__name__ in str(failure)):
+        raise failure
 
 
 def start(
@@ -173,12 +180,21 @@ def admitted_prefix(ledger: DataFrame, threshold: int) -> DataFrame:
     return running_before(sizes, "batch_id", "size").withColumn("admitted", F.col("before") < F.lit(int(threshold)))
 
 
-def threshold_reached(ledger: DataFrame, threshold: int) -> bool:
-    """True once the admitted batches hold at least ``threshold`` items and a later batch has begun."""
+def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame) -> bool:
+    """True once no later file can change which batches are admitted.
+
+    The admitted batches hold at least ``threshold`` items, a later batch has
+    begun, and ``source``, the received lines as a table, has no item of these
+    or of earlier batches that the ledger misses. The last matters where files
+    don't come in the order of their batches.
+    """
     adm = admitted_prefix(ledger, threshold)
     row = adm.agg(
         F.sum(F.when(F.col("admitted"), F.col("size"))).alias("total"),
         F.max(F.when(F.col("admitted"), F.col("batch_id"))).alias("last_admitted"),
         F.max("batch_id").alias("last_seen"),
     ).first()
-    return bool(row["total"] is not None and row["total"] >= threshold and row["last_seen"] > row["last_admitted"])
+    if row["total"] is None or row["total"] < threshold or row["last_seen"] <= row["last_admitted"]:
+        return False
+    received = classify_item_lines(source.where(F.col("batch_id") <= row["last_admitted"]))
+    return received.where(F.col("item").isNotNull()).select("seq").distinct().count() == row["total"]

@@ -28,6 +28,7 @@ from fairsketch.plans.frequency import DEFAULT_K, DEFAULT_SPEC, DEFAULT_THRESHOL
 from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources import tables
 from fairsketch.streaming.items import (
+    EnoughRead,
     admitted_prefix,
     latest,
     quarantine,
@@ -53,8 +54,14 @@ def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
 
 
 def _run_all(queries, stop: threading.Event | None = None) -> None:
-    for q in queries:
-        run(q, stop)
+    """Wait for all queries; if one fails, the others are stopped too."""
+    try:
+        for q in queries:
+            run(q, stop)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 # ------------------------------------------------------------------ items table
@@ -248,13 +255,14 @@ def _admission_pipeline(
         raise ValueError("threshold must be > 0")
     pairs_log, ledger_log = f"{state_dir}/pairs", f"{state_dir}/ledger"
     stop = threading.Event()
+    received = tables.stream_lines(spark, data_dir)
 
     def per_batch(df: DataFrame, epoch_id: int) -> None:
-        if stop.is_set():
-            # Past the threshold: run the batch so its de-duplication state
-            # commits, but record nothing, since no later batch is admitted.
-            df.write.format("noop").mode("overwrite").save()
-            return
+        ledger = read_log(spark, ledger_log)
+        if ledger is not None and threshold_reached(ledger.where(F.col("epoch") < int(epoch_id)), threshold, received):
+            # Left uncommitted: a later run with a higher threshold reads it.
+            stop.set()
+            raise EnoughRead
         pairs = df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(pairs, pairs_log, epoch_id)
@@ -262,7 +270,7 @@ def _admission_pipeline(
         finally:
             pairs.unpersist()
         ledger = read_log(spark, ledger_log)
-        if ledger is not None and threshold_reached(ledger, threshold):
+        if ledger is not None and threshold_reached(ledger, threshold, received):
             stop.set()
 
     lines = read_item_lines(spark, _source(data_dir), max_files_per_trigger)
@@ -274,8 +282,7 @@ def _admission_pipeline(
         available_now=available_now,
         processing_time=TRIGGER,
     )
-    run(q, stop)
-    run(q_bad)
+    _run_all([q, q_bad], stop)
     ledger = read_log(spark, ledger_log)
     pairs = read_log(spark, pairs_log)
     if ledger is None or pairs is None:

@@ -264,3 +264,64 @@ def test_threshold_stops_across_micro_batches(spark, scratch_dir, threshold, sum
     ledger = spark.read.parquet(f"{state}/ledger")
     # Batches are recorded up to the first one past the threshold, never the whole backlog.
     assert ledger.agg(F.max("batch_id")).first()[0] <= batches * 2
+
+
+def _one_file_per_batch(spark, folder, order):
+    rows = _x5_rows()
+    for b in order:
+        _write_stream(spark, folder, [r for r in rows if r[1] == b], f"part-{b}")
+
+
+def test_counts_do_not_depend_on_the_order_of_files(spark, scratch_dir):
+    """A file of old deliveries that comes after newer ones is counted in full."""
+    folder = Path(scratch_dir) / "data"
+    # Made-up deliveries: the later file arrived six hours before the earlier one; one row is a replay.
+    late = [(i, 9, dt.datetime(2026, 3, 1, 12), None, "s", str(i)) for i in range(10)]
+    early = [(i, 1, dt.datetime(2026, 3, 1, 6), None, "s", str(i)) for i in range(10, 20)] + late[:1]
+    state = f"{scratch_dir}/state"
+    _write_stream(spark, folder, late, "part-a")
+    assert stream_jobs.stream_distinct_count(spark, str(folder), state_dir=state).first()["n_items"] == 10
+    _write_stream(spark, folder, early, "part-b")
+    assert stream_jobs.stream_distinct_count(spark, str(folder), state_dir=state).first()["n_items"] == 20
+
+
+@pytest.mark.parametrize("threshold,summary,batches", [(3, (3, 2, 2), 1), (5, (7, 4, 9), 2), (100, (9, 5, 9), 4)])
+def test_threshold_admits_the_first_batches_whatever_the_file_order(spark, scratch_dir, threshold, summary, batches):
+    folder = Path(scratch_dir) / "data"
+    _one_file_per_batch(spark, folder, [3, 2, 1, 0])
+    row = stream_jobs.stream_distinct_job(
+        spark, str(folder), threshold=threshold, state_dir=f"{scratch_dir}/state", max_files_per_trigger=1
+    ).first()
+    assert (row["n_items"], row["n_distinct"], row["largest_item"]) == summary
+    assert row["n_batches"] <= batches
+
+
+def test_a_higher_threshold_goes_on_from_the_same_state(spark, scratch_dir):
+    folder = Path(scratch_dir) / "data"
+    _one_file_per_batch(spark, folder, [0, 1, 2, 3])
+    for threshold, n_items in ((3, 3), (3, 3), (100, 9)):
+        row = stream_jobs.stream_distinct_job(
+            spark, str(folder), threshold=threshold, state_dir=f"{scratch_dir}/state", max_files_per_trigger=1
+        ).first()
+        assert row["n_items"] == n_items
+
+
+def test_a_live_threshold_job_returns(spark, scratch_dir):
+    folder = Path(scratch_dir) / "data"
+    _one_file_per_batch(spark, folder, [0, 1, 2, 3])
+    row = stream_jobs.stream_distinct_job(
+        spark, str(folder), threshold=3, state_dir=f"{scratch_dir}/state", available_now=False, max_files_per_trigger=1
+    ).first()
+    assert row["n_items"] == 3
+
+
+def test_spec_reports_have_a_row_per_spec_on_an_empty_stream(spark, scratch_dir):
+    folder = Path(scratch_dir) / "data"
+    _write_stream(spark, folder, [])
+    params = spark.read.parquet(f"{data_dir('sf0.001')}/hash_params.parquet")
+    params.write.parquet(f"{folder}/hash_params.parquet")
+    n = params.select("spec_id").distinct().count()
+    compared = plans.sketch_spec_comparison(spark, str(folder)).collect()
+    checked = plans.count_min_guarantee_check(spark, str(folder)).collect()
+    assert len(compared) == len(checked) == n
+    assert {r["n_heavy"] for r in compared} == {r["n_distinct"] for r in checked} == {0}
