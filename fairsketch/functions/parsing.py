@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Outer white space as Python's str.strip() sees it for ASCII text: space, tab,
 # line feed, vertical tab, form feed and carriage return.
-_OUTER_WS = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_OUTER_WS = " \t\n\x0b\f\r"
 
 # A signed 64-bit integer written as an optional sign and ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -23,7 +23,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (tabs and carriage returns too)."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    return F.btrim(col, F.lit(_OUTER_WS))
 
 
 def strict_long(col: Column) -> Column:

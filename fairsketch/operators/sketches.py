@@ -20,7 +20,7 @@ column, and the hash parameters of all specs are one small literal array.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -235,11 +235,3 @@ def estimates(candidates: DataFrame, cells: DataFrame, specs: Sequence[SketchSpe
 def single(cells: DataFrame, sketch: str) -> DataFrame:
     """The cells of one sketch of a one-spec build: ``row_id, bucket, value``."""
     return cells.where(F.col("sketch") == sketch).select("row_id", "bucket", "value")
-
-
-def spec_list(specs: Mapping[str, SketchSpec] | Sequence[SketchSpec] | SketchSpec) -> list[SketchSpec]:
-    if isinstance(specs, SketchSpec):
-        return [specs]
-    if isinstance(specs, Mapping):
-        return list(specs.values())
-    return list(specs)

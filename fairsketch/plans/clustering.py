@@ -8,7 +8,8 @@ nearest centre by Euclidean distance, a tie going to the lowest cluster id.
 
 Iterative queries cache the two columns they read, run one aggregation pass
 per round that serves every run at once, and build their small result from
-the gathered per-cluster figures.
+the gathered per-cluster figures. Where a query takes ``k`` and ``seed``, a
+given ``k`` draws that many points as the start instead of a stored set.
 """
 
 from __future__ import annotations
@@ -40,6 +41,21 @@ def _centers(spark: SparkSession, data_dir: str, center_set: str) -> Centers:
     return centers
 
 
+def start_from(
+    spark: SparkSession,
+    data_dir: str,
+    points: DataFrame,
+    center_set: str,
+    k: int | None,
+    seed: int,
+    id_col: str = "point_id",
+) -> Centers:
+    """The stored start set, or, with ``k``, that many of the points, drawn with ``seed``."""
+    if k is None:
+        return _centers(spark, data_dir, center_set)
+    return Centers.from_df(seeding.sample_centroids(points, k, seed, id_col))
+
+
 def _run(spark: SparkSession, data_dir: str, starts: Sequence[Centers], rounds: int, methods, **kw) -> list[RunResult]:
     pts = prepare_points(_points(spark, data_dir))
     try:
@@ -144,9 +160,16 @@ def lloyd_step(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET
     return lloyd_kmeans(spark, data_dir, center_set, 1)
 
 
-def lloyd_kmeans(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def lloyd_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    center_set: str = DEFAULT_SET,
+    rounds: int = DEFAULT_ROUNDS,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Exactly M Lloyd rounds from the given start set, with no convergence test."""
-    start = _centers(spark, data_dir, center_set)
+    start = start_from(spark, data_dir, _points(spark, data_dir), center_set, k, seed)
     res = _run(spark, data_dir, [start], rounds, "standard")[0]
     return _centers_df(spark, res.centers)
 
@@ -219,9 +242,16 @@ def joint_fair_kmeans_objective_trace(
     return _trace(spark, data_dir, center_set, rounds, "joint")
 
 
-def cluster_report(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def cluster_report(
+    spark: SparkSession,
+    data_dir: str,
+    center_set: str = DEFAULT_SET,
+    rounds: int = DEFAULT_ROUNDS,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Counts, M Lloyd rounds, both objectives and per-cluster group counts."""
-    start = _centers(spark, data_dir, center_set)
+    start = start_from(spark, data_dir, _points(spark, data_dir), center_set, k, seed)
     res = _run(spark, data_dir, [start], rounds, "standard", final_moments=True)[0]
     return report_rows(spark, res)
 
@@ -326,9 +356,16 @@ def joint_fair_centroid_step(spark: SparkSession, data_dir: str, center_set: str
     return _step(spark, data_dir, center_set, "joint")
 
 
-def fair_kmeans(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def fair_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    center_set: str = DEFAULT_SET,
+    rounds: int = DEFAULT_ROUNDS,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Exactly M fair rounds from the given start set."""
-    start = _centers(spark, data_dir, center_set)
+    start = start_from(spark, data_dir, _points(spark, data_dir), center_set, k, seed)
     res = _run(spark, data_dir, [start], rounds, "fair")[0]
     return _centers_df(spark, res.centers)
 
@@ -342,9 +379,16 @@ def joint_fair_kmeans(spark: SparkSession, data_dir: str, center_set: str = DEFA
     return spark.createDataFrame(rows, _schema(("cluster_id", T.IntegerType()), ("center", CENTER_T), ("phi", T.DoubleType())))
 
 
-def compare_fairness(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def compare_fairness(
+    spark: SparkSession,
+    data_dir: str,
+    center_set: str = DEFAULT_SET,
+    rounds: int = DEFAULT_ROUNDS,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Group costs of standard and fair centres computed from the same start."""
-    start = _centers(spark, data_dir, center_set)
+    start = start_from(spark, data_dir, _points(spark, data_dir), center_set, k, seed)
     results = _run(spark, data_dir, [start, start], rounds, ["standard", "fair"], final_moments=True)
     rows = [(name, r.history[-1].cost_a, r.history[-1].cost_b, r.history[-1].phi, r.history[-1].delta) for name, r in zip(("standard", "fair"), results)]
     return spark.createDataFrame(

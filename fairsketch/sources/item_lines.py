@@ -47,13 +47,3 @@ def parse_items(lines: DataFrame) -> DataFrame:
 def items(lines: DataFrame) -> DataFrame:
     """The item stream as a table: ``batch_id, item``, one row per delivery."""
     return parse_items(lines).select("batch_id", "item")
-
-
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Deliveries whose value is not a valid integer: ``seq, batch_id, value``."""
-    return (
-        classify_item_lines(lines)
-        .where(F.col("item").isNull())
-        .select("seq", "batch_id", "value")
-        .dropDuplicates(["seq"])
-    )

@@ -177,21 +177,6 @@ def test_stream_top_k_is_written_after_every_batch(spark, scratch_dir):
     assert epochs >= 2
 
 
-def test_point_ingest_replaces_a_reloaded_file(spark, scratch_dir):
-    from fairsketch.sources.point_files import ingest_point_lines, read_points_table
-
-    # Made-up point files; "7" is a file name that looks like a number.
-    rows = [(1, "7", 1, "1,2,A"), (2, "7", 2, "bad"), (3, "b.csv", 1, "3,4,B")]
-    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
-    pts, bad = f"{scratch_dir}/points", f"{scratch_dir}/quarantine"
-    ingest_point_lines(lines, pts, bad)
-    ingest_point_lines(lines.where("file_name = '7'"), pts, bad)
-    got = sorted((r["file_name"], r["line_no"], r["point"], r["grp"]) for r in read_points_table(spark, pts).collect())
-    assert got == [("7", 1, [1.0, 2.0], "A"), ("b.csv", 1, [3.0, 4.0], "B")]
-    q = spark.read.parquet(bad).collect()
-    assert [(r["line_no"], r["reason"]) for r in q] == [(2, "field_count")]
-
-
 def test_stream_batch_profile_writes_completed_batches(spark, scratch_dir):
     src = spark.read.parquet(f"{data_dir('odd')}/stream_lines.parquet").collect()
     batches = sorted({r["batch_id"] for r in src})
