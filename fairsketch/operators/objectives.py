@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fairsketch.functions.vectors import distances_sql, ids_literal
 from fairsketch.operators.assign import assign_clusters, assign_columns
 from fairsketch.operators.centers import Centers
 from fairsketch.operators.lloyd import GROUP_A, GROUP_B
@@ -232,3 +233,36 @@ def point_duplicates_profile(points: DataFrame, point_col: str = "point", group_
         F.count_if((F.col("has_a") == 1) & (F.col("has_b") == 1)).alias("both_labels"),
         F.coalesce(F.sum("other"), F.lit(0)).cast("long").alias("other_labels"),
     )
+
+
+def cluster_separation(points: DataFrame, centers: Centers) -> DataFrame:
+    """Per centre with points, how much nearer they are to it than to their second nearest centre.
+
+    A point's separation is ``(b - a) / b`` for its distances ``a`` and ``b``
+    to the two, and 0 where ``b`` is 0. ``cluster_id, n, separation, rival_id,
+    overall``: the mean over the centre's points, the second nearest centre of
+    most of them, and the mean over all points. With one centre only ``n`` is set.
+    """
+    sq = F.expr(distances_sql("`point`", centers.coords))
+    ids = F.expr(ids_literal(centers.ids))
+    order = F.array_sort(F.transform(sq, lambda d, i: F.struct(d.alias("sq"), F.get(ids, i).alias("id"))))
+    a, b = F.sqrt("own.sq"), F.sqrt("rival.sq")
+    pairs = (
+        points.select(order.alias("o"))
+        .select(F.get("o", F.lit(0)).alias("own"), F.get("o", F.lit(1)).alias("rival"))
+        .groupBy(F.col("own.id").alias("cluster_id"), F.col("rival.id").alias("rival_id"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(b == 0, 0.0).otherwise((b - a) / b)).alias("s"))
+    )
+    # At most one row per pair of centres is left here.
+    everything = Window.partitionBy(F.lit(0))
+    return (
+        pairs.groupBy("cluster_id")
+        .agg(
+            F.sum("n").alias("n"), F.sum("s").alias("s"),
+            F.max_by("rival_id", F.struct("n", -F.col("rival_id"))).alias("rival_id"),
+        )
+        .select(
+            "cluster_id", "n", (F.col("s") / F.col("n")).alias("separation"), "rival_id",
+            (F.sum("s").over(everything) / F.sum("n").over(everything)).alias("overall"),
+        )
+    )

@@ -138,6 +138,11 @@ def cluster_group_moments(spark: SparkSession, data_dir: str, center_set: str =
     return objectives.cluster_group_moments(_points(spark, data_dir), _centers(spark, data_dir, center_set))
 
 
+def cluster_separation(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET) -> DataFrame:
+    """Per centre, how well separated its points are, and from which neighbour least."""
+    return objectives.cluster_separation(_points(spark, data_dir), _centers(spark, data_dir, center_set))
+
+
 def zone_group_costs(spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET) -> DataFrame:
     """Per pickup zone, the A and B costs of the given centres."""
     return objectives.zone_group_costs(_points(spark, data_dir), _centers(spark, data_dir, center_set))

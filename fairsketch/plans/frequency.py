@@ -139,15 +139,17 @@ def count_sketch_build(spark: SparkSession, data_dir: str, spec_id: str = DEFAUL
     return single(sketch_cells(_freqs(spark, data_dir), [spec]), "cs")
 
 
+def _hourly_cells(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
+    """Both sketches of every hour of arrival: ``hour, spec_id, sketch, row_id, bucket, value``."""
+    hour = F.expr("batch_id div 3600").alias("hour")
+    per_hour = _items(spark, data_dir).groupBy(hour, "item").agg(F.count(F.lit(1)).alias("freq"))
+    return sketch_cells(per_hour, [spec], keys=["hour"])
+
+
 def count_min_by_hour(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC) -> DataFrame:
     """One Count-Min sketch per hour of arrival: ``hour, row_id, bucket, value``."""
     spec = _spec(spark, data_dir, spec_id)
-    per_hour = (
-        _items(spark, data_dir)
-        .groupBy(F.expr("batch_id div 3600").alias("hour"), "item")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    cells = sketch_cells(per_hour, [spec], keys=["hour"])
+    cells = _hourly_cells(spark, data_dir, spec)
     return cells.where(F.col("sketch") == "cm").select("hour", "row_id", "bucket", "value")
 
 
@@ -158,15 +160,49 @@ def count_sketch_by_hour(spark: SparkSession, data_dir: str, spec_id: str = DEFA
     span gives the Count Sketch of that span.
     """
     spec = _spec(spark, data_dir, spec_id)
-    per_hour = (
-        _items(spark, data_dir)
-        .groupBy(F.expr("batch_id div 3600").alias("hour"), "item")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    cells = sketch_cells(per_hour, [spec], keys=["hour"])
+    cells = _hourly_cells(spark, data_dir, spec)
     return cells.where(F.col("sketch") == "cs").select("hour", "row_id", "bucket", "value")
 
 
+def sketch_merge_check(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC) -> DataFrame:
+    """Every cell of the whole stream's sketches beside the sum of that cell over the hourly sketches.
+
+    ``sketch, row_id, bucket, whole_value, merged_value, n_hours, same``; a row
+    that is not the ``same`` means that hourly sketches can't be added up.
+    """
+    spec = _spec(spark, data_dir, spec_id)
+    cell = ["sketch", "row_id", "bucket"]
+    whole = sketch_cells(_freqs(spark, data_dir), [spec]).select(*cell, F.col("value").alias("whole_value"))
+    merged = _hourly_cells(spark, data_dir, spec).groupBy(*cell).agg(
+        F.sum("value").alias("merged_value"), F.count(F.lit(1)).alias("n_hours")
+    )
+    values = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("whole_value", "merged_value", "n_hours")}
+    both = whole.join(merged, cell, "full").withColumns(values)
+    return both.where("whole_value != 0 or merged_value != 0").withColumn(
+        "same", F.col("whole_value") == F.col("merged_value")
+    )
+
+
+def second_moment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's second frequency moment, exact and as every spec's Count Sketch estimates it.
+
+    A sketch row's estimate is the sum of its squared cells; the spec's is the
+    upper median of its rows. One row per spec, also for an empty stream.
+    """
+    specs = _all_specs(spark, data_dir)
+    freqs = _freqs_table(spark, data_dir)
+    f2 = F.coalesce(freqs.agg(F.sum(F.col("freq") * F.col("freq"))).scalar(), F.lit(0)).cast("long")
+    squares = (
+        sketch_cells(freqs, specs).where(F.col("sketch") == "cs")
+        .groupBy("spec_id", "row_id").agg(F.sum(F.col("value") * F.col("value")).alias("moment"))
+    )
+    rows = _spec_table(spark, specs).select("spec_id", "depth", F.explode(F.expr("sequence(0, depth - 1)")).alias("row_id"))
+    moments = F.sort_array(F.collect_list(F.coalesce("moment", F.lit(0)).cast("long")))
+    per_spec = rows.join(squares, ["spec_id", "row_id"], "left").groupBy("spec_id", "depth").agg(moments.alias("moments"))
+    report = per_spec.select("spec_id", f2.alias("f2"), F.get("moments", F.expr("cast(depth div 2 as int)")).alias("estimate"))
+    return report.withColumn("rel_error", F.try_divide(F.abs(F.col("estimate") - F.col("f2")), F.col("f2")).cast("double"))
+
+
 def _probe_estimates(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
     freqs = _freqs_table(spark, data_dir)
     probes = tables.probe_items(spark, data_dir)
