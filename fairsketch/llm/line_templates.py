@@ -13,7 +13,7 @@ left whole for a document-level deduplication to judge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.llm.tables import saved, words
@@ -21,20 +21,25 @@ from fairsketch.llm.tables import saved, words
 DEPTH = 3
 #: Keys of recurring lines (8 bytes each) up to which they are sent to every executor; more are joined by shuffle.
 BROADCAST_KEYS = 4_000_000
+#: Parts that the rows of one leaf are dealt to in joins, as a leaf may hold any share of all lines.
+LEAF_PARTS = 16
 MASK = "<*>"
 
 
 def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
     """Per distinct line of each text: ``text_key``, ``line_key``, ``tokens`` (masked) and ``leaf``."""
     text = F.coalesce(text_col, F.lit(""))
-    masked = F.when(
-        F.col("line").rlike("[0-9]"), F.transform(words("line"), lambda w: F.when(w.rlike("[0-9]"), MASK).otherwise(w))
-    ).otherwise(words("line"))
-    return (
-        docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-        .select("text_key", F.xxhash64("line").alias("line_key"), masked.alias("tokens"))
-        .where(F.size("tokens") >= DEPTH)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]))
+
+    def parsed(line: Column) -> Column:
+        masked = F.transform(words(line), lambda w: F.when(w.rlike("[0-9]"), MASK).otherwise(w))
+        tokens = F.when(line.rlike("[0-9]"), masked).otherwise(words(line))
+        return F.struct(F.xxhash64(line).alias("line_key"), tokens.alias("tokens"))
+
+    # Short lines are left out inside the array: a filter after it would parse every line twice.
+    lines = F.transform(F.array_distinct(F.split(text, "\n")), parsed)
+    long_enough = F.filter(lines, lambda line: F.size(line["tokens"]) >= DEPTH)
+    return docs.select(F.xxhash64(text).alias("text_key"), F.inline(long_enough)).withColumn(
+        "leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)])
     )
 
 
@@ -44,6 +49,13 @@ def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
     return seen.where(F.col("texts") >= min_texts).select(key)
 
 
+def _join_leaves(rows: DataFrame, leaves: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with a table of one row per leaf, a leaf's rows spread over tasks by another key."""
+    part = F.pmod(spread_by, F.lit(LEAF_PARTS)).cast("int")
+    leaves = leaves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LEAF_PARTS - 1))))
+    return rows.withColumn("part", part).join(leaves, ["leaf", "part"], how).drop("part")
+
+
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in ``min_texts`` texts."""
     parsed = _parsed_lines(docs, text_col)
@@ -53,8 +65,9 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
         parsed.join(leaves, "leaf").select("text_key", "line_key", "leaf", token_keys.alias("tokens")), "template_lines"
     )
     counts = lines.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
-    total = F.sum("count").over(Window.partitionBy("leaf", "at"))
-    shared = counts.withColumn("total", total).where(2 * F.col("count") >= F.col("total"))
+    # All lines of a leaf have the same number of tokens, so each position has as many as the leaf has lines.
+    totals = lines.groupBy("leaf").agg(F.count("*").alias("total"))
+    shared = _join_leaves(counts, totals, "token").where(2 * F.col("count") >= F.col("total"))
     templates = (
         # Of two tokens that half of the lines have each, the smaller key is the template's.
         shared.groupBy("leaf", "at").agg(F.min("token").alias("token"))
@@ -63,11 +76,10 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     fits = F.forall(
         F.transform("tokens", lambda t, i: F.coalesce(F.try_element_at("fixed", i) == t, F.lit(True))), lambda same: same
     )
-    fitting = lines.join(templates, "leaf").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
+    fitting = _join_leaves(lines, templates, "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
     recurring = _in_many(fitting, "leaf", min_texts)
     return (
-        fitting.select("leaf", "text_key", "line_key")
-        .join(recurring, "leaf", "left_semi")
+        _join_leaves(fitting.select("leaf", "text_key", "line_key"), recurring, "text_key", "left_semi")
         .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
     )
 
