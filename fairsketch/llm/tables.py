@@ -9,6 +9,7 @@ from fairsketch.plans.workspace import new_run_dir
 
 #: A word is a run of characters other than space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+GAP = r"[\x20\x09-\x0D]+"
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -23,5 +24,5 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
 def words(text: Column | str) -> Column:
     """The words of a text as an array; empty for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
