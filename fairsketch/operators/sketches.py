@@ -23,7 +23,7 @@ import random
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -232,6 +232,38 @@ def estimates(candidates: DataFrame, cells: DataFrame, specs: Sequence[SketchSpe
     )
 
 
+def _count_min_bucket(spec: SketchSpec, row: int, item_col: str) -> Column:
+    a, b = spec.cm[row]
+    residue = _residue(f"`{item_col}`", f"{a}L", f"{b}L", f"{spec.prime}L")
+    return F.expr(f"cast(pmod({residue}, {spec.width}L) as int)")
+
+
+def count_min_cells(weighted: DataFrame, spec: SketchSpec, item_col: str = "item", weight_col: str = "freq") -> DataFrame:
+    """Non-zero Count-Min cells alone: ``row_id, bucket, value``."""
+    places = [
+        F.struct(F.lit(i).alias("row_id"), _count_min_bucket(spec, i, item_col).alias("bucket")) for i in range(spec.depth)
+    ]
+    cells = weighted.select(F.col(weight_col).cast("long").alias("v"), F.inline(F.array(*places)))
+    return cells.groupBy("row_id", "bucket").agg(F.sum("v").alias("value"))
+
+
+def count_min_estimates(items: DataFrame, cells: DataFrame, spec: SketchSpec, item_col: str = "item") -> DataFrame:
+    """``items`` with ``estimate``, the least of the item's Count-Min counters (a missing cell is 0).
+
+    Every sketch row is joined on its own, so the items stay where they are:
+    nothing is exploded, and a spec's cells, bounded by its depth and width,
+    are broadcast while they are few. ``cells`` is read once per sketch row and
+    should be stored.
+    """
+    out, counters = items, []
+    for i in range(spec.depth):
+        own = cells.where(F.col("row_id") == i).select(F.col("bucket").alias(f"_b{i}"), F.col("value").alias(f"_v{i}"))
+        own = F.broadcast(own) if spec.cells <= BROADCAST_CELLS else own
+        out = out.join(own, _count_min_bucket(spec, i, item_col) == F.col(f"_b{i}"), "left")
+        counters.append(F.coalesce(f"_v{i}", F.lit(0).cast("long")))
+    return out.select(*items.columns, F.array_min(F.array(*counters)).alias("estimate"))
+
+
 def single(cells: DataFrame, sketch: str) -> DataFrame:
     """The cells of one sketch of a one-spec build: ``row_id, bucket, value``."""
     return cells.where(F.col("sketch") == sketch).select("row_id", "bucket", "value")

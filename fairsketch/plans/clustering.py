@@ -16,13 +16,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairsketch.operators import objectives, seeding
 from fairsketch.operators.assign import assign_clusters as assign
+from fairsketch.operators.assign import assign_columns
 from fairsketch.operators.centers import CENTERS_SCHEMA, Centers
-from fairsketch.operators.lloyd import UPDATES, RunResult, iterate, iterate_keyed, prepare_points, run_moments
+from fairsketch.operators.lloyd import (
+    GROUP_A,
+    GROUP_B,
+    UPDATES,
+    RunResult,
+    iterate,
+    iterate_keyed,
+    prepare_points,
+    run_moments,
+)
+from fairsketch.operators.order_statistics import kth_smallest
+from fairsketch.operators.trimming import trimmed_rounds
 from fairsketch.sources import tables
 
 DEFAULT_SET = "k8"
@@ -454,3 +468,69 @@ def zone_fair_kmeans(
             ("phi", T.DoubleType()),
         ),
     )
+
+
+# ------------------------------------------------------------------ outliers and the worst served
+
+
+def trimmed_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    center_set: str = DEFAULT_SET,
+    rounds: int = DEFAULT_ROUNDS,
+    keep_per_thousand: int = 999,
+) -> DataFrame:
+    """K-means that badly located points can't pull: each round leaves out the farthest of every thousand.
+
+    One row per centre: ``cluster_id, center, n_kept, n_dropped, cutoff``.
+    """
+    start = _centers(spark, data_dir, center_set)
+    points = prepare_points(_points(spark, data_dir))
+    try:
+        centers, counts, cutoff = trimmed_rounds(points, start, rounds, keep_per_thousand)
+    finally:
+        points.unpersist()
+    rows = [(i, list(c), *counts.get(i, (0, 0)), cutoff) for i, c in zip(centers.ids, centers.coords)]
+    return spark.createDataFrame(
+        rows,
+        _schema(("cluster_id", T.IntegerType()), ("center", CENTER_T), ("n_kept", T.LongType()),
+                ("n_dropped", T.LongType()), ("cutoff", T.DoubleType())),
+    )
+
+
+def served_distance_quantiles(
+    spark: SparkSession, data_dir: str, center_set: str = DEFAULT_SET, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """How far the usual and the worst-served points of each group lie from standard and from fair centres.
+
+    ``method, grp, n, p50, p90, p99, max_dist``: exact quantiles, always a
+    distance that occurs; nulls for a group without points.
+    """
+    start = _centers(spark, data_dir, center_set)
+    points = prepare_points(_points(spark, data_dir))
+    methods, percents = ("standard", "fair"), (50, 90, 99)
+    served = points.where(F.col("grp").isin(GROUP_A, GROUP_B))
+    distances = None
+    try:
+        for method, res in zip(methods, iterate(points, [start, start], rounds, methods)):
+            served = assign_columns(served, res.centers, prefix=f"{method}_")
+        pairs = [F.struct(F.concat(F.lit(f"{m} "), "grp").alias("key"), F.sqrt(f"{m}_sq_dist").alias("value")) for m in methods]
+        distances = served.select(F.inline(F.array(*pairs))).persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = {r.key: (r.n, r.far) for r in distances.groupBy("key").agg(F.count("*").alias("n"), F.max("value").alias("far")).collect()}
+        wanted = [(key, -(-q * n // 100)) for key, (n, _) in sizes.items() for q in percents]
+        found = iter(kth_smallest(distances, wanted))
+        quantiles = {key: [next(found) for _ in percents] for key in sizes}
+    finally:
+        points.unpersist()
+        if distances is not None:
+            distances.unpersist()
+    rows = []
+    for method in methods:
+        for grp in (GROUP_A, GROUP_B):
+            n, far = sizes.get(f"{method} {grp}", (0, None))
+            rows.append((method, grp, n, *quantiles.get(f"{method} {grp}", [None] * 3), far))
+    return spark.createDataFrame(
+        rows,
+        _schema(("method", T.StringType()), ("grp", T.StringType()), ("n", T.LongType()),
+                *[(c, T.DoubleType()) for c in ("p50", "p90", "p99", "max_dist")]),
+    )

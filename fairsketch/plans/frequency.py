@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from fairsketch.operators import admission, frequency
 from fairsketch.operators.sketches import (
     SketchSpec,
+    count_min_cells,
+    count_min_estimates,
     estimates,
     load_specs,
     single,
@@ -245,6 +247,11 @@ def probe_error_report(spark: SparkSession, data_dir: str, spec_id: str = DEFAUL
     )
 
 
+def _count_min_of_all(freqs: DataFrame, spec: SketchSpec) -> DataFrame:
+    """``item, estimate`` of every counted item; the items are not shuffled again."""
+    return count_min_estimates(freqs.select("item"), count_min_cells(freqs, spec).checkpoint(), spec)
+
+
 def _all_item_estimates(freqs: DataFrame, specs: list[SketchSpec]) -> DataFrame:
     cells = sketch_cells(freqs, specs)
     return estimates(freqs.select("item"), cells, specs)
@@ -252,8 +259,8 @@ def _all_item_estimates(freqs: DataFrame, specs: list[SketchSpec]) -> DataFrame:
 
 def count_min_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
     """Items whose Count-Min estimate reaches the K-th largest estimate."""
-    est = _all_item_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)])
-    return frequency.top_k_with_ties(est.select("item", "cm_estimate"), "cm_estimate", k)
+    est = _count_min_of_all(_freqs_table(spark, data_dir), _spec(spark, data_dir, spec_id))
+    return frequency.top_k_with_ties(est.withColumnRenamed("estimate", "cm_estimate"), "cm_estimate", k)
 
 
 def count_sketch_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
@@ -357,5 +364,4 @@ def approx_item_frequencies(
     spec = SketchSpec.draw("drawn", depth, width, seed, prime)
     out = params_dir or new_run_dir(spark, "approx_item_frequencies") + "/hash_params"
     specs_to_df(spark, [spec]).coalesce(1).write.mode("overwrite").parquet(out)
-    est = _all_item_estimates(_freqs_table(spark, data_dir), [spec])
-    return est.select("item", F.col("cm_estimate").alias("estimate"))
+    return _count_min_of_all(_freqs_table(spark, data_dir), spec)

@@ -66,20 +66,21 @@ def read_item_stream(spark: SparkSession, fmt: str = "text", **options: str) ->
     return parsed.where(F.col("item").isNotNull())
 
 
-def valid_deliveries(lines: DataFrame) -> DataFrame:
-    """Valid items, one per ``seq``: ``seq, batch_id, arrived_at, item``."""
-    return (
-        classify_item_lines(lines)
-        .where(F.col("item").isNotNull())
-        .select("seq", "batch_id", "arrived_at", "item")
-        .dropDuplicates(["seq"])
-    )
+def _delivered_once(lines: DataFrame) -> DataFrame:
+    # Plain text sources carry no delivery number, so their replays can't be told apart.
+    return lines.dropDuplicates(["seq"]) if "seq" in lines.columns else lines
+
+
+def valid_deliveries(lines: DataFrame, keep: Sequence[str] = ("seq", "batch_id", "arrived_at")) -> DataFrame:
+    """Valid items, one per ``seq`` where the source has one: ``item`` and those of ``keep`` that it has."""
+    valid = classify_item_lines(lines).where(F.col("item").isNotNull())
+    return _delivered_once(valid.select(*[c for c in keep if c in lines.columns], "item"))
 
 
 def invalid_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines whose value is not a valid integer, one per ``seq``: ``seq, batch_id, arrived_at, value``."""
+    """Lines whose value is not a valid integer, one per ``seq``, with what the source tells of them."""
     bad = classify_item_lines(lines).where(F.col("item").isNull())
-    return bad.select("seq", "batch_id", "arrived_at", "value").dropDuplicates(["seq"])
+    return _delivered_once(bad.select(*[c for c in ("seq", "batch_id", "arrived_at", "value") if c in lines.columns]))
 
 
 # ------------------------------------------------------------------ upsert logs
@@ -98,6 +99,17 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
         return None
 
 
+def last_epoch(spark: SparkSession, log_path: str, before: int | None = None) -> DataFrame | None:
+    """The rows of a log's latest epoch with any, below ``before`` if given, or None."""
+    log = read_log(spark, log_path)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("epoch") < int(before))
+    last = log.agg(F.max("epoch")).first()[0]
+    return None if last is None else spark.read.parquet(f"{log_path}/epoch={int(last)}")
+
+
 def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key's row from the latest epoch that wrote it."""
     latest_row = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("_row")
@@ -130,6 +142,17 @@ def run(query: StreamingQuery, stop: threading.Event | None = None, poll_seconds
         raise failure
 
 
+def run_all(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Wait for all queries; if one fails, the others are stopped too."""
+    try:
+        for q in queries:
+            run(q, stop)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def start(
     df: DataFrame,
     checkpoint: str,

@@ -30,11 +30,13 @@ from fairsketch.sources import tables
 from fairsketch.streaming.items import (
     EnoughRead,
     admitted_prefix,
+    last_epoch,
     latest,
     quarantine,
     read_item_lines,
     read_log,
     run,
+    run_all,
     save_or_check_spec,
     start,
     threshold_reached,
@@ -53,17 +55,6 @@ def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
     return state_dir or new_run_dir(spark, job)
 
 
-def _run_all(queries, stop: threading.Event | None = None) -> None:
-    """Wait for all queries; if one fails, the others are stopped too."""
-    try:
-        for q in queries:
-            run(q, stop)
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-
-
 # ------------------------------------------------------------------ items table
 
 
@@ -86,7 +77,7 @@ def ingest_item_stream(
         available_now=available_now,
         processing_time=TRIGGER,
     )
-    _run_all([q_items, q_bad])
+    run_all([q_items, q_bad])
     return spark.read.parquet(items_path).select("seq", "batch_id", "arrived_at", "item")
 
 
@@ -125,7 +116,7 @@ def _item_counts(
         available_now=available_now,
         processing_time=TRIGGER,
     )
-    _run_all([q, q_bad])
+    run_all([q, q_bad])
     table = read_log(spark, log)
     if table is None:
         return spark.createDataFrame([], "item bigint, freq bigint, last_batch bigint")
@@ -168,31 +159,18 @@ def stream_top_k(
     top_log = f"{state_dir}/top_k"
 
     def update_top(changed: DataFrame, epoch_id: int) -> None:
-        prev = _epoch_before(spark, top_log, epoch_id)
+        prev = last_epoch(spark, top_log, epoch_id)
         fresh = changed.select("item", "freq")
         cand = fresh if prev is None else fresh.unionByName(prev.join(fresh, "item", "left_anti"))
         write_epoch(frequency.heavy_hitters(cand, k), top_log, epoch_id)
 
     _item_counts(spark, data_dir, state_dir, available_now, update_top)
-    last = _epoch_before(spark, top_log, None)
+    last = last_epoch(spark, top_log)
     if last is None:
         return spark.createDataFrame([], "item bigint, freq bigint")
     return last
 
 
-def _epoch_before(spark: SparkSession, log_path: str, epoch_id: int | None) -> DataFrame | None:
-    """``item, freq`` of the latest epoch of a log below ``epoch_id`` (any, if None)."""
-    log = read_log(spark, log_path)
-    if log is None:
-        return None
-    if epoch_id is not None:
-        log = log.where(F.col("epoch") < int(epoch_id))
-    last = log.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{log_path}/epoch={int(last)}").select("item", "freq")
-
-
 # ------------------------------------------------------------------ sketches
 
 
@@ -228,7 +206,7 @@ def stream_sketches(
         available_now=available_now,
         processing_time=TRIGGER,
     )
-    _run_all([q, q_bad])
+    run_all([q, q_bad])
     table = read_log(spark, log)
     if table is None:
         return spark.createDataFrame([], "sketch string, row_id int, bucket int, value bigint")
@@ -282,7 +260,7 @@ def _admission_pipeline(
         available_now=available_now,
         processing_time=TRIGGER,
     )
-    _run_all([q, q_bad], stop)
+    run_all([q, q_bad], stop)
     ledger = read_log(spark, ledger_log)
     pairs = read_log(spark, pairs_log)
     if ledger is None or pairs is None:
