@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +12,15 @@ from fairsketch.operators.order_statistics import kth_smallest
 
 
 def _served(points: DataFrame, centers: Centers) -> DataFrame:
-    return assign_clusters(points.select("point"), centers).withColumn("value", F.sqrt("sq_dist"))
+    """Each point with its nearest centre and ``value``, the distance to it; kept, as several passes follow."""
+    served = assign_clusters(points.select("point"), centers).select("cluster_id", "point", F.sqrt("sq_dist").alias("value"))
+    return served.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def distance_cutoff(points: DataFrame, centers: Centers, n: int, keep_per_thousand: int) -> float | None:
+def distance_cutoff(served: DataFrame, n: int, keep_per_thousand: int) -> float:
     """The distance within which the nearest ``keep_per_thousand`` of 1000 of the ``n`` points lie."""
-    if not n:
-        return None
     rank = -(-keep_per_thousand * n // 1000)
-    return kth_smallest(_served(points, centers).select(F.lit(0).alias("key"), "value"), [(0, rank)])[0]
+    return kth_smallest(served.select(F.lit(0).alias("key"), "value"), [(0, rank)])[0]
 
 
 def trimmed_rounds(
@@ -35,14 +36,19 @@ def trimmed_rounds(
         raise ValueError("keep_per_thousand must be from 1 to 1000")
     n = points.count()
     centers = start
-    for _ in range(rounds if n else 0):
-        cutoff = distance_cutoff(points, centers, n, keep_per_thousand)
-        means = F.array(*[F.avg(F.col("point")[i]) for i in range(start.d)])
-        kept = _served(points, centers).where(F.col("value") <= cutoff)
-        centers = centers.replaced({r.cluster_id: tuple(r.mean) for r in kept.groupBy("cluster_id").agg(means.alias("mean")).collect()})
-    cutoff = distance_cutoff(points, centers, n, keep_per_thousand)
-    if cutoff is None:
+    if not n:
         return centers, {}, None
-    far = F.count_if(F.col("value") > cutoff)
-    counts = _served(points, centers).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), far.alias("far")).collect()
-    return centers, {r.cluster_id: (r.n - r.far, r.far) for r in counts}, cutoff
+    for last in [False] * rounds + [True]:
+        served = _served(points, centers)
+        try:
+            cutoff = distance_cutoff(served, n, keep_per_thousand)
+            near = F.col("value") <= cutoff
+            means = F.array(*[F.avg(F.when(near, F.col("point")[i])) for i in range(start.d)])
+            rows = served.groupBy("cluster_id").agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(near).alias("kept"), means.alias("mean")
+            ).collect()
+        finally:
+            served.unpersist()
+        if not last:
+            centers = centers.replaced({r.cluster_id: tuple(r.mean) for r in rows if r.kept})
+    return centers, {r.cluster_id: (r.kept, r.n - r.kept) for r in rows}, cutoff
