@@ -6,9 +6,9 @@ is seen in many texts, each position of its lines is compared: a token that at
 least half of the lines share belongs to the leaf's template, any other is a
 variable field. Lines that fit a template seen in enough texts are dropped.
 
-Exact copies count as one text. A document that consists mostly of recurring
-lines is a copy of others rather than a text with boilerplate around it; it is
-left whole for a document-level deduplication to judge.
+Copies and near copies of a document count as one text, so what only they have
+in common stays for a document-level deduplication to judge. Lines that recur
+elsewhere are dropped whatever share of a text they fill.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.llm.tables import saved, words
+from fairsketch.llm.near_copies import near_copies
+from fairsketch.llm.tables import join_spread, saved, words
 
 DEPTH = 3
 #: Keys of recurring lines (8 bytes each) up to which they are sent to every executor; more are joined by shuffle.
 BROADCAST_KEYS = 4_000_000
-#: Parts that the rows of one leaf are dealt to in joins, as a leaf may hold any share of all lines.
-LEAF_PARTS = 16
 MASK = "<*>"
 
 
@@ -49,13 +48,6 @@ def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
     return seen.where(F.col("texts") >= min_texts).select(key)
 
 
-def _join_leaves(rows: DataFrame, leaves: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined with a table of one row per leaf, a leaf's rows spread over tasks by another key."""
-    part = F.pmod(spread_by, F.lit(LEAF_PARTS)).cast("int")
-    leaves = leaves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LEAF_PARTS - 1))))
-    return rows.withColumn("part", part).join(leaves, ["leaf", "part"], how).drop("part")
-
-
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in ``min_texts`` texts."""
     parsed = _parsed_lines(docs, text_col)
@@ -67,7 +59,7 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     counts = lines.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
     # All lines of a leaf have the same number of tokens, so each position has as many as the leaf has lines.
     totals = lines.groupBy("leaf").agg(F.count("*").alias("total"))
-    shared = _join_leaves(counts, totals, "token").where(2 * F.col("count") >= F.col("total"))
+    shared = join_spread(counts, totals, "leaf", "token").where(2 * F.col("count") >= F.col("total"))
     templates = (
         # Of two tokens that half of the lines have each, the smaller key is the template's.
         shared.groupBy("leaf", "at").agg(F.min("token").alias("token"))
@@ -76,10 +68,13 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     fits = F.forall(
         F.transform("tokens", lambda t, i: F.coalesce(F.try_element_at("fixed", i) == t, F.lit(True))), lambda same: same
     )
-    fitting = _join_leaves(lines, templates, "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
-    recurring = _in_many(fitting, "leaf", min_texts)
+    fitting = join_spread(lines, templates, "leaf", "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
+    fitting = saved(fitting.select("leaf", "text_key", "line_key"), "fitting_lines")
+    copies = near_copies(docs, text_col, fitting.select("text_key").distinct())
+    origins = fitting.join(copies, "text_key", "left").select("leaf", F.coalesce("copy_of", "text_key").alias("text_key"))
+    recurring = _in_many(origins, "leaf", min_texts)
     return (
-        _join_leaves(fitting.select("leaf", "text_key", "line_key"), recurring, "text_key", "left_semi")
+        join_spread(fitting, recurring, "leaf", "text_key", "left_semi")
         .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
     )
 
@@ -102,7 +97,7 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int
     })
     kept = F.filter("lines", lambda line: ~F.array_contains("line_keys", F.xxhash64(line)))
     rows = rows.withColumn("kept", F.array_join(kept, "\n"))
-    drops = F.coalesce(2 * F.length("kept") >= F.length(text), F.lit(False))
+    drops = F.col("lines").isNotNull()
     n = F.size("lines") - F.size(kept)
 
     def column(c: str) -> Column:

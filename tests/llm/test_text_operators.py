@@ -221,6 +221,20 @@ def test_recurring_lines_are_dropped_with_their_variable_fields(spark):
         assert found[i].n_dropped_lines == (i < 100)
 
 
+def dropped_lines(spark, texts, **settings):
+    """Per text, the lines that are gone."""
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], SCHEMA)
+    left = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(docs, **settings).collect()}
+    return [[x for x in t.split("\n") if x not in left[i]] for i, t in enumerate(texts)]
+
+
+def test_recurring_lines_are_dropped_from_short_texts(spark):
+    rnd = random.Random(11)
+    passage = prose(rnd, 40)
+    texts = [f"{prose(rnd, 15)}\n{passage}" for _ in range(30)]
+    assert dropped_lines(spark, texts) == [[passage]] * 30
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     rnd = random.Random(8)
     rows = [(i, f"{prose(rnd, 3 * i)} {text}. {prose(rnd, 50 - i)}", "a") for i, (_, text) in enumerate(license_scan.NOTICES)]
