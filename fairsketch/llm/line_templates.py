@@ -1,10 +1,12 @@
 """Drop lines that recur across documents, found with a tree of line templates.
 
 Lines are parsed to a fixed depth: by their number of tokens, then by their
-leading tokens, with tokens that hold a digit masked. Where a leaf of this tree
-is seen in many texts, each position of its lines is compared: a token that at
-least half of the lines share belongs to the leaf's template, any other is a
-variable field. Lines that fit a template seen in enough texts are dropped.
+leading tokens, with tokens that hold a digit masked. A leaf holds several
+templates. Every masked line seen in enough texts is one. To find other variable
+fields, each position of the leaf's lines is compared: a token that more than half
+of the lines share belongs to the template, any other is a variable field. This is
+done for all lines of the leaf and for those that are no template themselves.
+Lines that fit a template seen in enough texts are dropped.
 
 Copies and near copies of a document count as one text, so what only they have
 in common stays for a document-level deduplication to judge. Lines that recur
@@ -26,7 +28,7 @@ MASK = "<*>"
 
 
 def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """Per distinct line of each text: ``text_key``, ``line_key``, ``tokens`` (masked) and ``leaf``."""
+    """Per distinct line of each text: ``text_key``, ``line_key``, ``tokens`` (masked), ``form`` and ``leaf``."""
     text = F.coalesce(text_col, F.lit(""))
 
     def parsed(line: Column) -> Column:
@@ -37,9 +39,10 @@ def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
     # Short lines are left out inside the array: a filter after it would parse every line twice.
     lines = F.transform(F.array_distinct(F.split(text, "\n")), parsed)
     long_enough = F.filter(lines, lambda line: F.size(line["tokens"]) >= DEPTH)
-    return docs.select(F.xxhash64(text).alias("text_key"), F.inline(long_enough)).withColumn(
-        "leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)])
-    )
+    return docs.select(F.xxhash64(text).alias("text_key"), F.inline(long_enough)).withColumns({
+        "form": F.xxhash64("tokens"),
+        "leaf": F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]),
+    })
 
 
 def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
@@ -51,30 +54,36 @@ def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in ``min_texts`` texts."""
     parsed = _parsed_lines(docs, text_col)
-    leaves = saved(_in_many(parsed, "leaf", min_texts), "template_leaves")
+    keys = saved(parsed.select("text_key", "line_key", "form", "leaf"), "line_keys")
+    forms = saved(_in_many(keys, "form", min_texts), "line_forms")
+    leaves = saved(_in_many(keys, "leaf", min_texts), "template_leaves")
+    same = join_spread(keys, forms, "form", "text_key", "left_semi").select(F.col("form").alias("template"), "text_key", "line_key")
+
     token_keys = F.transform("tokens", lambda t: F.xxhash64(t))
+    lines = parsed.join(leaves, "leaf").select("text_key", "line_key", "form", "leaf", token_keys.alias("tokens"))
+    lines = join_spread(lines, forms.withColumn("known", F.lit(True)), "form", "text_key", "left")
+    parts = F.when(F.col("known"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     lines = saved(
-        parsed.join(leaves, "leaf").select("text_key", "line_key", "leaf", token_keys.alias("tokens")), "template_lines"
+        lines.select("text_key", "line_key", "leaf", "tokens", F.explode(parts).alias("of"))
+        .select("text_key", "line_key", F.xxhash64("leaf", "of").alias("template"), "tokens"),
+        "template_lines",
     )
-    counts = lines.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
+    counts = lines.select("template", F.posexplode("tokens").alias("at", "token")).groupBy("template", "at", "token").count()
     # All lines of a leaf have the same number of tokens, so each position has as many as the leaf has lines.
-    totals = lines.groupBy("leaf").agg(F.count("*").alias("total"))
-    shared = join_spread(counts, totals, "leaf", "token").where(2 * F.col("count") >= F.col("total"))
-    templates = (
-        # Of two tokens that half of the lines have each, the smaller key is the template's.
-        shared.groupBy("leaf", "at").agg(F.min("token").alias("token"))
-        .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed"))
-    )
+    totals = lines.groupBy("template").agg(F.count("*").alias("total"))
+    shared = join_spread(counts, totals, "template", "token").where(2 * F.col("count") > F.col("total"))
+    templates = shared.groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed"))
     fits = F.forall(
         F.transform("tokens", lambda t, i: F.coalesce(F.try_element_at("fixed", i) == t, F.lit(True))), lambda same: same
     )
-    fitting = join_spread(lines, templates, "leaf", "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
-    fitting = saved(fitting.select("leaf", "text_key", "line_key"), "fitting_lines")
+    fitting = join_spread(lines, templates, "template", "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
+
+    fitting = saved(same.union(fitting.select("template", "text_key", "line_key")), "fitting_lines")
     copies = near_copies(docs, text_col, fitting.select("text_key").distinct())
-    origins = fitting.join(copies, "text_key", "left").select("leaf", F.coalesce("copy_of", "text_key").alias("text_key"))
-    recurring = _in_many(origins, "leaf", min_texts)
+    origins = fitting.join(copies, "text_key", "left").select("template", F.coalesce("copy_of", "text_key").alias("text_key"))
+    recurring = _in_many(origins, "template", min_texts)
     return (
-        join_spread(fitting, recurring, "leaf", "text_key", "left_semi")
+        join_spread(fitting, recurring, "template", "text_key", "left_semi")
         .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
     )
 

@@ -235,6 +235,13 @@ def test_recurring_lines_are_dropped_from_short_texts(spark):
     assert dropped_lines(spark, texts) == [[passage]] * 30
 
 
+def test_recurring_lines_are_dropped_among_others_that_begin_alike(spark):
+    rnd = random.Random(12)
+    common = [f"Read more about {prose(rnd, 6)}" for _ in range(3)]
+    texts = [f"{prose(rnd, 30)}\n{common[i % 3]}\nRead more about {prose(rnd, 6)}" for i in range(75)]
+    assert dropped_lines(spark, texts) == [[common[i % 3]] for i in range(75)]
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     rnd = random.Random(8)
     rows = [(i, f"{prose(rnd, 3 * i)} {text}. {prose(rnd, 50 - i)}", "a") for i, (_, text) in enumerate(license_scan.NOTICES)]
