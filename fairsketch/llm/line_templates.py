@@ -8,6 +8,12 @@ of the lines share belongs to the template, any other is a variable field. This
 done for all lines of the leaf and for those that are no template themselves.
 Lines that fit a template seen in enough texts are dropped.
 
+Lines that begin alike are no evidence of a template. One with variable fields
+needs words in more than half of the positions behind the leading tokens, and
+``FIELDS_FROM`` tokens; shorter lines are dropped only if the masked line itself
+recurs. Where masks fill more than half of a line, as in rows of numbers, it has to
+recur with its digits.
+
 Copies and near copies of a document count as one text, so what only they have
 in common stays for a document-level deduplication to judge. Lines that recur
 elsewhere are dropped whatever share of a text they fill.
@@ -25,6 +31,8 @@ DEPTH = 3
 #: Keys of recurring lines (8 bytes each) up to which they are sent to every executor; more are joined by shuffle.
 BROADCAST_KEYS = 4_000_000
 MASK = "<*>"
+#: Tokens from which on a line can have variable fields other than digits.
+FIELDS_FROM = 7
 
 
 def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
@@ -40,7 +48,7 @@ def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
     lines = F.transform(F.array_distinct(F.split(text, "\n")), parsed)
     long_enough = F.filter(lines, lambda line: F.size(line["tokens"]) >= DEPTH)
     return docs.select(F.xxhash64(text).alias("text_key"), F.inline(long_enough)).withColumns({
-        "form": F.xxhash64("tokens"),
+        "form": F.when(2 * F.size(F.array_remove("tokens", MASK)) >= F.size("tokens"), F.xxhash64("tokens")).otherwise(F.col("line_key")),
         "leaf": F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]),
     })
 
@@ -54,9 +62,9 @@ def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in ``min_texts`` texts."""
     parsed = _parsed_lines(docs, text_col)
-    keys = saved(parsed.select("text_key", "line_key", "form", "leaf"), "line_keys")
+    keys = saved(parsed.select("text_key", "line_key", "form", "leaf", F.size("tokens").alias("n_tokens")), "line_keys")
     forms = saved(_in_many(keys, "form", min_texts), "line_forms")
-    leaves = saved(_in_many(keys, "leaf", min_texts), "template_leaves")
+    leaves = saved(_in_many(keys.where(F.col("n_tokens") >= FIELDS_FROM), "leaf", min_texts), "template_leaves")
     same = join_spread(keys, forms, "form", "text_key", "left_semi").select(F.col("form").alias("template"), "text_key", "line_key")
 
     token_keys = F.transform("tokens", lambda t: F.xxhash64(t))
@@ -72,11 +80,14 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     # All lines of a leaf have the same number of tokens, so each position has as many as the leaf has lines.
     totals = lines.groupBy("template").agg(F.count("*").alias("total"))
     shared = join_spread(counts, totals, "template", "token").where(2 * F.col("count") > F.col("total"))
-    templates = shared.groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed"))
+    is_word = (F.col("at") >= DEPTH) & (F.col("token") != F.xxhash64(F.lit(MASK)))
+    templates = shared.groupBy("template").agg(
+        F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed"), F.count_if(is_word).alias("n_words")
+    )
     fits = F.forall(
         F.transform("tokens", lambda t, i: F.coalesce(F.try_element_at("fixed", i) == t, F.lit(True))), lambda same: same
     )
-    fitting = join_spread(lines, templates, "template", "text_key").where(fits & (2 * F.size("fixed") >= F.size("tokens")))
+    fitting = join_spread(lines, templates, "template", "text_key").where(fits & (2 * F.col("n_words") > F.size("tokens") - DEPTH))
 
     fitting = saved(same.union(fitting.select("template", "text_key", "line_key")), "fitting_lines")
     copies = near_copies(docs, text_col, fitting.select("text_key").distinct())

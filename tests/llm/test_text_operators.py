@@ -242,6 +242,12 @@ def test_recurring_lines_are_dropped_among_others_that_begin_alike(spark):
     assert dropped_lines(spark, texts) == [[common[i % 3]] for i in range(75)]
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    rnd = random.Random(13)
+    texts = [f"{prose(rnd, 30)}\nI want to {prose(rnd, 4).replace(" ", "")}\nI want to {prose(rnd, 2)}\n{i} {i * 7} {i + 5}\n{i} 4 {i} {prose(rnd, 2)}" for i in range(40)]
+    assert dropped_lines(spark, texts) == [[]] * 40
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     rnd = random.Random(8)
     rows = [(i, f"{prose(rnd, 3 * i)} {text}. {prose(rnd, 50 - i)}", "a") for i, (_, text) in enumerate(license_scan.NOTICES)]
