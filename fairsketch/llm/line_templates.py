@@ -14,6 +14,8 @@ needs words in more than half of the positions behind the leading tokens, and
 recurs. Where masks fill more than half of a line, as in rows of numbers, it has to
 recur with its digits.
 
+Lines of ``LONG`` tokens do not recur by chance: for them, two texts are enough.
+
 Copies and near copies of a document count as one text, so what only they have
 in common stays for a document-level deduplication to judge. Lines that recur
 elsewhere are dropped whatever share of a text they fill.
@@ -33,6 +35,7 @@ BROADCAST_KEYS = 4_000_000
 MASK = "<*>"
 #: Tokens from which on a line can have variable fields other than digits.
 FIELDS_FROM = 7
+LONG = 50
 
 
 def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
@@ -54,18 +57,22 @@ def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
-    """Keys seen in at least ``min_texts`` different texts."""
-    seen = lines.select(key, "text_key").distinct().groupBy(key).agg(F.count("*").alias("texts"))
-    return seen.where(F.col("texts") >= min_texts).select(key)
+    """Keys seen in at least ``min_texts`` different texts, those of long lines in two."""
+    seen = lines.select(key, "text_key", "n_tokens").distinct().groupBy(key)
+    seen = seen.agg(F.count("*").alias("texts"), F.min("n_tokens").alias("n_tokens"))
+    enough = F.when(F.col("n_tokens") >= LONG, min(2, min_texts)).otherwise(min_texts)
+    return seen.where(F.col("texts") >= enough).select(key)
 
 
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
-    """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in ``min_texts`` texts."""
+    """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in enough texts."""
     parsed = _parsed_lines(docs, text_col)
     keys = saved(parsed.select("text_key", "line_key", "form", "leaf", F.size("tokens").alias("n_tokens")), "line_keys")
     forms = saved(_in_many(keys, "form", min_texts), "line_forms")
     leaves = saved(_in_many(keys.where(F.col("n_tokens") >= FIELDS_FROM), "leaf", min_texts), "template_leaves")
-    same = join_spread(keys, forms, "form", "text_key", "left_semi").select(F.col("form").alias("template"), "text_key", "line_key")
+    same = join_spread(keys, forms, "form", "text_key", "left_semi").select(
+        F.col("form").alias("template"), "text_key", "line_key", "n_tokens"
+    )
 
     token_keys = F.transform("tokens", lambda t: F.xxhash64(t))
     lines = parsed.join(leaves, "leaf").select("text_key", "line_key", "form", "leaf", token_keys.alias("tokens"))
@@ -89,9 +96,10 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     )
     fitting = join_spread(lines, templates, "template", "text_key").where(fits & (2 * F.col("n_words") > F.size("tokens") - DEPTH))
 
-    fitting = saved(same.union(fitting.select("template", "text_key", "line_key")), "fitting_lines")
+    fitting = saved(same.union(fitting.select("template", "text_key", "line_key", F.size("tokens"))), "fitting_lines")
     copies = near_copies(docs, text_col, fitting.select("text_key").distinct())
-    origins = fitting.join(copies, "text_key", "left").select("template", F.coalesce("copy_of", "text_key").alias("text_key"))
+    origin = F.coalesce("copy_of", "text_key").alias("text_key")
+    origins = fitting.join(copies, "text_key", "left").select("template", origin, "n_tokens")
     recurring = _in_many(origins, "template", min_texts)
     return (
         join_spread(fitting, recurring, "template", "text_key", "left_semi")

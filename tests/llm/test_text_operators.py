@@ -248,6 +248,15 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert dropped_lines(spark, texts) == [[]] * 40
 
 
+def test_long_lines_are_dropped_from_two_texts(spark):
+    rnd = random.Random(14)
+    passage, line = prose(rnd, 60), prose(rnd, 12)
+    texts = [f"{prose(rnd, 80)}\n{passage}\n{line}" for _ in range(2)]
+    copy = "\n".join(prose(rnd, 55) for _ in range(4))
+    texts += [f"{copy}\n{prose(rnd, 4)}" for _ in range(3)]
+    assert dropped_lines(spark, texts) == [[passage]] * 2 + [[]] * 3
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     rnd = random.Random(8)
     rows = [(i, f"{prose(rnd, 3 * i)} {text}. {prose(rnd, 50 - i)}", "a") for i, (_, text) in enumerate(license_scan.NOTICES)]
