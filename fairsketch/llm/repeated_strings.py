@@ -37,6 +37,7 @@ LENGTH = 400
 Q = 128
 DEEP = 256
 CELL = 16
+#: Starts of strings that are handled at once; a range has at most ``LENGTH - Q + 1``.
 PIECE = 1 << 19
 #: Low bits of a q-gram's order that hold its position, so that the leftmost of equals is least.
 PLACE = np.uint64((1 << 21) - 1)
@@ -81,11 +82,17 @@ def ranges(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return lo, hi, short[at], whole
 
 
-def _pieces(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Parts of a text, overlapping so that each string lies in one of them."""
-    data = np.frombuffer(text, np.uint8)
-    for start in range(0, len(data) - LENGTH + 1, PIECE):
-        yield start, data[start : start + PIECE + LENGTH - 1]
+def range_pieces(text: bytes) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """The ranges of a text, piece by piece, and where each piece starts.
+
+    The end of a piece may cut its last range, so the next piece starts with it.
+    """
+    data, start = np.frombuffer(text, np.uint8), 0
+    while start + PIECE + LENGTH - 1 < len(data):
+        found = ranges(data[start : start + PIECE + LENGTH - 1])
+        yield start, tuple(f[:-1] for f in found)
+        start += int(found[0][-1])
+    yield start, ranges(data[start:])
 
 
 def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
@@ -106,8 +113,7 @@ def text_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list[np.ndarray]] = {f: [] for f in FIELDS}
         for k1, k2, text in zip(*[c.to_pylist() for c in batch.columns[:2]], batch.column(2).cast(pa.binary())):
-            for start, piece in _pieces(text.as_py()):
-                lo, hi, bucket, refined = ranges(piece)
+            for start, (lo, hi, bucket, refined) in range_pieces(text.as_py()):
                 for f, v in zip(FIELDS, (np.full(len(lo), k1), np.full(len(lo), k2), lo + start, hi + start, bucket, refined)):
                     out[f].append(v)
         yield _batch(out)

@@ -140,6 +140,24 @@ def test_repeated_strings_against_every_window(spark):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_ranges_do_not_depend_on_the_pieces_of_a_text(monkeypatch):
+    text = prose(random.Random(15), 3000).encode()
+    (_, whole), = repeated_strings.range_pieces(text)
+    monkeypatch.setattr(repeated_strings, "PIECE", 700)
+    pieces = list(repeated_strings.range_pieces(text))
+    assert len(pieces) > 10
+    for k in range(4):
+        found = [int(v) + (start if k < 2 else 0) for start, piece in pieces for v in piece[k]]
+        assert found == whole[k].tolist()
+
+
+def test_a_unique_text_of_several_pieces_stays_whole(spark):
+    text = prose(random.Random(16), 300_000)
+    assert len(text) > 2 * repeated_strings.PIECE
+    row = repeated_strings.remove_repeated_strings(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_removed, row.n_spans, row.kept) == (0, 0, text.encode())
+
+
 def reference_fingerprint(text: str | None) -> int:
     w = [x.decode() for x in (text or "").encode().lower().split()]
     h = [xxhash.xxh64_intdigest(" ".join(w[i : i + 4]).encode(), 42) for i in range(max(1, len(w) - 3))] if w else []
