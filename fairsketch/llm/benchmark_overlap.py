@@ -2,9 +2,9 @@
 
 A passage of m characters that was copied with at most k edits still shares
 ``m - q + 1 - k q`` of its q-grams with the copy, on diagonals at most 2k apart.
-Benchmark items are cut into overlapping passages. For each text, shared q-grams
-are counted per passage in overlapping bands of diagonals; bands that reach the
-bound are verified by an alignment that stays within the band.
+For each text, shared q-grams are counted per benchmark item in overlapping bands
+of diagonals. In bands that reach the bound, the item's passages are aligned with
+the text within the band, whichever character they begin at.
 
 Texts are compared in lower case with single spaces. The benchmark is a query
 set: it is taken in blocks of bounded size, each of which meets every document.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 Q = 12
 PASSAGE = 100
-STEP = 50
+#: Passages that are aligned at once.
+STARTS = 4096
 #: Items under this length are too short to tell a copy from chance.
 SHORTEST = 30
 BLOCK_CHARS = 4_000_000
@@ -41,7 +42,7 @@ def edit_budget(length: int) -> int:
 def gram_keys(text: str) -> np.ndarray:
     """A hash for every q-gram, from hashes of shorter grams at later offsets."""
     base = 0x9E3779B97F4A7C15
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+    codes = char_codes(text).astype(np.uint64) + np.uint64(1)
     grams, size = {1: codes}, 1
     while 2 * size <= Q:
         g = grams[size]
@@ -57,43 +58,42 @@ def gram_keys(text: str) -> np.ndarray:
     return key
 
 
-def edits_in_band(passage: str, text: str, low: int, high: int, most: int) -> int:
-    """Fewest edits that turn the passage into a part of the text, on diagonals ``low`` to ``high``."""
-    far = most + 1
-    row = [0 if 0 <= d <= len(text) else far for d in range(low, high + 1)]
-    for i, c in enumerate(passage, 1):
-        new = []
-        for n, d in enumerate(range(low, high + 1)):
-            j = i + d
-            if not 0 <= j <= len(text):
-                new.append(far)
-                continue
-            best = row[n] + (j == 0 or text[j - 1] != c)
-            if n + 1 < len(row) and row[n + 1] + 1 < best:
-                best = row[n + 1] + 1
-            if n and new[n - 1] + 1 < best:
-                best = new[n - 1] + 1
-            new.append(min(best, far))
-        row = new
-        if min(row) > most:
+def char_codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def longest_run(same: np.ndarray) -> int:
+    return int(np.diff(np.flatnonzero(np.concatenate(([True], ~same, [True])))).max()) - 1
+
+
+def fewest_edits(item: np.ndarray, text: np.ndarray, starts: np.ndarray, length: int, low: int, high: int, most: int) -> int:
+    """Fewest edits that turn a passage of the item into a part of the text, on diagonals ``low`` to ``high``.
+
+    Passages have ``length`` characters and begin at ``starts``; all are aligned at once.
+    """
+    far, steps = most + 1, np.arange(high - low + 1)
+    at = starts[:, None] + low + steps
+    row = np.where((at >= 0) & (at <= len(text)), 0, far)
+    for i in range(length):
+        at += 1
+        inside = (at >= 0) & (at <= len(text))
+        new = row + ((at <= 0) | (text[np.clip(at - 1, 0, len(text) - 1)] != item[starts + i][:, None]))
+        new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
+        new = np.minimum.accumulate(np.where(inside, new, far) - steps, axis=1) + steps
+        row = np.where(inside, np.minimum(new, far), far)
+        if row.min() > most:
             return far
-    return min(row)
+    return int(row.min())
 
 
 class PassageIndex:
     """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.ids, self.passages, keys = [], [], []
-        for item, text in items:
-            text = normal(text)
-            if len(text) < SHORTEST:
-                continue
-            last = max(0, len(text) - PASSAGE)
-            for start in sorted({*range(0, last, STEP), last}):
-                self.ids.append(item)
-                self.passages.append(text[start : start + PASSAGE])
-                keys.append(gram_keys(self.passages[-1]))
+        texts = [(item, normal(text)) for item, text in items]
+        texts = [(item, text) for item, text in texts if len(text) >= SHORTEST]
+        self.ids, self.items = [item for item, _ in texts], [char_codes(text) for _, text in texts]
+        keys = [gram_keys(text) for _, text in texts]
         sizes = [len(k) for k in keys]
         of = np.repeat(np.arange(len(keys)), sizes)
         at = np.concatenate([np.arange(n) for n in sizes]) if keys else np.zeros(0, np.int64)
@@ -102,9 +102,9 @@ class PassageIndex:
         self.keys, self.of, self.at = keys[order], of[order], at[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-        budgets = np.array([edit_budget(len(p)) for p in self.passages], np.int64)
-        self.budgets = budgets
-        self.least = np.array([len(p) - Q + 1 for p in self.passages], np.int64) - budgets * Q
+        self.lengths = np.array([min(len(c), PASSAGE) for c in self.items], np.int64)
+        self.budgets = np.array([edit_budget(n) for n in self.lengths.tolist()], np.int64)
+        self.least = self.lengths - Q + 1 - self.budgets * Q
 
     def find(self, text: str) -> dict[object, int]:
         """Fewest edits by item found in the text."""
@@ -123,26 +123,39 @@ class PassageIndex:
         if not n.sum():
             return
         hit = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-        of, diagonal = self.of[hit], np.repeat(near, n) - self.at[hit]
+        of, at = self.of[hit], self.at[hit]
+        diagonal = np.repeat(near, n) - at
         step = 2 * np.maximum(self.budgets[of], 1)
         # A band starts at each multiple of 2k and is 4k wide, so that some band holds any range of 2k.
         band = diagonal // step
         spot = np.concatenate((of, of)) << 32 | np.concatenate((band, band - 1)) + (1 << 20)
         spots, shared = np.unique(spot, return_counts=True)
+        codes = char_codes(text)
         for s in spots[shared >= self.least[spots >> 32]].tolist():
             k, b = s >> 32, (s & 0xFFFFFFFF) - (1 << 20)
-            passage, most = self.passages[k], int(self.budgets[k])
-            item = self.ids[k]
+            item, most = self.ids[k], int(self.budgets[k])
             if found.get(item, most + 1) == 0:
                 continue
-            low, width = b * 2 * max(most, 1), 4 * max(most, 1)
-            if text.find(passage, max(0, low), max(0, low + width + len(passage))) >= 0:
-                found[item] = 0
-                continue
-            edits = edits_in_band(passage, text, low, low + width, most)
+            own = (of == k) & ((band == b) | (band == b + 1))
+            edits = self._edits(k, codes, at[own], diagonal[own], b * 2 * max(most, 1))
             if edits <= most:
                 found[item] = min(edits, found.get(item, edits))
 
+    def _edits(self, k: int, text: np.ndarray, at: np.ndarray, diagonal: np.ndarray, low: int) -> int:
+        """Fewest edits of any passage of item ``k`` in the band from ``low``, where it shares q-grams ``at``."""
+        item, length, most = self.items[k], int(self.lengths[k]), int(self.budgets[k])
+        diagonals, n = np.unique(diagonal, return_counts=True)
+        for d in diagonals[n >= length - Q + 1].tolist():
+            a, b = max(0, -d), min(len(item), len(text) - d)
+            if longest_run(item[a:b] == text[a + d : b + d]) >= length:
+                return 0
+        starts = np.arange(max(0, int(at.min()) - length + Q), min(len(item) - length, int(at.max())) + 1)
+        high = low + 4 * max(most, 1)
+        return min(
+            (fewest_edits(item, text, starts[i : i + STARTS], length, low, high, most) for i in range(0, len(starts), STARTS)),
+            default=most + 1,
+        )
+
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0

@@ -224,6 +224,18 @@ def test_benchmark_passages_with_edits(spark):
     assert hits[0][0] == hits[3][3] == 0 < hits[1][1]
 
 
+def test_benchmark_passages_that_begin_anywhere():
+    rnd = random.Random(17)
+    item = prose(rnd, 120)[:300].replace(" ", "z")
+    index = benchmark_overlap.PassageIndex([(1, item)])
+    for start in range(0, 201, 20):
+        run = item[start : start + 100]
+        assert index.find(f"{prose(rnd, 30)} {run} {prose(rnd, 30)}") == {1: 0}
+        changed = run[:20] + "#" + run[21:50] + run[51:80] + "##" + run[80:]
+        assert 0 < index.find(f"{prose(rnd, 30)} {changed} {prose(rnd, 30)}")[1] <= 4
+    assert index.find(f"{prose(rnd, 30)} {item[20:110]} {prose(rnd, 30)}") == {}
+
+
 def test_recurring_lines_are_dropped_with_their_variable_fields(spark):
     rnd = random.Random(7)
     rows = []
