@@ -64,19 +64,26 @@ def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
     return seen.where(F.col("texts") >= enough).select(key)
 
 
+def _join_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """``rows`` joined with a table of one row per key, which is sent to every executor if it is small."""
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, how)
+    return join_spread(rows, keys, key, "text_key", how)
+
+
 def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in enough texts."""
     parsed = _parsed_lines(docs, text_col)
     keys = saved(parsed.select("text_key", "line_key", "form", "leaf", F.size("tokens").alias("n_tokens")), "line_keys")
     forms = saved(_in_many(keys, "form", min_texts), "line_forms")
     leaves = saved(_in_many(keys.where(F.col("n_tokens") >= FIELDS_FROM), "leaf", min_texts), "template_leaves")
-    same = join_spread(keys, forms, "form", "text_key", "left_semi").select(
+    same = _join_keys(keys, forms, "form", "left_semi").select(
         F.col("form").alias("template"), "text_key", "line_key", "n_tokens"
     )
 
     token_keys = F.transform("tokens", lambda t: F.xxhash64(t))
-    lines = parsed.join(leaves, "leaf").select("text_key", "line_key", "form", "leaf", token_keys.alias("tokens"))
-    lines = join_spread(lines, forms.withColumn("known", F.lit(True)), "form", "text_key", "left")
+    lines = _join_keys(parsed, leaves, "leaf", "left_semi").select("text_key", "line_key", "form", "leaf", token_keys.alias("tokens"))
+    lines = _join_keys(lines, forms.withColumn("known", F.lit(True)), "form", "left")
     parts = F.when(F.col("known"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     lines = saved(
         lines.select("text_key", "line_key", "leaf", "tokens", F.explode(parts).alias("of"))
@@ -100,9 +107,9 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     copies = near_copies(docs, text_col, fitting.select("text_key").distinct())
     origin = F.coalesce("copy_of", "text_key").alias("text_key")
     origins = fitting.join(copies, "text_key", "left").select("template", origin, "n_tokens")
-    recurring = _in_many(origins, "template", min_texts)
+    recurring = saved(_in_many(origins, "template", min_texts), "recurring_templates")
     return (
-        join_spread(fitting, recurring, "template", "text_key", "left_semi")
+        _join_keys(fitting, recurring, "template", "left_semi")
         .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
     )
 

@@ -40,14 +40,16 @@ def near_copies(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     text = F.coalesce(text_col, F.lit(""))
     # Sketches are written first: what is shuffled later are not the texts.
     sketches = saved(docs.select(F.xxhash64(text).alias("text_key"), _sketch(text).alias("sketch")), "text_sketches")
-    sketches = sketches.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-    banded = saved(sketches.select("text_key", "sketch", F.explode(_bands("sketch")).alias("band")), "sketch_bands")
-    firsts = banded.groupBy("band").agg(F.min("text_key").alias("text_key"), F.count("*").alias("n")).where("n > 1")
-    firsts = firsts.join(banded, ["band", "text_key"]).select("band", F.col("text_key").alias("b"), F.col("sketch").alias("other"))
+    sketches = saved(sketches.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]), "wanted_sketches")
+    banded = saved(sketches.select("text_key", F.explode(_bands("sketch")).alias("band")), "sketch_bands")
+    firsts = banded.groupBy("band").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    pairs = join_spread(banded, firsts, "band", "text_key").where("text_key <> b").select("text_key", "b").distinct()
+    pairs = saved(pairs, "sketch_pairs")
+    others = sketches.select(F.col("text_key").alias("b"), F.col("sketch").alias("other")).join(pairs, "b", "left_semi")
     common = F.size(F.array_intersect("sketch", "other"))
     links = (
-        join_spread(banded, firsts, "band", "text_key")
-        .where((F.col("text_key") != F.col("b")) & (common >= ALIKE * F.greatest(F.size("sketch"), F.size("other"))))
+        join_spread(pairs.join(sketches, "text_key"), others, "b", "text_key")
+        .where(common >= ALIKE * F.greatest(F.size("sketch"), F.size("other")))
         .select(F.col("text_key").alias("a"), "b")
     )
     return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("copy_of"))
