@@ -8,6 +8,10 @@ window, so one of 64 minima agrees in all but 0.02% of the cases; longer notices
 are safer still. An exact check then asks how many of the template's shingles
 the whole document holds.
 
+Notices of different licenses and versions share most of their words. One is
+reported only if the document holds some shingle of it that no better contained
+notice of another license accounts for.
+
 Only windows that hold a shingle of some template are hashed: no other window
 can contain a notice.
 """
@@ -31,6 +35,21 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation, either version 2"),
+    ("GPL-2.0", "GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("LGPL-2.0", "GNU Library General Public License as published by the Free Software Foundation, either version 2"),
+    ("LGPL-2.1", "GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -85,6 +104,12 @@ def scan_licenses(
         .where(F.size("s") > 0),
         "license_templates",
     )
+    other = templates.select(F.col("license").alias("other"), F.col("wanted").alias("theirs"))
+    rivals = (
+        templates.join(other, (F.col("license") != F.col("other")) & F.arrays_overlap("wanted", "theirs"))
+        .groupBy("license", "wanted").agg(F.collect_set("theirs").alias("rivals"))
+        .select(F.col("license").alias("of"), F.col("wanted").alias("own"), "rivals")
+    )
     known = [r[0] for r in templates.select(F.explode("wanted")).distinct().collect()]
     known_keys = F.array(*map(F.lit, known)).cast("array<long>")
     holding = (
@@ -102,10 +127,17 @@ def scan_licenses(
         "license", "wanted", F.explode(_band_keys("window")).alias("band")
     ).distinct()
     containment = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
+
+    def accounts_for(theirs: Column) -> Column:
+        better = F.size(F.array_intersect(theirs, "held")) / F.size(theirs) > F.col("containment")
+        return better & (F.size(F.array_except(F.array_intersect("wanted", "held"), theirs)) == 0)
+
     return (
         windows.join(F.broadcast(bands), "band")
-        .select("id", "license", containment.alias("containment"))
+        .select("id", "license", "wanted", "held", containment.alias("containment"))
         .where(F.col("containment") >= contained)
+        .join(F.broadcast(rivals), (F.col("license") == F.col("of")) & (F.col("wanted") == F.col("own")), "left")
+        .where(~F.exists(F.coalesce("rivals", F.array().cast("array<array<long>>")), accounts_for))
         .groupBy("id", "license")
         .agg(F.max("containment").alias("containment"))
         .withColumnRenamed("id", id_col)

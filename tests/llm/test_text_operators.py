@@ -296,6 +296,17 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)]
 
 
+def test_license_versions_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = [header.format("", 2), header.format("Lesser ", 2.1), header.format("Affero ", 3), header.format("", 3),
+             header.format("", 2) + "\n" + header.format("", 3)]
+    notices = spark.createDataFrame(license_scan.NOTICES, "license string, text string")
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], SCHEMA)
+    found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs, notices).collect())
+    assert found == [(0, "GPL-2.0"), (1, "LGPL-2.1"), (2, "AGPL-3.0"), (3, "GPL-3.0"), (4, "GPL-2.0"), (4, "GPL-3.0")]
+
+
 def test_toxicity_on_texts_held_out(spark):
     rnd = random.Random(10)
     # Made-up insults: stems with changing ends.
