@@ -19,11 +19,14 @@ from fairsketch.llm import (
     mixture,
     repeated_strings,
     simhash_groups,
+    token_alignment,
     token_counts,
+    token_files,
     toxicity,
     url_filter,
 )
 from fairsketch.llm.tables import saved, words
+from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources.tables import read_table
 
 #: Host, path and verdict of the listed URL prefixes.
@@ -108,3 +111,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_rules.judge_documents(docs, carry=["doc_id"]).select(
         "doc_id", *host_rules.MEASURES, "base_failed", "kept", "host_verdict", "host_fail_rate"
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in token files, by default of ``word_bpe_49k.json`` in ``TOKENIZER_DIR``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = new_run_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), files, path, end_id=1)
+    texts = token_files.read_token_files(spark, files)
+    return texts.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` lie over each other in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = saved(aligned.select("*", digest).drop("groups"), "aligned_documents")
+    scores = token_alignment.score_links(aligned, token_alignment.pair_counts(aligned))
+    return aligned.join(scores, "key", "left").select(
+        F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")], "groups_sha256",
+    )
