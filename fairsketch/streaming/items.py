@@ -21,6 +21,7 @@ State that jobs read back lives in folders under a state directory:
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -32,6 +33,10 @@ from fairsketch.operators.sketches import SketchSpec, specs_to_df
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, classify_item_lines
 
 
+#: Bytes of stored lines that one micro-batch takes from a backlog.
+MAX_BYTES = 4 << 30
+
+
 def source_path(path: str) -> str:
     """A file-stream source path for a table stored as one file or a folder.
 
@@ -45,10 +50,16 @@ def source_path(path: str) -> str:
 
 
 def read_item_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The received lines as a streaming DataFrame with a fixed schema."""
+    """The received lines as a streaming DataFrame with a fixed schema.
+
+    A micro-batch takes so many files, or else files of up to ``MAX_BYTES``,
+    however long the backlog is.
+    """
     reader = spark.readStream.schema(STREAM_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES)
     return reader.parquet(source_path(path))
 
 
@@ -123,14 +134,19 @@ class EnoughRead(Exception):
     """Raised in a micro-batch that a finished job won't use, so that it isn't committed."""
 
 
-def run(query: StreamingQuery, stop: threading.Event | None = None, poll_seconds: float = 0.5) -> None:
-    """Wait for a query to end, stopping it early once ``stop`` is set.
+def run(
+    query: StreamingQuery, stop: threading.Event | None = None, poll_seconds: float = 0.5, seconds: float | None = None
+) -> None:
+    """Wait for a query to end, stopping it early once ``stop`` is set, which is done after ``seconds``.
 
     The stop waits for the running micro-batch to finish, so no batch is cut
     short by it.
     """
+    began = time.monotonic()
     try:
         while query.isActive:
+            if stop is not None and seconds is not None and time.monotonic() - began > seconds:
+                stop.set()
             if stop is not None and stop.is_set() and not query.status.get("isTriggerActive", False):
                 query.stop()
                 break
@@ -196,20 +212,20 @@ def save_or_check_spec(spark: SparkSession, state_dir: str, spec: SketchSpec) ->
 
 
 def admitted_prefix(ledger: DataFrame, threshold: int) -> DataFrame:
-    """Admission over a per-batch ledger (``batch_id, size``), summed across epochs."""
+    """Admission over a per-batch ledger (``batch_id, size``), summed across micro-batches."""
     from fairsketch.operators.admission import running_before
 
     sizes = ledger.groupBy("batch_id").agg(F.sum("size").alias("size"))
     return running_before(sizes, "batch_id", "size").withColumn("admitted", F.col("before") < F.lit(int(threshold)))
 
 
-def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame) -> bool:
-    """True once no later file can change which batches are admitted.
+def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame | None) -> bool:
+    """True once no later line can change which batches are admitted.
 
-    The admitted batches hold at least ``threshold`` items, a later batch has
-    begun, and ``source``, the received lines as a table, has no item of these
-    or of earlier batches that the ledger misses. The last matters where files
-    don't come in the order of their batches.
+    The admitted batches hold at least ``threshold`` items and a later batch has
+    begun. Where the received lines are also there as a table, ``source``, they
+    may come in any order, so it must have no item of these or of earlier
+    batches that the ledger misses.
     """
     adm = admitted_prefix(ledger, threshold)
     row = adm.agg(
@@ -219,5 +235,7 @@ def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame) -> b
     ).first()
     if row["total"] is None or row["total"] < threshold or row["last_seen"] <= row["last_admitted"]:
         return False
+    if source is None:
+        return True
     received = classify_item_lines(source.where(F.col("batch_id") <= row["last_admitted"]))
     return received.where(F.col("item").isNotNull()).select("seq").distinct().count() == row["total"]

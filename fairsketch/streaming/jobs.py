@@ -18,12 +18,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators import frequency
-from fairsketch.operators.sketches import hashed, load_specs
+from fairsketch.operators.sketches import SketchSpec, hashed, load_specs
 from fairsketch.plans.frequency import DEFAULT_K, DEFAULT_SPEC, DEFAULT_THRESHOLD, heavy_hitter_estimates
 from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources import tables
@@ -43,6 +42,7 @@ from fairsketch.streaming.items import (
     valid_deliveries,
     write_epoch,
 )
+from fairsketch.streaming.received import SNAPSHOT_EVERY, ChangeLog, each_batch
 
 TRIGGER = "1 second"
 
@@ -67,18 +67,14 @@ def ingest_item_stream(
     ``<state_dir>/quarantine``.
     """
     state_dir = _state(spark, state_dir, "ingest_item_stream")
-    lines = read_item_lines(spark, _source(data_dir))
-    items_path = f"{state_dir}/items"
-    q_bad = quarantine(lines, state_dir, available_now)
-    q_items = start(
-        valid_deliveries(lines),
-        f"{state_dir}/checkpoints/items",
-        lambda df, eid: write_epoch(df, items_path, eid),
-        available_now=available_now,
-        processing_time=TRIGGER,
+    columns, path = ["seq", "batch_id", "arrived_at", "item"], f"{state_dir}/items"
+    each_batch(
+        read_item_lines(spark, _source(data_dir)),
+        state_dir,
+        lambda items, epoch_id: write_epoch(items.select(columns), path, epoch_id),
+        available_now,
     )
-    run_all([q_items, q_bad])
-    return spark.read.parquet(items_path).select("seq", "batch_id", "arrived_at", "item")
+    return spark.read.parquet(path).select(columns)
 
 
 # ------------------------------------------------------------------ exact counts
@@ -123,18 +119,40 @@ def _item_counts(
     return latest(table, ["item"], ["freq", "last_batch"])
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item").agg(F.sum("freq").alias("freq"), F.max("last_batch").alias("last_batch"))
+
+
 def stream_item_frequencies(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    available_now: bool = True,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Exact per-item counts kept as streaming state: ``item, freq, last_batch``."""
-    return _item_counts(spark, data_dir, _state(spark, state_dir, "stream_item_frequencies"), available_now)
+    """Exact per-item counts of the stream, one stored row per item: ``item, freq, last_batch``.
+
+    Each micro-batch adds its own counts to the table in ``<state_dir>/counts``;
+    every so often, and when the job ends, they are merged into one snapshot.
+    """
+    state_dir = _state(spark, state_dir, "stream_item_frequencies")
+    counts = ChangeLog(spark, f"{state_dir}/counts", "item long, freq long, last_batch long", merge_counts)
+
+    def take(items: DataFrame, epoch_id: int) -> None:
+        one = items.select("item", F.lit(1).cast("long").alias("freq"), F.col("batch_id").alias("last_batch"))
+        counts.write(merge_counts(one), epoch_id)
+        if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            counts.snapshot(epoch_id)
+
+    each_batch(read_item_lines(spark, _source(data_dir)) if lines is None else lines, state_dir, take, available_now)
+    return counts.snapshot()
 
 
 def stream_distinct_count(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, available_now: bool = True
 ) -> DataFrame:
     """Running exact stream length, distinct count, largest and smallest item."""
-    counts = _item_counts(spark, data_dir, _state(spark, state_dir, "stream_distinct_count"), available_now)
+    counts = stream_item_frequencies(spark, data_dir, _state(spark, state_dir, "stream_distinct_count"), available_now)
     return counts.agg(
         F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("n_items"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -216,64 +234,64 @@ def stream_sketches(
 # ------------------------------------------------------------------ threshold jobs
 
 
-def _admission_pipeline(
-    spark: SparkSession,
-    data_dir: str,
+def admit_from_stream(
+    lines: DataFrame,
     state_dir: str,
     threshold: int,
-    available_now: bool,
-    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    seconds: float | None = None,
+    source: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Stream (batch, item) counts and a per-batch ledger; stop once T is reached.
+    """Take batches from a stream until those before hold ``threshold`` items; return what was stored.
 
-    Returns the admitted batches (``batch_id, size, n_distinct``) and the
-    (batch, item) counts of the admitted batches.
+    Gives the items of each batch (``batch_id, item, c``) and the batches' sizes
+    (``batch_id, size``), both with several rows for the same where lines came
+    in several micro-batches. What the stream has beyond is left for a later run
+    with a higher threshold. ``source`` has the same lines as a table, if there
+    is one and they may come in another order than their batches.
     """
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
-    pairs_log, ledger_log = f"{state_dir}/pairs", f"{state_dir}/ledger"
-    stop = threading.Event()
-    received = tables.stream_lines(spark, data_dir)
-
-    def per_batch(df: DataFrame, epoch_id: int) -> None:
-        ledger = read_log(spark, ledger_log)
-        if ledger is not None and threshold_reached(ledger.where(F.col("epoch") < int(epoch_id)), threshold, received):
-            # Left uncommitted: a later run with a higher threshold reads it.
+    spark, stop = lines.sparkSession, threading.Event()
+    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long",
+                      lambda df: df.groupBy("batch_id", "item").agg(F.sum("c").alias("c")))
+    ledger = ChangeLog(spark, f"{state_dir}/ledger", "batch_id long, size long",
+                       lambda df: df.groupBy("batch_id").agg(F.sum("size").alias("size")))
+
+    def take(items: DataFrame, epoch_id: int) -> None:
+        if threshold_reached(ledger.read(epoch_id), threshold, source):
             stop.set()
             raise EnoughRead
-        pairs = df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_epoch(pairs, pairs_log, epoch_id)
-            write_epoch(pairs.groupBy("batch_id").agg(F.sum("c").alias("size")), ledger_log, epoch_id)
-        finally:
-            pairs.unpersist()
-        ledger = read_log(spark, ledger_log)
-        if ledger is not None and threshold_reached(ledger, threshold, received):
-            stop.set()
+        stored = pairs.write(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
+        ledger.write(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
+        if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            ledger.snapshot(epoch_id)
+            pairs.snapshot(epoch_id)
 
-    lines = read_item_lines(spark, _source(data_dir), max_files_per_trigger)
-    q_bad = quarantine(lines, state_dir, available_now)
-    q = start(
-        valid_deliveries(lines),
-        f"{state_dir}/checkpoints/pairs",
-        per_batch,
-        available_now=available_now,
-        processing_time=TRIGGER,
-    )
-    run_all([q, q_bad], stop)
-    ledger = read_log(spark, ledger_log)
-    pairs = read_log(spark, pairs_log)
-    if ledger is None or pairs is None:
-        empty_b = spark.createDataFrame([], "batch_id bigint, size bigint, n_distinct bigint")
-        return empty_b, spark.createDataFrame([], "batch_id bigint, item bigint, c bigint")
-    merged = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
+    each_batch(lines, state_dir, take, available_now, stop, seconds)
+    return pairs.read(), ledger.read()
+
+
+def _admitted(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str,
+    threshold: int,
+    available_now: bool,
+    max_files_per_trigger: int,
+    lines: DataFrame | None,
+    seconds: float | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The admitted batches (``batch_id, size, n_distinct``) and their items' counts (``batch_id, item, c``)."""
+    source = None
+    if lines is None:
+        lines, source = read_item_lines(spark, _source(data_dir), max_files_per_trigger), tables.stream_lines(spark, data_dir)
+    pairs, ledger = admit_from_stream(lines, state_dir, threshold, available_now, seconds, source)
     admitted = admitted_prefix(ledger, threshold).where("admitted").select("batch_id")
-    admitted_pairs = merged.join(admitted, "batch_id", "left_semi")
-    batches = admitted_pairs.groupBy("batch_id").agg(
-        F.sum("c").cast("long").alias("size"), F.count(F.lit(1)).alias("n_distinct")
-    )
+    pairs = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c")).join(admitted, "batch_id", "left_semi")
+    batches = pairs.groupBy("batch_id").agg(F.sum("c").cast("long").alias("size"), F.count(F.lit(1)).alias("n_distinct"))
     batches.write.mode("overwrite").parquet(f"{state_dir}/admitted_batches")
-    return spark.read.parquet(f"{state_dir}/admitted_batches"), admitted_pairs
+    return spark.read.parquet(f"{state_dir}/admitted_batches"), pairs
 
 
 def stream_distinct_job(
@@ -282,16 +300,20 @@ def stream_distinct_job(
     threshold: int = DEFAULT_THRESHOLD,
     state_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1,
+    lines: DataFrame | None = None,
+    seconds: float | None = None,
 ) -> DataFrame:
     """Admit batches up to a threshold; report length, distinct count, largest item, batches.
 
-    ``max_files_per_trigger`` caps the source files each micro-batch takes,
-    so a long backlog is taken in steps and the job stops soon after the
-    threshold instead of reading everything first.
+    ``lines`` is any stream of text lines (column ``value``), by default the
+    stored one. Of that, each micro-batch takes ``max_files_per_trigger`` files,
+    so the job reads little more than the threshold asks for, however long the
+    backlog. With ``seconds`` it reports what has arrived when the time is up.
+    Run again with the same ``state_dir``, it goes on where it stopped.
     """
     state_dir = _state(spark, state_dir, "stream_distinct_job")
-    batches, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger)
+    batches, pairs = _admitted(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger, lines, seconds)
     per_item = pairs.groupBy("item").agg(F.sum("c").alias("freq"))
     summary = per_item.agg(
         F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("n_items"),
@@ -302,6 +324,18 @@ def stream_distinct_job(
     return summary.select("*", F.lit(n_batches).cast("long").alias("n_batches"))
 
 
+def with_errors(freqs: DataFrame, spec: SketchSpec, k: int) -> tuple[DataFrame, dict]:
+    """The heavy hitters of stored counts with both sketches' estimates, and the totals and mean errors over them."""
+    rep = heavy_hitter_estimates(freqs, [spec], k).select("item", "freq", "cm_estimate", "cs_estimate")
+    totals = freqs.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct"))
+    errors = rep.agg(
+        F.count(F.lit(1)).alias("n_heavy"),
+        F.avg(F.abs(F.col("cm_estimate") - F.col("freq")) / F.col("freq")).alias("cm_error"),
+        F.avg(F.abs(F.col("cs_estimate") - F.col("freq")) / F.col("freq")).alias("cs_error"),
+    )
+    return rep, totals.first().asDict() | errors.first().asDict()
+
+
 def stream_sketch_job(
     spark: SparkSession,
     data_dir: str,
@@ -310,30 +344,33 @@ def stream_sketch_job(
     k: int = DEFAULT_K,
     state_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1,
+    lines: DataFrame | None = None,
+    seconds: float | None = None,
+    depth: int | None = None,
+    width: int = 1024,
+    seed: int = 7,
 ) -> DataFrame:
-    """Admit batches up to a threshold; report heavy hitters with sketch estimates and errors."""
+    """Admit batches up to a threshold; report heavy hitters with sketch estimates and errors.
+
+    The hash parameters are those stored as ``spec_id``, or with ``depth`` and
+    ``width`` drawn from ``seed``. They are kept with the state, and a run that
+    asks for others is refused. For the other options see ``stream_distinct_job``.
+    """
     state_dir = _state(spark, state_dir, "stream_sketch_job")
-    spec = load_specs(tables.hash_params(spark, data_dir), [spec_id])[spec_id]
+    if depth is None:
+        spec = load_specs(tables.hash_params(spark, data_dir), [spec_id])[spec_id]
+    else:
+        spec = SketchSpec.draw("drawn", depth, width, seed)
     save_or_check_spec(spark, state_dir, spec)
-    _, pairs = _admission_pipeline(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger)
+    _, pairs = _admitted(spark, data_dir, state_dir, threshold, available_now, max_files_per_trigger, lines, seconds)
     freqs = pairs.groupBy("item").agg(F.sum("c").cast("long").alias("freq"))
     freqs.write.mode("overwrite").parquet(f"{state_dir}/item_counts_admitted")
-    freqs = spark.read.parquet(f"{state_dir}/item_counts_admitted")
-    rep = heavy_hitter_estimates(freqs, [spec], k).select("item", "freq", "cm_estimate", "cs_estimate")
-    totals = freqs.agg(F.sum("freq").alias("n_items"), F.count(F.lit(1)).alias("n_distinct")).first()
-    err = rep.agg(
-        F.count(F.lit(1)).alias("n_heavy"),
-        F.avg(F.abs(F.col("cm_estimate") - F.col("freq")) / F.col("freq")).alias("cm_error"),
-        F.avg(F.abs(F.col("cs_estimate") - F.col("freq")) / F.col("freq")).alias("cs_error"),
-    ).first()
+    rep, found = with_errors(spark.read.parquet(f"{state_dir}/item_counts_admitted"), spec, k)
     return rep.select(
         "*",
-        F.lit(totals["n_items"] or 0).cast("long").alias("n_items"),
-        F.lit(totals["n_distinct"]).cast("long").alias("n_distinct"),
-        F.lit(err["n_heavy"]).cast("long").alias("n_heavy"),
-        F.lit(err["cm_error"]).cast("double").alias("cm_error"),
-        F.lit(err["cs_error"]).cast("double").alias("cs_error"),
+        *[F.lit(found[c]).cast("long").alias(c) for c in ("n_items", "n_distinct", "n_heavy")],
+        *[F.lit(found[c]).cast("double").alias(c) for c in ("cm_error", "cs_error")],
     )
 
 

@@ -26,6 +26,7 @@ from fairsketch.streaming.items import (
     valid_deliveries,
     write_epoch,
 )
+from fairsketch.streaming.received import each_batch
 
 TRIGGER = "1 second"
 PRIME = 2_147_483_647
@@ -82,12 +83,7 @@ def frequent_items_job(
         finally:
             items.unpersist()
 
-    lines = _received(spark, data_dir) if lines is None else lines
-    run_all([
-        start(valid_deliveries(lines, ("seq",)), f"{state_dir}/checkpoints/cells", per_batch,
-              available_now=available_now, processing_time=TRIGGER),
-        quarantine(lines, state_dir, available_now),
-    ])
+    each_batch(_received(spark, data_dir) if lines is None else lines, state_dir, per_batch, available_now)
     cells, candidates = last_epoch(spark, cells_log), last_epoch(spark, candidates_log)
     if cells is None or candidates is None:
         return spark.createDataFrame([], "item bigint, estimate bigint, n_items bigint")
