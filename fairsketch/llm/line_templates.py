@@ -11,10 +11,12 @@ Lines that fit a template seen in enough texts are dropped.
 Lines that begin alike are no evidence of a template. One with variable fields
 needs words in more than half of the positions behind the leading tokens, and
 ``FIELDS_FROM`` tokens; shorter lines are dropped only if the masked line itself
-recurs. Where masks fill more than half of a line, as in rows of numbers, it has to
-recur with its digits.
+recurs. Where masks fill more than half of a line, as in rows of numbers, and in
+lines of one or two words, it has to recur with its digits.
 
-Lines of ``LONG`` tokens do not recur by chance: for them, two texts are enough.
+Lines of ``LONG`` tokens do not recur by chance: if the masked line itself recurs,
+two texts are enough. Such a line is a passage rather than a frame around texts, so
+it is never dropped everywhere: one of the texts that share it keeps it.
 
 Copies and near copies of a document count as one text, so what only they have
 in common stays for a document-level deduplication to judge. Lines that recur
@@ -47,21 +49,26 @@ def _parsed_lines(docs: DataFrame, text_col: str) -> DataFrame:
         tokens = F.when(line.rlike("[0-9]"), masked).otherwise(words(line))
         return F.struct(F.xxhash64(line).alias("line_key"), tokens.alias("tokens"))
 
-    # Short lines are left out inside the array: a filter after it would parse every line twice.
+    # Empty lines are left out inside the array: a filter after it would parse every line twice.
     lines = F.transform(F.array_distinct(F.split(text, "\n")), parsed)
-    long_enough = F.filter(lines, lambda line: F.size(line["tokens"]) >= DEPTH)
-    return docs.select(F.xxhash64(text).alias("text_key"), F.inline(long_enough)).withColumns({
-        "form": F.when(2 * F.size(F.array_remove("tokens", MASK)) >= F.size("tokens"), F.xxhash64("tokens")).otherwise(F.col("line_key")),
+    full = F.filter(lines, lambda line: F.size(line["tokens"]) > 0)
+    n_words = F.size(F.array_remove("tokens", MASK))
+    masked = (2 * n_words >= F.size("tokens")) & (F.size("tokens") >= DEPTH)
+    return docs.select(F.xxhash64(text).alias("text_key"), F.inline(full)).withColumns({
+        "form": F.when(masked, F.xxhash64("tokens")).otherwise(F.col("line_key")),
         "leaf": F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)]),
     })
 
 
 def _in_many(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
-    """Keys seen in at least ``min_texts`` different texts, those of long lines in two."""
-    seen = lines.select(key, "text_key", "n_tokens").distinct().groupBy(key)
-    seen = seen.agg(F.count("*").alias("texts"), F.min("n_tokens").alias("n_tokens"))
-    enough = F.when(F.col("n_tokens") >= LONG, min(2, min_texts)).otherwise(min_texts)
-    return seen.where(F.col("texts") >= enough).select(key)
+    """Keys seen in at least ``min_texts`` different texts."""
+    seen = lines.select(key, "text_key").distinct().groupBy(key).count()
+    return seen.where(F.col("count") >= min_texts).select(key)
+
+
+def _enough(min_texts: int) -> Column:
+    """How many texts make a masked line recur."""
+    return F.when(F.col("n_tokens") >= LONG, min(2, min_texts)).otherwise(min_texts)
 
 
 def _join_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
@@ -75,10 +82,12 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     """``text_key`` and ``line_keys``: per text, its lines that fit a template seen in enough texts."""
     parsed = _parsed_lines(docs, text_col)
     keys = saved(parsed.select("text_key", "line_key", "form", "leaf", F.size("tokens").alias("n_tokens")), "line_keys")
-    forms = saved(_in_many(keys, "form", min_texts), "line_forms")
+    seen = keys.select("form", "text_key", "n_tokens").distinct().groupBy("form")
+    seen = seen.agg(F.count("*").alias("texts"), F.min("n_tokens").alias("n_tokens"))
+    forms = saved(seen.where(F.col("texts") >= _enough(min_texts)).select("form"), "line_forms")
     leaves = saved(_in_many(keys.where(F.col("n_tokens") >= FIELDS_FROM), "leaf", min_texts), "template_leaves")
     same = _join_keys(keys, forms, "form", "left_semi").select(
-        F.col("form").alias("template"), "text_key", "line_key", "n_tokens"
+        F.col("form").alias("template"), "text_key", "line_key", "n_tokens", F.lit(True).alias("itself")
     )
 
     token_keys = F.transform("tokens", lambda t: F.xxhash64(t))
@@ -103,22 +112,27 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20
     )
     fitting = join_spread(lines, templates, "template", "text_key").where(fits & (2 * F.col("n_words") > F.size("tokens") - DEPTH))
 
-    fitting = saved(same.union(fitting.select("template", "text_key", "line_key", F.size("tokens"))), "fitting_lines")
+    fitting = fitting.select("template", "text_key", "line_key", F.size("tokens"), F.lit(False))
+    fitting = saved(same.union(fitting), "fitting_lines")
     copies = near_copies(docs, text_col, fitting.select("text_key").distinct())
-    origin = F.coalesce("copy_of", "text_key").alias("text_key")
-    origins = fitting.join(copies, "text_key", "left").select("template", origin, "n_tokens")
-    recurring = saved(_in_many(origins, "template", min_texts), "recurring_templates")
-    return (
-        _join_keys(fitting, recurring, "template", "left_semi")
-        .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
+    fitting = fitting.join(copies, "text_key", "left").withColumn("origin", F.coalesce("copy_of", "text_key")).drop("copy_of")
+    fitting = saved(fitting, "fitting_lines")
+    recurring = fitting.select("template", "origin", "n_tokens", "itself").distinct().groupBy("template").agg(
+        F.count("*").alias("texts"), F.min("n_tokens").alias("n_tokens"), F.min("itself").alias("itself"), F.min("origin").alias("keeper")
     )
+    recurring = recurring.where(F.col("texts") >= F.when(F.col("itself"), _enough(min_texts)).otherwise(min_texts))
+    keeper = F.when(F.col("n_tokens") >= LONG, F.col("keeper")).alias("keeper")
+    found = _join_keys(fitting, saved(recurring.select("template", keeper), "recurring_templates"), "template", "inner")
+    # A line may fit several templates; the text that keeps it for one of them keeps it.
+    found = found.groupBy("text_key", "line_key").agg(F.max(F.coalesce(F.col("origin") == F.col("keeper"), F.lit(False))).alias("stays"))
+    return found.where(~F.col("stays")).groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys"))
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_texts: int = 20) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text_col``, and ``n_dropped_lines``.
 
-    Null and empty texts stay as they are, as do lines of fewer than three
-    words. A column of ``docs`` named ``n_dropped_lines`` is replaced.
+    Null and empty texts and empty lines stay as they are. A column of ``docs``
+    named ``n_dropped_lines`` is replaced.
     """
     given = [c for c in docs.columns if c != "n_dropped_lines"]
     found = saved(recurring_lines(docs, text_col, min_texts), "recurring_lines")

@@ -17,6 +17,8 @@ SKETCH = 64
 BANDS = 8
 BAND_ROWS = 3
 ALIKE = 0.9
+#: Keys of wanted texts (8 bytes each) up to which every executor gets them, so that others aren't sketched.
+BROADCAST_KEYS = 4_000_000
 
 
 def _sketch(text: Column) -> Column:
@@ -38,8 +40,11 @@ def _bands(sketch: str) -> Column:
 def near_copies(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     """``text_key`` and ``copy_of`` for each of the ``wanted`` text keys that is a near copy of a text of smaller key."""
     text = F.coalesce(text_col, F.lit(""))
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    if wanted.count() <= BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(wanted), "text_key", "left_semi")
     # Sketches are written first: what is shuffled later are not the texts.
-    sketches = saved(docs.select(F.xxhash64(text).alias("text_key"), _sketch(text).alias("sketch")), "text_sketches")
+    sketches = saved(texts.select("text_key", _sketch(F.col("text")).alias("sketch")), "text_sketches")
     sketches = saved(sketches.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]), "wanted_sketches")
     banded = saved(sketches.select("text_key", F.explode(_bands("sketch")).alias("band")), "sketch_bands")
     firsts = banded.groupBy("band").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).where("n > 1")

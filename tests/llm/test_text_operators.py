@@ -278,13 +278,30 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert dropped_lines(spark, texts) == [[]] * 40
 
 
-def test_long_lines_are_dropped_from_two_texts(spark):
+def test_a_long_line_stays_in_one_of_the_texts_that_share_it(spark):
     rnd = random.Random(14)
     passage, line = prose(rnd, 60), prose(rnd, 12)
-    texts = [f"{prose(rnd, 80)}\n{passage}\n{line}" for _ in range(2)]
-    copy = "\n".join(prose(rnd, 55) for _ in range(4))
-    texts += [f"{copy}\n{prose(rnd, 4)}" for _ in range(3)]
-    assert dropped_lines(spark, texts) == [[passage]] * 2 + [[]] * 3
+    for n in (2, 5, 30):
+        texts = [f"{prose(rnd, 80)}\n{passage}\n{line if n < 20 else prose(rnd, 5)}" for _ in range(n)]
+        copy = "\n".join(prose(rnd, 55) for _ in range(4))
+        gone = dropped_lines(spark, texts + [f"{copy}\n{prose(rnd, 4)}" for _ in range(3)])
+        assert sorted(gone) == [[]] * 4 + [[passage]] * (n - 1)
+
+
+def test_changed_copies_lose_no_passage_from_all_of_them(spark):
+    rnd = random.Random(15)
+    lines = [[w for w in prose(rnd, n).split()] for n in (70, 90, 12, 60)]
+    for share in (0.02, 0.08, 0.2, 0.4):
+        # Made-up copies of a text in which some words are changed.
+        copies = ["\n".join(" ".join(prose(rnd, 1) if rnd.random() < share else w for w in x) for x in lines) for _ in range(2)]
+        gone = [{copy.split("\n").index(x) for x in lost} for copy, lost in zip(copies, dropped_lines(spark, copies))]
+        assert not gone[0] & gone[1]
+
+
+def test_short_lines_that_recur_word_for_word_are_dropped(spark):
+    rnd = random.Random(16)
+    texts = [f"{prose(rnd, 30)}\nRead more\n\nItem {i}\n{prose(rnd, 2)}\nMenu" for i in range(100)]
+    assert dropped_lines(spark, texts) == [["Read more", "Menu"]] * 100
 
 
 def test_licenses_are_found_anywhere_in_a_text(spark):
