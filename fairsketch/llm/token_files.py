@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.byte_codes import pack, unpack
 from fairsketch.llm.tables import saved
-from fairsketch.llm.word_ids import check_splits_at_gaps, loaded, word_encoder
+from fairsketch.llm.word_ids import check_splits_at_gaps, loaded, text_encoder
 
 #: Bytes of ids that a task hands on at a time.
 BATCH = 16 << 20
@@ -49,10 +49,10 @@ def _encoded(texts: DataFrame, content: bytes, end_id: int | None) -> DataFrame:
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        ids = loaded(shared.value, word_encoder)
+        ids = loaded(shared.value, text_encoder)
         for batch in batches:
             for key, text in zip(batch.column("key"), batch.column("text")):
-                found = np.concatenate([ids(text.as_buffer().to_pybytes().split()), end])
+                found = np.concatenate([ids(text.as_buffer().to_pybytes()), end])
                 yield key.as_py(), len(found), *pack(found)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,20 +16,25 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-#: Bytes of words and ids that a worker remembers before it lets go of the older half.
-MEMORY = 96 << 20
+#: Bytes of words and ids that a memory holds before it lets go of the older half.
+MEMORY = 160 << 20
 #: What an entry of the memory takes besides its word and ids.
 ENTRY = 180
 
 
+def id_bytes(ids: Iterable[Sequence[int]]) -> list[bytes]:
+    """Lists of ids as unsigned 32-bit numbers, lowest byte first."""
+    return [np.array(x, "<u4").tobytes() for x in ids]
+
+
 class WordIds:
-    """The ids of words, from ``encode``, which takes a list of words and gives the ids of each.
+    """The ids of words, from ``encode``, which takes a list of words and gives the ids of each as bytes.
 
     Words that were asked for lately are remembered. The result never depends
     on what is remembered.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list], list[bytes]]):
         self.encode = encode
         self.recent: dict = {}
         self.older: dict = {}
@@ -37,20 +42,25 @@ class WordIds:
 
     def __call__(self, words: list) -> np.ndarray:
         """The ids of all words, joined."""
+        return np.frombuffer(b"".join(self.each(words)), "<u4")
+
+    def each(self, words: list) -> list[bytes]:
+        """The ids of every word, as bytes."""
         found = list(map(self.recent.get, words))
         if None in found:
-            if self.size > MEMORY // 2:
-                self.older, self.recent, self.size = self.recent, {}, 0
-            self._learn(set(words).difference(self.recent))
-            found = list(map(self.recent.get, words))
-        return np.frombuffer(b"".join(found), "<u4")
+            learned = self._learn({w for w, ids in zip(words, found) if ids is None})
+            found = [learned[w] if ids is None else ids for w, ids in zip(words, found)]
+        return found
 
-    def _learn(self, words: set) -> None:
-        new = [w for w in words if w not in self.older]
-        known = {w: self.older[w] for w in words if w in self.older}
-        known |= {w: np.array(ids, "<u4").tobytes() for w, ids in zip(new, self.encode(new))}
-        self.size += sum(len(w) + len(ids) + ENTRY for w, ids in known.items())
-        self.recent |= known
+    def _learn(self, words: set) -> dict:
+        if self.size > MEMORY // 2:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        learned = {w: self.older.get(w) for w in words}
+        new = [w for w, ids in learned.items() if ids is None]
+        learned.update(zip(new, self.encode(new)))
+        self.size += sum(map(len, learned)) + sum(map(len, learned.values())) + ENTRY * len(learned)
+        self.recent |= learned
+        return learned
 
 
 _loaded: dict[str, object] = {}
@@ -74,22 +84,41 @@ def read_tokenizer(content: bytes) -> Tokenizer:
 
 def check_splits_at_gaps(content: bytes) -> None:
     """Raise unless the tokenizer takes white space for nothing but a gap between words."""
-    t = read_tokenizer(content)
-    sample = "It's\tone  two\n\n(three)  4 \x0b\x0c five\r\n"
-    apart = [i for w in sample.split() for i in t.encode(w, add_special_tokens=False).ids]
-    if t.encode(sample, add_special_tokens=False).ids != apart:
+    if not _same_apart(read_tokenizer(content), "It's\tone  two\n\n(three)  4 \x0b\x0c five\r\n", str.split):
         raise ValueError("the tokenizer keeps white space, so texts can't be encoded word by word")
 
 
-def word_encoder(content: bytes) -> WordIds:
-    """For vocabularies that drop white space; words are UTF-8 bytes as ``bytes.split`` gives them."""
+def _same_apart(tokenizer: Tokenizer, text: str, split: Callable[[str], Iterable[str]]) -> bool:
+    apart = [i for part in split(text) for i in tokenizer.encode(part, add_special_tokens=False).ids]
+    return tokenizer.encode(text, add_special_tokens=False).ids == apart
+
+
+#: A comma or full stop between a letter or digit and white space.
+_STOP = re.compile(rb"[.,](?<=[a-z0-9].)(?=\s|\Z)")
+
+
+def text_encoder(content: bytes) -> Callable[[bytes], np.ndarray]:
+    """The ids of a UTF-8 text, for vocabularies that drop white space."""
     tokenizer = read_tokenizer(content)
+    special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(words: list[bytes]) -> Iterable[Sequence[int]]:
+    def encode(words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
-        return (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return id_bytes(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    ids = WordIds(encode)
+    stems = lambda t: (t.rstrip(".,").lower(), t[len(t.rstrip(".,")):])
+    if not all(_same_apart(tokenizer, t, stems) for t in ("Then,", "ENDS.", "It,", "2.")):
+        return lambda text: ids(text.split())
+
+    def encode_text(text: bytes) -> np.ndarray:
+        # Case makes no difference, nor does what stands behind a word: there are fewer words to learn without.
+        low = text.lower()
+        if any(s in low for s in special):
+            return ids(text.split())
+        return ids(_STOP.sub(rb" \g<0>", low).split())
 
-    return WordIds(encode)
+    return encode_text
 
 
 #: Stands for the ids of a word whose tokens don't spell it.
@@ -116,17 +145,15 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b) if b in plain else chr(next(spare)): b for b in range(256)}
 
 
-def _checked(words: list[str], ids: Iterable[Sequence[int]], spelled: list[bytes]) -> Iterable[Sequence[int]]:
-    for word, found in zip(words, ids):
-        fits = b"".join([spelled[i] for i in found]) == b" " + word.encode()
-        yield found if fits else [UNFIT]
-
-
 class SpacedIds(WordIds):
-    """The ids of words that begin with a space, and the bytes each id stands for."""
+    """The ids of words that begin with a space, and how many bytes each id stands for."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], spelled: list[bytes]):
-        super().__init__(lambda words: _checked(words, encode(words), spelled))
+        def checked(words: list[str]) -> list[bytes]:
+            fits = lambda word, ids: b"".join([spelled[i] for i in ids]) == b" " + word.encode()
+            return id_bytes(ids if fits(w, ids) else [UNFIT] for w, ids in zip(words, encode(words)))
+
+        super().__init__(checked)
         self.lengths = np.array([len(s) for s in spelled], np.int64)
 
 

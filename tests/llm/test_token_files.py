@@ -74,9 +74,9 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(docs, scratch_dir):
 
 def test_forgetting_changes_no_ids(monkeypatch):
     monkeypatch.setattr(word_ids, "MEMORY", 2000)
-    encode, tokenizer = word_ids.word_encoder(Path(WORDS).read_bytes()), Tokenizer.from_file(WORDS)
+    encode, tokenizer = word_ids.text_encoder(Path(WORDS).read_bytes()), Tokenizer.from_file(WORDS)
     for text in [t for t in TEXTS if t] * 2:
-        assert encode(text.encode().split()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def aligned_by_hand(text):
