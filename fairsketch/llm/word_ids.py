@@ -17,7 +17,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 #: Bytes of words and ids that a memory holds before it lets go of the older half.
-MEMORY = 160 << 20
+MEMORY = 240 << 20
 #: What an entry of the memory takes besides its word and ids.
 ENTRY = 180
 
@@ -34,8 +34,9 @@ class WordIds:
     on what is remembered.
     """
 
-    def __init__(self, encode: Callable[[list], list[bytes]]):
+    def __init__(self, encode: Callable[[list], list[bytes]], share: int = 1):
         self.encode = encode
+        self.share = share  # of how many memories of a worker this is one
         self.recent: dict = {}
         self.older: dict = {}
         self.size = 0
@@ -53,7 +54,7 @@ class WordIds:
         return found
 
     def _learn(self, words: set) -> dict:
-        if self.size > MEMORY // 2:
+        if self.size > MEMORY // 2 // self.share:
             self.older, self.recent, self.size = self.recent, {}, 0
         learned = {w: self.older.get(w) for w in words}
         new = [w for w, ids in learned.items() if ids is None]
@@ -153,7 +154,7 @@ class SpacedIds(WordIds):
             fits = lambda word, ids: b"".join([spelled[i] for i in ids]) == b" " + word.encode()
             return id_bytes(ids if fits(w, ids) else [UNFIT] for w, ids in zip(words, encode(words)))
 
-        super().__init__(checked)
+        super().__init__(checked, share=2)
         self.lengths = np.array([len(s) for s in spelled], np.int64)
 
 
