@@ -19,10 +19,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsketch.functions.nearest import NearCenters
 from fairsketch.functions.vectors import centers_literal, ids_literal, nearest_position_sql, unrolled_distances_sql
 from fairsketch.operators.centers import Centers
 
@@ -113,7 +115,9 @@ def prepare_points(
 
 # How a pass computes its per-cluster partial sums: "arrow" (NumPy over Arrow
 # batches in each task; measured 3x to 20x faster than "sql" at one to
-# sixteen runs) or "sql" (unrolled arithmetic in generated code, no Python).
+# sixteen runs), "sql" (unrolled arithmetic in generated code, no Python) or
+# "near" (as "arrow", but comparing each point only with the centres around
+# it; for hundreds of centres). All find the same centres.
 DEFAULT_ENGINE = "arrow"
 _SUM_FIELDS = ("n", "n_a", "n_b", "sum_sq", "sum_sq_a", "sum_sq_b", "moved")
 
@@ -171,7 +175,12 @@ def _moment_aggs(d: int, group_a: str, group_b: str) -> list:
     return aggs
 
 
-def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> DataFrame:
+def _partials_near(points: DataFrame, runs, previous, group_a, group_b) -> DataFrame:
+    """As ``_partials_arrow``, with most of the centres skipped."""
+    return _partials_arrow(points, runs, previous, group_a, group_b, skip=True)
+
+
+def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b, skip: bool = False) -> DataFrame:
     """Per-batch assignment and partial sums with NumPy; Spark merges the partials.
 
     Each task turns its Arrow batches into a matrix, finds every point's
@@ -179,7 +188,6 @@ def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> Data
     (so ties and distances agree bit for bit), and emits one row per
     (run, cluster) it saw. Only those rows are shuffled.
     """
-    import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
@@ -189,8 +197,13 @@ def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> Data
     prev_coords = [np.asarray(c.coords, dtype=np.float64).reshape(c.k, d) for c in previous] if previous else None
     prev_ids = [np.asarray(c.ids, dtype=np.int64) for c in previous] if previous else None
     names = _stat_names(d)
+    searches = {id(cs): NearCenters(cs) for cs in run_coords + (prev_coords or [])} if skip else {}
+    run_search = [searches.get(id(cs)) for cs in run_coords]
+    prev_search = [searches.get(id(cs)) for cs in prev_coords or []]
 
-    def nearest(x, cs):
+    def nearest(x, cs, search):
+        if search:
+            return search.find(x)[:2]
         diff = x[:, 0:1] - cs[None, :, 0]
         dist = diff * diff
         for i in range(1, d):
@@ -211,7 +224,7 @@ def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> Data
             is_b = pc.fill_null(pc.equal(grp, group_b), False).to_numpy(zero_copy_only=False)
             for r, cs in enumerate(run_coords):
                 kk = len(run_ids[r])
-                k, sq = nearest(x, cs)
+                k, sq = nearest(x, cs, run_search[r])
                 y = x - cs[k]
                 cols = {
                     "n": np.ones(len(k)),
@@ -223,7 +236,7 @@ def _partials_arrow(points: DataFrame, runs, previous, group_a, group_b) -> Data
                     "moved": np.zeros(len(k)),
                 }
                 if prev_coords is not None:
-                    kp, _ = nearest(x, prev_coords[r])
+                    kp, _ = nearest(x, prev_coords[r], prev_search[r])
                     cols["moved"] = (prev_ids[r][kp] != run_ids[r][k]).astype(np.float64)
                 for i in range(d):
                     cols[f"s{i}"] = y[:, i]
@@ -275,10 +288,10 @@ def run_moments(
         return []
     d = runs[0].d
     engine = engine or DEFAULT_ENGINE
-    if engine not in ("arrow", "sql"):
+    builders = {"arrow": _partials_arrow, "sql": _partials_sql, "near": _partials_near}
+    if engine not in builders:
         raise ValueError(f"unknown engine {engine!r}")
-    build = _partials_arrow if engine == "arrow" else _partials_sql
-    rows = build(points, runs, previous, group_a, group_b).collect()
+    rows = builders[engine](points, runs, previous, group_a, group_b).collect()
     return _moments_from_rows(rows, runs)
 
 
@@ -286,10 +299,11 @@ def _moments_from_rows(rows, runs: Sequence[Centers]) -> list[RunMoments]:
     """Turn gathered per-(run, cluster) sums into the moments of each run."""
     d = runs[0].d
     out = [RunMoments() for _ in runs]
+    coords = [dict(zip(run.ids, run.coords)) for run in runs]
     for row in rows:
         r = row["run"]
         cid = row["cluster_id"]
-        c = runs[r].coords[runs[r].ids.index(cid)]
+        c = coords[r][cid]
         n, n_a, n_b = row["n"], row["n_a"], row["n_b"]
         sum_sq_a = row["sum_sq_a"] or 0.0
         sum_sq_b = row["sum_sq_b"] or 0.0
@@ -340,37 +354,31 @@ def _distance(u: Sequence[float], v: Sequence[float]) -> float:
     return sum((x - y) * (x - y) for x, y in zip(u, v)) ** 0.5
 
 
-def bisect_gamma(
-    fixed_a: float,
-    fixed_b: float,
-    alphas: Sequence[float],
-    betas: Sequence[float],
-    ells: Sequence[float],
-    rounds: int = 10,
-) -> tuple[float, list[float]]:
-    """Bisection for the weight ``g`` that balances the two group costs.
-
-    For weight g each cluster j sits at distance
-    ``x_j = (1-g) b_j l_j / (g a_j + (1-g) b_j)`` from its A mean, giving costs
-    ``fA = fixed_a + sum a_j x_j^2`` and ``fB = fixed_b + sum b_j (l_j - x_j)^2``.
-    Starting at g = 1/2, round t stops when t is the last round or fA = fB;
-    otherwise g rises by 2^-(t+1) when fA > fB and falls by as much when
-    fA < fB. Returns the final g and the distances computed with it.
+def balancing_weights(
+    fixed: np.ndarray, shares: np.ndarray, apart: np.ndarray, rounds: int = 10
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights at which the A and B costs of clusters meet, and where on the way from A to B mean that puts each centre.
+
+    Every row is a problem of its own, whose clusters share one weight. ``apart``
+    (problem, cluster) is the distance between a cluster's group means,
+    ``shares`` (group, problem, cluster) its share of either group, and ``fixed``
+    (group, problem) the cost that no weight changes. A weight starts at a half
+    and moves by a quarter, an eighth and so on towards the costlier group,
+    ``rounds - 1`` times; equal costs leave it where it is.
     """
-    g = 0.5
-    xs = [0.0] * len(ells)
-    for t in range(1, rounds + 1):
-        fa, fb = fixed_a, fixed_b
-        for j, (a, b, ell) in enumerate(zip(alphas, betas, ells)):
-            x = (1 - g) * b * ell / (g * a + (1 - g) * b)
-            xs[j] = x
-            fa += a * x * x
-            fb += b * (ell - x) * (ell - x)
-        if t == rounds or fa == fb:
-            break
-        step = 2.0 ** -(t + 1)
-        g = g + step if fa > fb else g - step
-    return g, xs
+    share_a, share_b = shares
+
+    def from_a(weight: np.ndarray) -> np.ndarray:
+        pull_a, pull_b = weight[:, None] * share_a, (1 - weight[:, None]) * share_b
+        return pull_b * apart / (pull_a + pull_b)
+
+    weight = np.full(len(apart), 0.5)
+    for step in 0.5 ** np.arange(2, rounds + 1):
+        x = from_a(weight)
+        cost_a = fixed[0] + (share_a * x * x).sum(axis=1)
+        cost_b = fixed[1] + (share_b * (apart - x) * (apart - x)).sum(axis=1)
+        weight = weight + step * np.sign(cost_a - cost_b)
+    return weight, from_a(weight)
 
 
 def fair_update(
@@ -402,17 +410,18 @@ def fair_update(
             rules[cid] = "small"
             new[cid] = m.mean
             continue
-        ell = _distance(m.mean_a, m.mean_b)
-        if ell == 0:
-            rules[cid] = "equal"
-            new[cid] = m.mean_a
-            continue
-        alpha = m.n_a / total_a
-        beta = m.n_b / total_b
-        g, xs = bisect_gamma(m.var_a, m.var_b, [alpha], [beta], [ell], rounds)
-        rules[cid] = "fair"
-        gammas[cid] = g
-        new[cid] = _toward(m.mean_a, m.mean_b, xs[0] / ell)
+        rules[cid] = "equal" if _distance(m.mean_a, m.mean_b) == 0 else "fair"
+        new[cid] = m.mean_a
+    fair = [cid for cid, rule in rules.items() if rule == "fair"]
+    if fair:
+        ms = [moments.clusters[cid] for cid in fair]
+        apart = np.array([[_distance(m.mean_a, m.mean_b)] for m in ms])
+        shares = np.array([[[m.n_a / total_a] for m in ms], [[m.n_b / total_b] for m in ms]])
+        fixed = np.array([[m.var_a for m in ms], [m.var_b for m in ms]])
+        weights, places = balancing_weights(fixed, shares, apart, rounds)
+        for cid, m, g, part in zip(fair, ms, weights.tolist(), (places / apart)[:, 0].tolist()):
+            gammas[cid] = g
+            new[cid] = _toward(m.mean_a, m.mean_b, part)
     return Update(centers.replaced(new), rules, gammas)
 
 
@@ -443,15 +452,13 @@ def joint_fair_update(centers: Centers, moments: RunMoments, rounds: int = 10) -
     gammas: dict[int, float | None] = {cid: None for cid in centers.ids}
     if joint:
         ms = [moments.clusters[cid] for cid in joint]
-        fixed_a = sum(m.n_a * m.var_a for m in ms) / total_a
-        fixed_b = sum(m.n_b * m.var_b for m in ms) / total_b
-        alphas = [m.n_a / total_a for m in ms]
-        betas = [m.n_b / total_b for m in ms]
-        ells = [_distance(m.mean_a, m.mean_b) for m in ms]
-        g, xs = bisect_gamma(fixed_a, fixed_b, alphas, betas, ells, rounds)
-        for cid, m, x, ell in zip(joint, ms, xs, ells):
+        fixed = np.array([[sum(m.n_a * m.var_a for m in ms) / total_a], [sum(m.n_b * m.var_b for m in ms) / total_b]])
+        shares = np.array([[[m.n_a / total_a for m in ms]], [[m.n_b / total_b for m in ms]]])
+        apart = np.array([[_distance(m.mean_a, m.mean_b) for m in ms]])
+        weights, places = balancing_weights(fixed, shares, apart, rounds)
+        for cid, m, x, ell in zip(joint, ms, places[0].tolist(), apart[0].tolist()):
             rules[cid] = "joint"
-            gammas[cid] = g
+            gammas[cid] = float(weights[0])
             new[cid] = m.mean_a if ell == 0 else _toward(m.mean_a, m.mean_b, x / ell)
     return Update(centers.replaced(new), rules, gammas)
 
@@ -486,6 +493,7 @@ def iterate(
     final_moments: bool = False,
     track_moves: bool = False,
     tol: float | None = None,
+    engine: str | None = None,
 ) -> list[RunResult]:
     """Run several k-means runs side by side for ``rounds`` rounds.
 
@@ -493,7 +501,8 @@ def iterate(
     caller (see ``prepare_points``). Each round is one pass that serves every
     run. With ``final_moments`` one more pass measures the final centres, so
     ``history`` holds ``rounds + 1`` entries. With ``tol`` a run stops after
-    the first round in which no centre moves farther than ``tol``.
+    the first round in which no centre moves farther than ``tol``. ``engine``
+    is how the passes find nearest centres (see ``DEFAULT_ENGINE``).
     """
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
@@ -510,6 +519,7 @@ def iterate(
             points,
             [results[i].centers for i in active],
             [prev[i] for i in active] if use_prev else None,
+            engine=engine,
         )
         still = []
         for i, m in zip(active, moments):
@@ -527,7 +537,7 @@ def iterate(
         active = still
     if final_moments or track_moves:
         use_prev = track_moves and all(p is not None for p in prev)
-        moments = run_moments(points, [r.centers for r in results], prev if use_prev else None)
+        moments = run_moments(points, [r.centers for r in results], prev if use_prev else None, engine=engine)
         for res, m in zip(results, moments):
             res.history.append(m)
     return results
@@ -625,7 +635,6 @@ def iterate_keyed(
 
 def _keyed_partials_arrow(points: DataFrame, key_col: str, keys, order: Sequence[Centers], group_a, group_b) -> DataFrame:
     """Per batch, each key's rows against that key's centres with NumPy; Spark merges the partials."""
-    import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
