@@ -36,6 +36,7 @@ from fairsketch.operators.lloyd import (
     run_moments,
 )
 from fairsketch.operators.order_statistics import kth_smallest
+from fairsketch.operators.summaries import weighted_summary
 from fairsketch.operators.trimming import trimmed_rounds
 from fairsketch.sources import tables
 
@@ -534,3 +535,50 @@ def served_distance_quantiles(
         _schema(("method", T.StringType()), ("grp", T.StringType()), ("n", T.LongType()),
                 *[(c, T.DoubleType()) for c in ("p50", "p90", "p99", "max_dist")]),
     )
+
+
+# ------------------------------------------------------------------ many centres, many trials
+
+
+def pickup_stops_job(
+    spark: SparkSession, data_dir: str, k: int = 1000, rounds: int = DEFAULT_ROUNDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Place ``k`` pickup stops by fair rounds and show whom each one serves.
+
+    The stops start at the points of different rows, drawn with ``seed``; all
+    rows are used if there are fewer than ``k``. One row per stop, unused ones
+    too: ``cluster_id, start, center, n_a, n_b, cost_a, cost_b`` (mean squared
+    distances, null for a group that it doesn't serve) and ``phi`` of all stops.
+    """
+    pts = prepare_points(_points(spark, data_dir), keep=["point_id"])
+    try:
+        start = Centers.from_df(seeding.sample_centroids(pts, k, seed))
+        res = iterate(pts, [start], rounds, "fair", final_moments=True, engine="near")[0] if start.k else None
+    finally:
+        pts.unpersist()
+    rows = []
+    for cid, first, last in zip(start.ids, start.coords, res.centers.coords if res else ()):
+        m = res.history[-1].clusters.get(cid)
+        n_a, n_b = (m.n_a, m.n_b) if m else (0, 0)
+        costs = (m.sum_sq_a / n_a if n_a else None, m.sum_sq_b / n_b if n_b else None)
+        rows.append((cid, list(first), list(last), n_a, n_b, *costs, res.history[-1].phi))
+    return spark.createDataFrame(
+        rows,
+        "cluster_id int, start array<double>, center array<double>, n_a long, n_b long, "
+        "cost_a double, cost_b double, phi double",
+    )
+
+
+def fair_point_summary(spark: SparkSession, data_dir: str, max_rows: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``max_rows`` weighted points with nearly the group costs of all: ``grp, point, weight``.
+
+    Labels other than A and B are summed up as ``other``. Trying many starts or
+    numbers of centres on the summary costs next to nothing.
+    """
+    grp = F.when(F.col("grp").isin(GROUP_A, GROUP_B), F.col("grp")).otherwise("other")
+    pts = prepare_points(_points(spark, data_dir).withColumn("grp", grp), keep=["point_id"])
+    try:
+        rows = [(g, *row) for g in (GROUP_A, GROUP_B, "other") for row in weighted_summary(pts, g, max_rows // 3, seed)]
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame(rows, "grp string, point array<double>, weight double")
