@@ -24,37 +24,51 @@ from fairsketch.llm.tables import saved
 WEIGHTS = (3, 1, 2)
 MAX_PASSES = 2
 DEALS = 4096
-#: Largest budget rest, in words, that the knapsack fills exactly.
-KNAPSACK_WORDS = 1 << 15
+#: What the first try leaves to the knapsack, in words.
+REST_WORDS = 1 << 15
+#: Sums that the knapsack tells apart. It is exact for smaller budgets, and else keeps one sum in each of so many steps.
+SUMS = 1 << 20
 
 
 def knapsack(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     """How many items of each size to take for the largest sum that fits ``budget``.
 
-    Sums that can be reached are the set bits of an integer. Items of one size
-    are offered in lots of 1, 2, 4 ... so that every number of them can be taken.
+    Items of one size are offered in lots of 1, 2, 4 ... so that every number of
+    them can be taken. Each sum remembers the lot that first reached it; what it
+    was reached from is older, so going back never takes a lot twice.
     """
+    steps = min(budget + 1, SUMS)
+    sums, by = np.full(steps, -1), np.full(steps, -1)
+    sums[0] = 0
     lots: list[tuple[int, int]] = []
-    reached = [1]
-    within = (1 << budget + 1) - 1
     for k, (size, count) in enumerate(zip(sizes, counts)):
         left, lot = min(count, budget // size), 1
-        while left > 0 and not reached[-1] >> budget & 1:
+        while left > 0 and sums[-1] != budget:
             lot = min(lot, left)
+            reached = sums[sums >= 0] + lot * size
+            reached = reached[reached <= budget]
+            step = (reached * (steps / (budget + 1))).astype(np.int64) if steps <= budget else reached
+            new = sums[step] < 0
+            sums[step[new]], by[step[new]] = reached[new], len(lots)
             lots.append((k, lot))
-            reached.append((reached[-1] | reached[-1] << lot * size) & within)
             left, lot = left - lot, lot * 2
     taken = [0] * len(sizes)
-    total = reached[-1].bit_length() - 1
-    for (k, lot), before in zip(reversed(lots), reversed(reached[:-1])):
-        if not before >> total & 1:
-            taken[k] += lot
-            total -= lot * sizes[k]
+    at = int(np.flatnonzero(sums >= 0)[-1])
+    while by[at] >= 0:
+        k, lot = lots[by[at]]
+        taken[k] += lot
+        before = int(sums[at]) - lot * sizes[k]
+        at = int(before * (steps / (budget + 1))) if steps <= budget else before
     return taken
 
 
 def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Documents to take of each length so that their words come as near to ``budget`` as fits."""
+    """Documents to take of each length so that their words come as near to ``budget`` as fits.
+
+    The first try takes an even share of every length, then long documents, and
+    leaves the rest to the knapsack. If it misses the budget, the knapsack
+    chooses among all documents.
+    """
     sizes, counts = [int(s) for s in sizes], [int(c) for c in counts]
     total = sum(s * c for s, c in zip(sizes, counts))
     if budget >= total or not total:
@@ -62,15 +76,23 @@ def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     taken = [c * budget // total for c in counts]
     left = budget - sum(s * t for s, t in zip(sizes, taken))
     for k in sorted(range(len(sizes)), key=lambda k: -sizes[k]):
-        if left <= KNAPSACK_WORDS:
+        if left <= REST_WORDS:
             break
         if sizes[k] and sizes[k] <= left:
-            more = min(counts[k] - taken[k], left // sizes[k], -(-(left - KNAPSACK_WORDS) // sizes[k]))
+            more = min(counts[k] - taken[k], left // sizes[k], -(-(left - REST_WORDS) // sizes[k]))
             taken[k] += more
             left -= more * sizes[k]
     rest = [k for k in range(len(sizes)) if 0 < sizes[k] <= left and counts[k] > taken[k]]
-    for k, n in zip(rest, knapsack([sizes[k] for k in rest], [counts[k] - taken[k] for k in rest], min(left, KNAPSACK_WORDS))):
+    for k, n in zip(rest, knapsack([sizes[k] for k in rest], [counts[k] - taken[k] for k in rest], left)):
         taken[k] += n
+        left -= n * sizes[k]
+    if left:
+        fit = [k for k in range(len(sizes)) if 0 < sizes[k] <= budget]
+        chosen = knapsack([sizes[k] for k in fit], [counts[k] for k in fit], budget)
+        if sum(n * sizes[k] for k, n in zip(fit, chosen)) > budget - left:
+            taken = [0] * len(sizes)
+            for k, n in zip(fit, chosen):
+                taken[k] = n
     return np.array(taken, np.int64)
 
 

@@ -32,6 +32,21 @@ def test_lengths_meet_large_budgets():
         assert int((sizes * fit_lengths(sizes, counts, budget)).sum()) == budget
 
 
+def test_long_documents_against_every_choice():
+    assert fit_lengths(np.array([34_000, 36_000, 50_000]), np.ones(3), 70_000).tolist() == [1, 1, 0]
+    rnd = random.Random(2)
+    for longest, off in ((300_000, 0), (40_000_000, 0.0005)):
+        for _ in range(25):
+            sizes = sorted(rnd.sample(range(longest // 50, longest), 5))
+            counts = [rnd.randint(1, 3) for _ in sizes]
+            budget = rnd.randint(40_000, min(3 * longest, 1_000_000 if not off else 3 * longest))
+            sums = [sum(s * c for s, c in zip(sizes, x)) for x in itertools.product(*(range(c + 1) for c in counts))]
+            taken = fit_lengths(np.array(sizes), np.array(counts), budget)
+            assert all(0 <= t <= c for t, c in zip(taken, counts))
+            best = max(x for x in sums if x <= budget)
+            assert best * (1 - off) <= int((np.array(sizes) * taken).sum()) <= best
+
+
 def expected_targets(sizes: dict, share: float) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
