@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.llm.tables import saved
+from fairsketch.llm.tables import join_spread, saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -101,12 +101,16 @@ def judge_urls(urls: DataFrame, listed: DataFrame, url_col: str = "url", default
     passes = F.lit(True)
     for i, bit in enumerate(_bits("host", "path")):
         passes = passes & (F.col(f"w{i}").bitwiseAND(bit) != 0)
-    possible = prefixes.join(F.broadcast(bloom_blocks(rules, n_blocks)), "block").where(passes)
-    rule = F.concat("host", "path")
+    key = F.struct("host", "path").alias("key")
+    possible = prefixes.join(F.broadcast(bloom_blocks(rules, n_blocks)), "block").where(passes).select(
+        "url_host", "url_path", key, F.xxhash64("url_host", "url_path").alias("turn")
+    )
+    rule = F.concat("key.host", "key.path")
+    # Most URLs may lie under one listed prefix.
     decided = (
-        possible.join(rules, ["host", "path"])
+        join_spread(possible, rules.select(key, "verdict"), "key", "turn")
         .groupBy("url_host", "url_path")
-        .agg(F.max(F.struct(F.length(rule), F.length("host"), rule.alias("rule"), "verdict")).alias("best"))
+        .agg(F.max(F.struct(F.length(rule), F.length("key.host"), rule.alias("rule"), "verdict")).alias("best"))
         .select(F.col("url_host").alias("host"), F.col("url_path").alias("path"), "best.rule", "best.verdict")
     )
     return urls.join(decided, ["host", "path"], "left").withColumn(
