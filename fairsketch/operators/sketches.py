@@ -232,23 +232,28 @@ def estimates(candidates: DataFrame, cells: DataFrame, specs: Sequence[SketchSpe
     )
 
 
-def _count_min_bucket(spec: SketchSpec, row: int, item_col: str) -> Column:
-    a, b = spec.cm[row]
-    residue = _residue(f"`{item_col}`", f"{a}L", f"{b}L", f"{spec.prime}L")
-    return F.expr(f"cast(pmod({residue}, {spec.width}L) as int)")
+def _residue_of(spec: SketchSpec, params: tuple[int, int], item_col: str) -> str:
+    a, b = params
+    return _residue(f"`{item_col}`", f"{a}L", f"{b}L", f"{spec.prime}L")
+
+
+def _bucket(spec: SketchSpec, params: tuple[int, int], item_col: str) -> Column:
+    return F.expr(f"cast(pmod({_residue_of(spec, params, item_col)}, {spec.width}L) as int)")
 
 
 def count_min_cells(weighted: DataFrame, spec: SketchSpec, item_col: str = "item", weight_col: str = "freq") -> DataFrame:
     """Non-zero Count-Min cells alone: ``row_id, bucket, value``."""
     places = [
-        F.struct(F.lit(i).alias("row_id"), _count_min_bucket(spec, i, item_col).alias("bucket")) for i in range(spec.depth)
+        F.struct(F.lit(i).alias("row_id"), _bucket(spec, spec.cm[i], item_col).alias("bucket")) for i in range(spec.depth)
     ]
     cells = weighted.select(F.col(weight_col).cast("long").alias("v"), F.inline(F.array(*places)))
     return cells.groupBy("row_id", "bucket").agg(F.sum("v").alias("value"))
 
 
-def count_min_estimates(items: DataFrame, cells: DataFrame, spec: SketchSpec, item_col: str = "item") -> DataFrame:
-    """``items`` with ``estimate``, the least of the item's Count-Min counters (a missing cell is 0).
+def _with_counters(
+    items: DataFrame, cells: DataFrame, spec: SketchSpec, hashes: Sequence[tuple[int, int]], item_col: str
+) -> tuple[DataFrame, list[Column]]:
+    """``items`` joined with the cell of each sketch row that ``hashes`` sends them to, and these counters.
 
     Every sketch row is joined on its own, so the items stay where they are:
     nothing is exploded, and a spec's cells, bounded by its depth and width,
@@ -256,14 +261,28 @@ def count_min_estimates(items: DataFrame, cells: DataFrame, spec: SketchSpec, it
     should be stored.
     """
     out, counters = items, []
-    for i in range(spec.depth):
+    for i, params in enumerate(hashes):
         own = cells.where(F.col("row_id") == i).select(F.col("bucket").alias(f"_b{i}"), F.col("value").alias(f"_v{i}"))
         own = F.broadcast(own) if spec.cells <= BROADCAST_CELLS else own
-        out = out.join(own, _count_min_bucket(spec, i, item_col) == F.col(f"_b{i}"), "left")
+        out = out.join(own, _bucket(spec, params, item_col) == F.col(f"_b{i}"), "left")
         counters.append(F.coalesce(f"_v{i}", F.lit(0).cast("long")))
+    return out, counters
+
+
+def count_min_estimates(items: DataFrame, cells: DataFrame, spec: SketchSpec, item_col: str = "item") -> DataFrame:
+    """``items`` with ``estimate``, the least of the item's Count-Min counters (a missing cell is 0)."""
+    out, counters = _with_counters(items, cells, spec, spec.cm, item_col)
     return out.select(*items.columns, F.array_min(F.array(*counters)).alias("estimate"))
 
 
+def count_sketch_estimates(items: DataFrame, cells: DataFrame, spec: SketchSpec, item_col: str = "item") -> DataFrame:
+    """``items`` with ``estimate``, the upper median of the item's signed Count Sketch counters (a missing cell is 0)."""
+    out, counters = _with_counters(items, cells, spec, spec.cs_bucket, item_col)
+    even = [F.expr(f"pmod({_residue_of(spec, params, item_col)}, 2) = 0") for params in spec.cs_sign]
+    signed = F.array_sort(F.array(*[F.when(up, c).otherwise(-c) for up, c in zip(even, counters)]))
+    return out.select(*items.columns, F.get(signed, F.lit(spec.depth // 2)).alias("estimate"))
+
+
 def single(cells: DataFrame, sketch: str) -> DataFrame:
     """The cells of one sketch of a one-spec build: ``row_id, bucket, value``."""
     return cells.where(F.col("sketch") == sketch).select("row_id", "bucket", "value")

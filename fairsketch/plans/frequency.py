@@ -11,6 +11,7 @@ Every function takes ``(spark, data_dir, ...)`` and returns a DataFrame.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from fairsketch.operators.sketches import (
     SketchSpec,
     count_min_cells,
     count_min_estimates,
+    count_sketch_estimates,
     estimates,
     load_specs,
     single,
@@ -252,11 +254,6 @@ def _count_min_of_all(freqs: DataFrame, spec: SketchSpec) -> DataFrame:
     return count_min_estimates(freqs.select("item"), count_min_cells(freqs, spec).checkpoint(), spec)
 
 
-def _all_item_estimates(freqs: DataFrame, specs: list[SketchSpec]) -> DataFrame:
-    cells = sketch_cells(freqs, specs)
-    return estimates(freqs.select("item"), cells, specs)
-
-
 def count_min_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
     """Items whose Count-Min estimate reaches the K-th largest estimate."""
     est = _count_min_of_all(_freqs_table(spark, data_dir), _spec(spark, data_dir, spec_id))
@@ -265,8 +262,9 @@ def count_min_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_S
 
 def count_sketch_top_k(spark: SparkSession, data_dir: str, spec_id: str = DEFAULT_SPEC, k: int = DEFAULT_K) -> DataFrame:
     """Items whose Count Sketch estimate reaches the K-th largest estimate."""
-    est = _all_item_estimates(_freqs_table(spark, data_dir), [_spec(spark, data_dir, spec_id)])
-    return frequency.top_k_with_ties(est.select("item", "cs_estimate"), "cs_estimate", k)
+    freqs, spec = _freqs_table(spark, data_dir), _spec(spark, data_dir, spec_id)
+    est = count_sketch_estimates(freqs.select("item"), single(sketch_cells(freqs, [spec]), "cs").checkpoint(), spec)
+    return frequency.top_k_with_ties(est.withColumnRenamed("estimate", "cs_estimate"), "cs_estimate", k)
 
 
 def heavy_hitter_estimates(freqs: DataFrame, specs: list[SketchSpec], k: int) -> DataFrame:
@@ -327,18 +325,19 @@ def count_min_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = _all_specs(spark, data_dir)
     freqs = _freqs_table(spark, data_dir)
     n_items = freqs.agg(F.sum("freq")).scalar()
-    est = _all_item_estimates(freqs, specs).join(freqs, "item")
-    over = F.col("cm_estimate") - F.col("freq")
-    bound = F.lit(math.e) * n_items / F.col("width")
-    per_spec = (
-        est.join(F.broadcast(_spec_table(spark, specs)), "spec_id")
-        .groupBy("spec_id")
-        .agg(
+    cells = sketch_cells(freqs, specs).where("sketch = 'cm'").checkpoint()
+    over = F.col("estimate") - F.col("freq")
+
+    def measured(spec: SketchSpec) -> DataFrame:
+        est = count_min_estimates(freqs, cells.where(F.col("spec_id") == spec.spec_id), spec)
+        return est.agg(
             F.count(F.lit(1)).alias("n_distinct"),
             F.max(over).alias("max_over"),
-            F.count_if(over <= bound).alias("within"),
-        )
-    )
+            F.count_if(over <= F.lit(math.e) * n_items / spec.width).alias("within"),
+        ).select(F.lit(spec.spec_id).alias("spec_id"), "*")
+
+    # One narrow pass over the counts per spec; only each task's totals are shuffled.
+    per_spec = reduce(DataFrame.union, map(measured, specs))
     counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_distinct", "within")}
     return _spec_table(spark, specs).select("spec_id").join(per_spec, "spec_id", "left").withColumns(counts).select(
         "spec_id", "n_distinct", "max_over", "within",

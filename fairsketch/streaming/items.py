@@ -2,27 +2,19 @@
 
 The stream is read from files with a fixed schema (``STREAM_LINES_SCHEMA``);
 a socket or message-bus source with the same columns plugs in the same way.
-Replayed deliveries (rows repeating a ``seq``) are dropped with Spark's
-streaming de-duplication. It remembers every ``seq`` and has no watermark: files
-may come in any order and long after their arrival times, and a first delivery
-must never be taken for a late one. The state holds one key per delivery, spread
-over the shuffle partitions; for long streams set
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
-which keeps it on disk.
 
 State that jobs read back lives in folders under a state directory:
 
-* Spark checkpoints (offsets, commits and operator state) under ``checkpoints``;
-* upsert logs: each micro-batch writes its changed rows to ``epoch=<id>``,
-  overwriting that folder, so a micro-batch replayed after a failure rewrites
-  the same rows; readers keep each key's row from the latest epoch.
+* Spark checkpoints (offsets and commits) under ``checkpoints``;
+* logs: each micro-batch writes its rows to ``epoch=<id>``, overwriting that
+  folder, so a micro-batch replayed after a failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,24 +69,7 @@ def read_item_stream(spark: SparkSession, fmt: str = "text", **options: str) ->
     return parsed.where(F.col("item").isNotNull())
 
 
-def _delivered_once(lines: DataFrame) -> DataFrame:
-    # Plain text sources carry no delivery number, so their replays can't be told apart.
-    return lines.dropDuplicates(["seq"]) if "seq" in lines.columns else lines
-
-
-def valid_deliveries(lines: DataFrame, keep: Sequence[str] = ("seq", "batch_id", "arrived_at")) -> DataFrame:
-    """Valid items, one per ``seq`` where the source has one: ``item`` and those of ``keep`` that it has."""
-    valid = classify_item_lines(lines).where(F.col("item").isNotNull())
-    return _delivered_once(valid.select(*[c for c in keep if c in lines.columns], "item"))
-
-
-def invalid_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines whose value is not a valid integer, one per ``seq``, with what the source tells of them."""
-    bad = classify_item_lines(lines).where(F.col("item").isNull())
-    return _delivered_once(bad.select(*[c for c in ("seq", "batch_id", "arrived_at", "value") if c in lines.columns]))
-
-
-# ------------------------------------------------------------------ upsert logs
+# ------------------------------------------------------------------ logs
 
 
 def write_epoch(df: DataFrame, log_path: str, epoch_id: int) -> None:
@@ -121,12 +96,6 @@ def last_epoch(spark: SparkSession, log_path: str, before: int | None = None) ->
     return None if last is None else spark.read.parquet(f"{log_path}/epoch={int(last)}")
 
 
-def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest epoch that wrote it."""
-    latest_row = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("_row")
-    return log.groupBy(*keys).agg(latest_row).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-
-
 # ------------------------------------------------------------------ running a query
 
 
@@ -158,17 +127,6 @@ def run(
         raise failure
 
 
-def run_all(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
-    """Wait for all queries; if one fails, the others are stopped too."""
-    try:
-        for q in queries:
-            run(q, stop)
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-
-
 def start(
     df: DataFrame,
     checkpoint: str,
@@ -186,17 +144,6 @@ def start(
     return writer.start()
 
 
-def quarantine(lines: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Stream the invalid values with their ``seq`` to ``<state_dir>/quarantine``."""
-    path = f"{state_dir}/quarantine"
-    return start(
-        invalid_deliveries(lines),
-        f"{state_dir}/checkpoints/quarantine",
-        lambda df, eid: write_epoch(df, path, eid),
-        available_now=available_now,
-    )
-
-
 def save_or_check_spec(spark: SparkSession, state_dir: str, spec: SketchSpec) -> None:
     """Keep the hash parameters with the state; refuse to resume with different ones."""
     path = f"{state_dir}/spec"

@@ -16,13 +16,12 @@ until stopped (or, for threshold jobs, until the threshold is reached).
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators import frequency
-from fairsketch.operators.sketches import SketchSpec, hashed, load_specs
+from fairsketch.operators.sketches import SketchSpec, count_min_cells, count_min_estimates, load_specs, sketch_cells
 from fairsketch.plans.frequency import DEFAULT_K, DEFAULT_SPEC, DEFAULT_THRESHOLD, heavy_hitter_estimates
 from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources import tables
@@ -30,27 +29,22 @@ from fairsketch.streaming.items import (
     EnoughRead,
     admitted_prefix,
     last_epoch,
-    latest,
-    quarantine,
     read_item_lines,
-    read_log,
-    run,
-    run_all,
     save_or_check_spec,
-    start,
     threshold_reached,
-    valid_deliveries,
     write_epoch,
 )
-from fairsketch.streaming.received import SNAPSHOT_EVERY, ChangeLog, each_batch
-
-TRIGGER = "1 second"
+from fairsketch.streaming.received import ChangeLog, each_batch
 
 
 def _source(data_dir: str) -> str:
     return tables.table_path(data_dir, "stream_lines")
 
 
+def _lines(spark: SparkSession, data_dir: str, lines: DataFrame | None) -> DataFrame:
+    return read_item_lines(spark, _source(data_dir)) if lines is None else lines
+
+
 def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
     return state_dir or new_run_dir(spark, job)
 
@@ -80,47 +74,17 @@ def ingest_item_stream(
 # ------------------------------------------------------------------ exact counts
 
 
-def _item_counts(
-    spark: SparkSession,
-    data_dir: str,
-    state_dir: str,
-    available_now: bool,
-    after_batch: Callable[[DataFrame, int], None] | None = None,
-) -> DataFrame:
-    """Keep per-item counts as streaming state and upsert each batch's changes.
+def merge_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item").agg(F.sum("freq").alias("freq"), F.max("last_batch").alias("last_batch"))
 
-    ``after_batch(changed, epoch_id)`` runs after a micro-batch's changed
-    counts (``item, freq, last_batch``, new totals) are written.
-    """
-    lines = read_item_lines(spark, _source(data_dir))
-    counts = valid_deliveries(lines).groupBy("item").agg(
-        F.count(F.lit(1)).alias("freq"), F.max("batch_id").alias("last_batch")
-    )
-    log = f"{state_dir}/item_counts"
-
-    def per_batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, log, epoch_id)
-        if after_batch is not None:
-            after_batch(spark.read.parquet(f"{log}/epoch={int(epoch_id)}"), epoch_id)
-
-    q_bad = quarantine(lines, state_dir, available_now)
-    q = start(
-        counts,
-        f"{state_dir}/checkpoints/item_counts",
-        per_batch,
-        output_mode="update",
-        available_now=available_now,
-        processing_time=TRIGGER,
-    )
-    run_all([q, q_bad])
-    table = read_log(spark, log)
-    if table is None:
-        return spark.createDataFrame([], "item bigint, freq bigint, last_batch bigint")
-    return latest(table, ["item"], ["freq", "last_batch"])
 
+def item_counts(spark: SparkSession, state_dir: str) -> ChangeLog:
+    return ChangeLog(spark, f"{state_dir}/counts", "item long, freq long, last_batch long", merge_counts)
 
-def merge_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("item").agg(F.sum("freq").alias("freq"), F.max("last_batch").alias("last_batch"))
+
+def counts_of(items: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the item counts."""
+    return merge_counts(items.select("item", F.lit(1).cast("long").alias("freq"), F.col("batch_id").alias("last_batch")))
 
 
 def stream_item_frequencies(
@@ -136,15 +100,10 @@ def stream_item_frequencies(
     every so often, and when the job ends, they are merged into one snapshot.
     """
     state_dir = _state(spark, state_dir, "stream_item_frequencies")
-    counts = ChangeLog(spark, f"{state_dir}/counts", "item long, freq long, last_batch long", merge_counts)
-
-    def take(items: DataFrame, epoch_id: int) -> None:
-        one = items.select("item", F.lit(1).cast("long").alias("freq"), F.col("batch_id").alias("last_batch"))
-        counts.write(merge_counts(one), epoch_id)
-        if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            counts.snapshot(epoch_id)
-
-    each_batch(read_item_lines(spark, _source(data_dir)) if lines is None else lines, state_dir, take, available_now)
+    counts = item_counts(spark, state_dir)
+    each_batch(
+        _lines(spark, data_dir, lines), state_dir, lambda items, epoch_id: counts.add(counts_of(items), epoch_id), available_now
+    )
     return counts.snapshot()
 
 
@@ -162,31 +121,55 @@ def stream_distinct_count(
 
 
 def stream_top_k(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, state_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_K,
+    state_dir: str | None = None,
+    available_now: bool = True,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Running top-K heavy hitters by exact count, ties included.
+    """Running top-K heavy hitters by exact count, ties included: ``item, freq``.
 
     After every micro-batch the current top-K is written to
-    ``<state_dir>/top_k/epoch=<id>``. Counts only grow, so the new top-K lies
-    among the previous top-K and the items the micro-batch changed; each
-    micro-batch ranks just those rows, never the whole count table.
+    ``<state_dir>/top_k/epoch=<id>``. Counts only grow, so an item can enter it
+    only if its count reaches what was the K-th largest before. A Count-Min
+    sketch, which never underestimates, tells which of the micro-batch's items
+    may have; the stored counts are read for those alone, and mostly there are none.
     """
     if k <= 0:
         raise ValueError("k must be > 0")
     state_dir = _state(spark, state_dir, "stream_top_k")
-    top_log = f"{state_dir}/top_k"
-
-    def update_top(changed: DataFrame, epoch_id: int) -> None:
-        prev = last_epoch(spark, top_log, epoch_id)
-        fresh = changed.select("item", "freq")
-        cand = fresh if prev is None else fresh.unionByName(prev.join(fresh, "item", "left_anti"))
-        write_epoch(frequency.heavy_hitters(cand, k), top_log, epoch_id)
+    counts, top_log, cells_log = item_counts(spark, state_dir), f"{state_dir}/top_k", f"{state_dir}/cells"
+    filter_spec = SketchSpec.draw("entrants", 5, 8192, 7, 2_147_483_647)
+
+    def entrants(fresh: DataFrame, top: DataFrame, cells: DataFrame, epoch_id: int) -> DataFrame:
+        """Items outside the top-K before the micro-batch that may be in it now, with their counts."""
+        n, least = top.agg(F.count("*"), F.min("freq")).first()
+        others = fresh.join(F.broadcast(top), "item", "left_anti")
+        if n < k:  # the top-K held every item, so the others are new
+            return others
+        others = count_min_estimates(others.select("item"), cells, filter_spec).where(F.col("estimate") >= least)
+        write_epoch(others.select("item"), f"{state_dir}/entrants", epoch_id)
+        others = spark.read.schema("item long").parquet(f"{state_dir}/entrants/epoch={int(epoch_id)}")
+        if others.isEmpty():
+            return fresh.limit(0)
+        return counts.read(epoch_id + 1).join(others, "item", "left_semi").groupBy("item").agg(F.sum("freq").alias("freq"))
 
-    _item_counts(spark, data_dir, state_dir, available_now, update_top)
+    def take(items: DataFrame, epoch_id: int) -> None:
+        fresh = counts.add(counts_of(items), epoch_id).select("item", "freq")
+        cells, before = count_min_cells(fresh, filter_spec), last_epoch(spark, cells_log, epoch_id)
+        if before is not None:
+            cells = cells.union(before).groupBy("row_id", "bucket").agg(F.sum("value").alias("value"))
+        write_epoch(cells.coalesce(1), cells_log, epoch_id)
+        cells, top = spark.read.parquet(f"{cells_log}/epoch={int(epoch_id)}"), last_epoch(spark, top_log, epoch_id)
+        if top is not None:
+            stayed = top.union(fresh.join(F.broadcast(top), "item", "left_semi")).groupBy("item").agg(F.sum("freq").alias("freq"))
+            fresh = stayed.union(entrants(fresh, top, cells, epoch_id))
+        write_epoch(frequency.heavy_hitters(fresh, k), top_log, epoch_id)
+
+    each_batch(_lines(spark, data_dir, lines), state_dir, take, available_now)
     last = last_epoch(spark, top_log)
-    if last is None:
-        return spark.createDataFrame([], "item bigint, freq bigint")
-    return last
+    return spark.createDataFrame([], "item bigint, freq bigint") if last is None else last
 
 
 # ------------------------------------------------------------------ sketches
@@ -198,42 +181,34 @@ def stream_sketches(
     spec_id: str = DEFAULT_SPEC,
     state_dir: str | None = None,
     available_now: bool = True,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Count-Min and Count Sketch of the whole stream as bounded streaming state.
+    """Count-Min and Count Sketch of the whole stream: the non-zero cells, ``sketch, row_id, bucket, value``.
 
-    State is one counter per cell, at most 2*D*W rows. Returns the non-zero
-    cells: ``sketch, row_id, bucket, value``.
+    Sketches of parts of a stream add up to that of the whole, so each
+    micro-batch stores the cells of its own items, at most 2*D*W of them.
     """
     state_dir = _state(spark, state_dir, "stream_sketches")
     spec = load_specs(tables.hash_params(spark, data_dir), [spec_id])[spec_id]
     save_or_check_spec(spark, state_dir, spec)
-    lines = read_item_lines(spark, _source(data_dir))
-    h = hashed(valid_deliveries(lines).select("item"), [spec])
-    cells = F.array(
-        F.struct(F.lit("cm").alias("sketch"), F.col("cm_bucket").alias("bucket"), F.lit(1).cast("long").alias("v")),
-        F.struct(F.lit("cs").alias("sketch"), F.col("cs_bucket").alias("bucket"), F.col("cs_sign").alias("v")),
-    )
-    agg = h.select("row_id", F.inline(cells)).groupBy("sketch", "row_id", "bucket").agg(F.sum("v").alias("value"))
-    log = f"{state_dir}/cells"
-    q_bad = quarantine(lines, state_dir, available_now)
-    q = start(
-        agg,
-        f"{state_dir}/checkpoints/cells",
-        lambda df, eid: write_epoch(df, log, eid),
-        output_mode="update",
-        available_now=available_now,
-        processing_time=TRIGGER,
-    )
-    run_all([q, q_bad])
-    table = read_log(spark, log)
-    if table is None:
-        return spark.createDataFrame([], "sketch string, row_id int, bucket int, value bigint")
-    return latest(table, ["sketch", "row_id", "bucket"], ["value"]).where(F.col("value") != 0)
+    cells = ChangeLog(spark, f"{state_dir}/cells", "sketch string, row_id int, bucket int, value long",
+                      lambda df: df.groupBy("sketch", "row_id", "bucket").agg(F.sum("value").alias("value")))
+
+    def take(items: DataFrame, epoch_id: int) -> None:
+        found = sketch_cells(items.groupBy("item").agg(F.count("*").alias("freq")), [spec])
+        cells.add(found.select("sketch", "row_id", "bucket", "value"), epoch_id)
+
+    each_batch(_lines(spark, data_dir, lines), state_dir, take, available_now)
+    return cells.snapshot().where(F.col("value") != 0)
 
 
 # ------------------------------------------------------------------ threshold jobs
 
 
+def merge_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
+
+
 def admit_from_stream(
     lines: DataFrame,
     state_dir: str,
@@ -253,8 +228,7 @@ def admit_from_stream(
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
     spark, stop = lines.sparkSession, threading.Event()
-    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long",
-                      lambda df: df.groupBy("batch_id", "item").agg(F.sum("c").alias("c")))
+    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
     ledger = ChangeLog(spark, f"{state_dir}/ledger", "batch_id long, size long",
                        lambda df: df.groupBy("batch_id").agg(F.sum("size").alias("size")))
 
@@ -262,11 +236,8 @@ def admit_from_stream(
         if threshold_reached(ledger.read(epoch_id), threshold, source):
             stop.set()
             raise EnoughRead
-        stored = pairs.write(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
-        ledger.write(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
-        if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            ledger.snapshot(epoch_id)
-            pairs.snapshot(epoch_id)
+        stored = pairs.add(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
+        ledger.add(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
 
     each_batch(lines, state_dir, take, available_now, stop, seconds)
     return pairs.read(), ledger.read()
@@ -375,7 +346,11 @@ def stream_sketch_job(
 
 
 def stream_batch_profile(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    available_now: bool = True,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Size and distinct-item count of every batch, written as each batch completes.
 
@@ -387,45 +362,29 @@ def stream_batch_profile(
     Returns every batch's row.
     """
     state_dir = _state(spark, state_dir, "stream_batch_profile")
-    pairs_log, profile_log = f"{state_dir}/pairs", f"{state_dir}/batch_profile"
-    lines = read_item_lines(spark, _source(data_dir))
-
-    def profile(lo: int | None, hi: int | None) -> DataFrame:
-        pairs = spark.read.parquet(pairs_log)
-        if lo is not None:
-            pairs = pairs.where(F.col("batch_id") >= lo)
-        if hi is not None:
-            pairs = pairs.where(F.col("batch_id") < hi)
-        merged = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
-        return merged.groupBy("batch_id").agg(
+    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
+    progress = ChangeLog(spark, f"{state_dir}/progress", "max_batch long", lambda df: df.agg(F.max("max_batch").alias("max_batch")))
+
+    def high_water(before: int | None = None) -> int | None:
+        """The largest batch id stored, or stored before a micro-batch."""
+        return progress.read(before).agg(F.max("max_batch")).first()[0]
+
+    def profile(stored: DataFrame) -> DataFrame:
+        return merge_pairs(stored).groupBy("batch_id").agg(
             F.sum("c").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct")
         )
 
-    progress_log = f"{state_dir}/progress"
-
-    def high_water(epoch_id: int | None) -> int | None:
-        """The largest batch id stored by the epochs before ``epoch_id`` (all, if None)."""
-        log = read_log(spark, progress_log)
-        if log is None:
-            return None
-        if epoch_id is not None:
-            log = log.where(F.col("epoch") < int(epoch_id))
-        return log.agg(F.max("max_batch")).first()[0]
-
-    def per_batch(df: DataFrame, epoch_id: int) -> None:
-        before = high_water(epoch_id)
-        write_epoch(df.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), pairs_log, epoch_id)
-        here = spark.read.parquet(f"{pairs_log}/epoch={int(epoch_id)}").agg(F.max("batch_id")).first()[0]
-        seen = [v for v in (before, here) if v is not None]
-        now = max(seen) if seen else None
-        write_epoch(spark.createDataFrame([(now,)], "max_batch bigint"), progress_log, epoch_id)
+    def take(items: DataFrame, epoch_id: int) -> None:
+        found = pairs.add(items.groupBy("batch_id", "item").agg(F.count("*").alias("c")), epoch_id)
+        progress.add(found.agg(F.max("batch_id").alias("max_batch")), epoch_id)
+        before, now = high_water(epoch_id), high_water(epoch_id + 1)
         if now is not None and (before is None or now > before):
-            write_epoch(profile(before, now), profile_log, epoch_id)
-
-    q = start(valid_deliveries(lines), f"{state_dir}/checkpoints/pairs", per_batch, available_now=available_now, processing_time=TRIGGER)
-    run(q)
-    last = high_water(None)
-    if last is None:
-        return spark.createDataFrame([], "batch_id bigint, n_items bigint, n_distinct bigint")
-    profile(last, None).write.mode("overwrite").parquet(f"{state_dir}/batch_profile_last")
-    return profile(None, None)
+            complete = pairs.read(epoch_id + 1).where(F.col("batch_id") < now)
+            if before is not None:
+                complete = complete.where(F.col("batch_id") >= before)
+            write_epoch(profile(complete), f"{state_dir}/batch_profile", epoch_id)
+
+    each_batch(_lines(spark, data_dir, lines), state_dir, take, available_now)
+    stored = pairs.snapshot()
+    profile(stored.where(F.col("batch_id") == F.lit(high_water()))).write.mode("overwrite").parquet(f"{state_dir}/batch_profile_last")
+    return profile(stored)

@@ -63,6 +63,13 @@ class ChangeLog:
         write_epoch(rows, changes, epoch_id)
         return self.spark.read.schema(self.columns).parquet(f"{changes}/epoch={int(epoch_id)}")
 
+    def add(self, rows: DataFrame, epoch_id: int) -> DataFrame:
+        """``write``, and merge the table when enough micro-batches have added to it."""
+        stored = self.write(rows, epoch_id)
+        if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            self.snapshot(epoch_id)
+        return stored
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a micro-batch, with one or more rows for what ``merge`` joins."""
         upto, folder = self._snapshot(before)
@@ -147,9 +154,7 @@ def each_batch(
             told = [c for c in ("seq", "batch_id", "arrived_at", "value") if c in rows.columns]
             write_epoch(rows.where("item is null").select(*told), f"{state_dir}/quarantine", epoch_id)
             if "seq" in rows.columns:
-                seen.write(number_ranges(rows), epoch_id)
-                if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-                    seen.snapshot(epoch_id)
+                seen.add(number_ranges(rows), epoch_id)
         finally:
             rows.unpersist()
 

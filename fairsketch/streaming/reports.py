@@ -14,23 +14,12 @@ from pyspark.sql.window import Window
 from fairsketch.operators.sketches import SketchSpec, count_min_cells, count_min_estimates
 from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources import tables
-from fairsketch.streaming.items import (
-    last_epoch,
-    latest,
-    quarantine,
-    read_item_lines,
-    read_log,
-    run_all,
-    save_or_check_spec,
-    start,
-    valid_deliveries,
-    write_epoch,
-)
-from fairsketch.streaming.received import each_batch
-
-TRIGGER = "1 second"
+from fairsketch.streaming.items import last_epoch, read_item_lines, save_or_check_spec, write_epoch
+from fairsketch.streaming.received import ChangeLog, each_batch
+
 PRIME = 2_147_483_647
 SPAN = 600
+TREND_COLUMNS = "window_start timestamp, item long, freq long, prev_freq long, rise long"
 
 
 def _received(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +102,16 @@ def rising_items(counts: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _merge_windows(counts: DataFrame) -> DataFrame:
+    """Counts per window and item, in order of the windows, so that readers of a span can skip the rest of a file."""
+    return counts.groupBy("window_start", "item").agg(F.sum("freq").alias("freq")).sortWithinPartitions("window_start")
+
+
+def _latest_trends(trends: DataFrame) -> DataFrame:
+    last = F.max("as_of").over(Window.partitionBy("window_start"))
+    return trends.withColumn("last", last).where(F.col("as_of") == F.col("last")).drop("last")
+
+
 def trending_items_job(
     spark: SparkSession,
     data_dir: str,
@@ -124,36 +123,30 @@ def trending_items_job(
     """Per ten minutes of sending time, the items whose count rose most: ``window_start, item, freq, prev_freq, rise``.
 
     A line counts in the window it was sent in, however late it arrives. Each
-    micro-batch writes the windows it touched, and the ones after them, anew to
-    ``<state_dir>/trends``; lines without a sending time are left out.
+    micro-batch finds the trends of the windows it touched, and of the ones
+    after them, anew; of the stored counts it reads the span around these.
+    ``<state_dir>/trends`` keeps each window's latest. Lines without a sending
+    time are left out.
     """
     if k <= 0:
         raise ValueError("k must be > 0")
     state_dir = state_dir or new_run_dir(spark, "trending_items_job")
-    counts_log, windows_log, trends_log = (f"{state_dir}/{n}" for n in ("window_counts", "windows", "trends"))
-    lines = _received(spark, data_dir) if lines is None else lines
-    window = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / SPAN) * SPAN)
-    sent = valid_deliveries(lines, ("seq", "emitted_at")).where("emitted_at is not null")
-    counts = sent.groupBy(window.alias("window_start"), "item").agg(F.count(F.lit(1)).alias("freq"))
-
-    def per_batch(changed: DataFrame, epoch_id: int) -> None:
-        write_epoch(changed, counts_log, epoch_id)
-        touched = spark.read.parquet(f"{counts_log}/epoch={int(epoch_id)}").select("window_start").distinct()
-        write_epoch(touched.union(touched.select(_shifted(1))).distinct().coalesce(1), windows_log, epoch_id)
-        touched = spark.read.parquet(f"{windows_log}/epoch={int(epoch_id)}")
+    counts = ChangeLog(spark, f"{state_dir}/window_counts", "window_start timestamp, item long, freq long", _merge_windows)
+    trends = ChangeLog(spark, f"{state_dir}/trends", f"{TREND_COLUMNS}, as_of long", _latest_trends)
+    window = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / SPAN) * SPAN).alias("window_start")
+
+    def take(items: DataFrame, epoch_id: int) -> None:
+        sent = items.where("emitted_at is not null").select(window, "item", F.lit(1).cast("long").alias("freq"))
+        touched = counts.add(_merge_windows(sent), epoch_id).select("window_start").distinct()
+        touched = touched.union(touched.select(_shifted(1))).distinct().checkpoint()
+        first, last = touched.agg(F.min(_shifted(-1)), F.max("window_start")).first()
+        if first is None:
+            return
+        near = counts.read(epoch_id + 1).where(F.col("window_start").between(first, last))
         needed = touched.union(touched.select(_shifted(-1))).distinct()
-        log = read_log(spark, counts_log).where(F.col("epoch") <= int(epoch_id)).join(needed, "window_start", "left_semi")
-        rising = rising_items(latest(log, ["window_start", "item"], ["freq"]), k)
-        write_epoch(rising.join(touched, "window_start", "left_semi"), trends_log, epoch_id)
-
-    run_all([
-        start(counts, f"{state_dir}/checkpoints/window_counts", per_batch, output_mode="update",
-              available_now=available_now, processing_time=TRIGGER),
-        quarantine(lines, state_dir, available_now),
-    ])
-    windows, trends = read_log(spark, windows_log), read_log(spark, trends_log)
-    if windows is None or trends is None:
-        return spark.createDataFrame([], "window_start timestamp, item bigint, freq bigint, prev_freq bigint, rise bigint")
-    # A window's trends are those of the last micro-batch that touched it, also where it left none.
-    current = windows.groupBy("window_start").agg(F.max("epoch").alias("epoch"))
-    return trends.join(current, ["window_start", "epoch"], "left_semi").drop("epoch")
+        rising = rising_items(_merge_windows(near.join(needed, "window_start", "left_semi")), k)
+        # A touched window without any rising item is kept as a row without one, which replaces its earlier trends.
+        trends.add(touched.join(rising, "window_start", "left").withColumn("as_of", F.lit(epoch_id).cast("long")), epoch_id)
+
+    each_batch(_received(spark, data_dir) if lines is None else lines, state_dir, take, available_now)
+    return trends.snapshot().where("item is not null").drop("as_of")
