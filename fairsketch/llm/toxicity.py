@@ -32,8 +32,11 @@ WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 MAX_LABELLED = 20_000
 MAX_TERMS = 4096
-#: A term that shows so much by chance is expected in none of some ten million.
-MIN_EVIDENCE = 28
+#: Terms that may get into the lexicons by chance. The more terms are judged, the more evidence each has to show.
+CHANCE_TERMS = 10
+#: Rarer terms can't show enough evidence, so they don't count as judged.
+MIN_SEEN = 5
+LEAST_EVIDENCE = 11
 LEXICONS = 12
 MAX_REMEMBERED = 500_000
 
@@ -161,7 +164,10 @@ def fit_toxicity(
         F.col("t") * F.log(F.greatest("t", F.lit(1)) / (seen * usual))
         + F.col("c") * F.log(F.greatest("c", F.lit(1)) / (seen * (1 - usual)))
     )
-    telling = counts.where((odds >= 2.5) & (evidence >= MIN_EVIDENCE))
+    judged = saved(counts.where(seen >= MIN_SEEN), "judged_terms")
+    # By chance, evidence of x shows in about one of exp(x / 2) terms.
+    least = max(LEAST_EVIDENCE, 2 * math.log(max(1, judged.count()) / CHANCE_TERMS))
+    telling = judged.where((odds >= 2.5) & (evidence >= least))
     lexicon = [r.term for r in telling.orderBy(F.desc("t"), "term").limit(MAX_TERMS).collect()]
     if not lexicon:
         return ToxicityModel()
