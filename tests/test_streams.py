@@ -310,3 +310,17 @@ def test_spec_reports_have_a_row_per_spec_on_an_empty_stream(spark, scratch_dir)
     checked = plans.count_min_guarantee_check(spark, str(folder)).collect()
     assert len(compared) == len(checked) == n
     assert {r["n_heavy"] for r in compared} == {r["n_distinct"] for r in checked} == {0}
+
+
+def test_stream_top_k_lets_items_in_by_their_whole_count(spark, scratch_dir):
+    """An item enters the top-K by what it gathered in several runs, and invalid lines alone change nothing."""
+    state = f"{scratch_dir}/state"
+    # Made-up values per run: 5 trails at first and overtakes 9 later.
+    runs = [["9"] * 4 + ["5"] * 3 + ["1"], ["abc"], ["5"] * 2 + ["7"] * 2, ["7"] * 3]
+    tops = []
+    for n, values in enumerate(runs):
+        spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.mode("append").text(f"{scratch_dir}/lines")
+        lines = spark.readStream.text(f"{scratch_dir}/lines")
+        found = stream_jobs.stream_top_k(spark, "", 1, state_dir=state, lines=lines)
+        tops.append(sorted(tuple(r) for r in found.select("item", "freq").collect()))
+    assert tops == [[(9, 4)], [(9, 4)], [(5, 5)], [(5, 5), (7, 5)]]
