@@ -47,11 +47,11 @@ def sketch_growth_job(
     state_dir = state_dir or new_run_dir(spark, "sketch_growth_job")
     spec = SketchSpec.draw("drawn", depth, width, seed)
     save_or_check_spec(spark, state_dir, spec)
-    source = None
+    source = backlog = None
     if lines is None:
-        lines = read_item_lines(spark, tables.table_path(data_dir, "stream_lines"), max_files_per_trigger=1)
-        source = tables.stream_lines(spark, data_dir)
-    pairs, ledger = admit_from_stream(lines, state_dir, thresholds[-1], available_now, seconds, source)
+        path, source = tables.table_path(data_dir, "stream_lines"), tables.stream_lines(spark, data_dir)
+        lines, backlog = read_item_lines(spark, path, max_files_per_trigger=1), read_item_lines(spark, path)
+    pairs, ledger = admit_from_stream(lines, state_dir, thresholds[-1], available_now, seconds, source, backlog)
 
     # The first threshold that admits a batch; all higher ones do too.
     sizes = running_before(ledger.groupBy("batch_id").agg(F.sum("size").alias("size")), "batch_id", "size")

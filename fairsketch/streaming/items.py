@@ -25,8 +25,8 @@ from fairsketch.operators.sketches import SketchSpec, specs_to_df
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, classify_item_lines
 
 
-#: Bytes of stored lines that one micro-batch takes from a backlog.
-MAX_BYTES = 4 << 30
+#: Bytes of stored lines that one micro-batch takes from a backlog. What a task holds in memory grows with it.
+MAX_BYTES = 256 << 20
 
 
 def source_path(path: str) -> str:
@@ -184,5 +184,8 @@ def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame | Non
         return False
     if source is None:
         return True
-    received = classify_item_lines(source.where(F.col("batch_id") <= row["last_admitted"]))
-    return received.where(F.col("item").isNotNull()).select("seq").distinct().count() == row["total"]
+    received = classify_item_lines(source.where(F.col("batch_id") <= row["last_admitted"])).where(F.col("item").isNotNull())
+    # Mostly whole batches are missing, and the first line of one settles it.
+    if not received.join(F.broadcast(ledger.select("batch_id").distinct()), "batch_id", "left_anti").isEmpty():
+        return False
+    return received.select("seq").distinct().count() == row["total"]

@@ -16,6 +16,7 @@ until stopped (or, for threshold jobs, until the threshold is reached).
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,6 +217,7 @@ def admit_from_stream(
     available_now: bool = True,
     seconds: float | None = None,
     source: DataFrame | None = None,
+    backlog: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Take batches from a stream until those before hold ``threshold`` items; return what was stored.
 
@@ -223,23 +225,38 @@ def admit_from_stream(
     (``batch_id, size``), both with several rows for the same where lines came
     in several micro-batches. What the stream has beyond is left for a later run
     with a higher threshold. ``source`` has the same lines as a table, if there
-    is one and they may come in another order than their batches.
+    is one and they may come in another order than their batches. ``backlog`` is
+    the same stream in larger micro-batches: all but the first two are read from
+    there. It takes two to reach a threshold, as a batch is complete once a later
+    one has begun.
     """
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
-    spark, stop = lines.sparkSession, threading.Event()
+    spark, began = lines.sparkSession, time.monotonic()
     pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
     ledger = ChangeLog(spark, f"{state_dir}/ledger", "batch_id long, size long",
                        lambda df: df.groupBy("batch_id").agg(F.sum("size").alias("size")))
 
-    def take(items: DataFrame, epoch_id: int) -> None:
-        if threshold_reached(ledger.read(epoch_id), threshold, source):
-            stop.set()
-            raise EnoughRead
-        stored = pairs.add(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
-        ledger.add(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
-
-    each_batch(lines, state_dir, take, available_now, stop, seconds)
+    def read(lines: DataFrame, only_two: bool = False) -> bool:
+        """Take micro-batches, or only two; tells whether those two were taken."""
+        stop, taken = threading.Event(), []
+
+        def take(items: DataFrame, epoch_id: int) -> None:
+            if threshold_reached(ledger.read(epoch_id), threshold, source):
+                stop.set()
+                raise EnoughRead
+            stored = pairs.add(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
+            ledger.add(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
+            taken.append(epoch_id)
+            if only_two and len(taken) == 2:
+                stop.set()
+
+        left = None if seconds is None else max(0.0, seconds - (time.monotonic() - began))
+        each_batch(lines, state_dir, take, available_now, stop, left)
+        return only_two and len(taken) == 2
+
+    if read(lines, only_two=backlog is not None):
+        read(backlog)
     return pairs.read(), ledger.read()
 
 
@@ -249,15 +266,16 @@ def _admitted(
     state_dir: str,
     threshold: int,
     available_now: bool,
-    max_files_per_trigger: int,
+    max_files_per_trigger: int | None,
     lines: DataFrame | None,
     seconds: float | None,
 ) -> tuple[DataFrame, DataFrame]:
     """The admitted batches (``batch_id, size, n_distinct``) and their items' counts (``batch_id, item, c``)."""
-    source = None
+    source = backlog = None
     if lines is None:
-        lines, source = read_item_lines(spark, _source(data_dir), max_files_per_trigger), tables.stream_lines(spark, data_dir)
-    pairs, ledger = admit_from_stream(lines, state_dir, threshold, available_now, seconds, source)
+        lines, source = read_item_lines(spark, _source(data_dir), max_files_per_trigger or 1), tables.stream_lines(spark, data_dir)
+        backlog = None if max_files_per_trigger else read_item_lines(spark, _source(data_dir))
+    pairs, ledger = admit_from_stream(lines, state_dir, threshold, available_now, seconds, source, backlog)
     admitted = admitted_prefix(ledger, threshold).where("admitted").select("batch_id")
     pairs = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c")).join(admitted, "batch_id", "left_semi")
     batches = pairs.groupBy("batch_id").agg(F.sum("c").cast("long").alias("size"), F.count(F.lit(1)).alias("n_distinct"))
@@ -271,16 +289,18 @@ def stream_distinct_job(
     threshold: int = DEFAULT_THRESHOLD,
     state_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     lines: DataFrame | None = None,
     seconds: float | None = None,
 ) -> DataFrame:
     """Admit batches up to a threshold; report length, distinct count, largest item, batches.
 
     ``lines`` is any stream of text lines (column ``value``), by default the
-    stored one. Of that, each micro-batch takes ``max_files_per_trigger`` files,
-    so the job reads little more than the threshold asks for, however long the
-    backlog. With ``seconds`` it reports what has arrived when the time is up.
+    stored one. Of that, the first two micro-batches take one file each, which is
+    enough for a low threshold if files come in order, and later ones take many,
+    as a long backlog would take long file by file. With ``max_files_per_trigger``
+    each takes that many. With ``seconds`` it reports what has arrived when the
+    time is up.
     Run again with the same ``state_dir``, it goes on where it stopped.
     """
     state_dir = _state(spark, state_dir, "stream_distinct_job")
@@ -315,7 +335,7 @@ def stream_sketch_job(
     k: int = DEFAULT_K,
     state_dir: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     lines: DataFrame | None = None,
     seconds: float | None = None,
     depth: int | None = None,
