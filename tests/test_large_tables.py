@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from fairsketch.streaming import jobs
 from fairsketch.streaming.growth import sketch_growth_job
 from tests.test_received_streams import _lines
 from tests.test_streams import _write_stream
@@ -26,3 +27,10 @@ def test_a_growth_job_reads_a_backlog_of_many_files_in_few_micro_batches(spark,
     rows = sketch_growth_job(spark, _backlog(spark, scratch_dir), thresholds=(5, 75), state_dir=state).collect()
     assert sorted((r["threshold"], r["n_items"]) for r in rows) == [(5, 10), (75, 80)]
     assert _micro_batches(state) <= 4
+
+
+def test_a_distinct_job_reads_a_backlog_of_many_files_in_few_micro_batches(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    row = jobs.stream_distinct_job(spark, _backlog(spark, scratch_dir), threshold=5, state_dir=state).first()
+    assert tuple(row) == (10, 10, 9, 1)
+    assert _micro_batches(state) <= 4
