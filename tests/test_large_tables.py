@@ -34,3 +34,10 @@ def test_a_distinct_job_reads_a_backlog_of_many_files_in_few_micro_batches(spark
     row = jobs.stream_distinct_job(spark, _backlog(spark, scratch_dir), threshold=5, state_dir=state).first()
     assert tuple(row) == (10, 10, 9, 1)
     assert _micro_batches(state) <= 4
+
+
+def test_a_sketch_job_reads_a_backlog_of_many_files_in_few_micro_batches(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    row = jobs.stream_sketch_job(spark, _backlog(spark, scratch_dir), threshold=5, state_dir=state, depth=3).first()
+    assert (row["n_items"], row["n_distinct"]) == (10, 10)
+    assert _micro_batches(state) <= 4
