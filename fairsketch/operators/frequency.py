@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsketch.functions.spreading import spread
 from fairsketch.sources.item_lines import classify_item_lines
 
 
@@ -54,13 +55,14 @@ def heavy_hitters(freqs: DataFrame, k: int) -> DataFrame:
     return top_k_with_ties(freqs, "freq", k).select("item", "freq")
 
 
-def batch_profile(items: DataFrame) -> DataFrame:
+def batch_profile(items: DataFrame, n_rows: int = 0) -> DataFrame:
     """Per micro-batch with items: ``batch_id, n_items, n_distinct``.
 
     Reduced first to one row per (batch, item), so a batch holding most of
-    the stream is still split over many tasks.
+    the stream is still split over many tasks: more of them for a large
+    stream, if ``n_rows`` tells about how many items there are.
     """
-    per_item = items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c"))
+    per_item = spread(items, n_rows, "batch_id", "item").groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c"))
     return per_item.groupBy("batch_id").agg(
         F.sum("c").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct")
     )
@@ -106,7 +108,7 @@ def item_line_rejects(lines: DataFrame) -> DataFrame:
     ``n_rows = n_replayed + n_invalid + n_valid``.
     """
     per_seq = (
-        classify_item_lines(lines)
+        spread(classify_item_lines(lines).select("batch_id", "seq", "item"), lines.count(), "batch_id", "seq")
         .groupBy("batch_id", "seq")
         .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("item").isNotNull().cast("int")).alias("valid"))
     )

@@ -97,7 +97,7 @@ def item_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and distinct-item count of every batch with valid items."""
-    return frequency.batch_profile(_items(spark, data_dir))
+    return frequency.batch_profile(_items(spark, data_dir), tables.stream_lines(spark, data_dir).count())
 
 
 def admit_batches(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairsketch.functions.parsing import strict_long
+from fairsketch.functions.spreading import spread
 
 STREAM_LINES_SCHEMA = T.StructType(
     [
@@ -36,12 +37,8 @@ def classify_item_lines(lines: DataFrame, value_col: str = "value") -> DataFrame
 
 def parse_items(lines: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with a valid value: ``seq, batch_id, arrived_at, item``."""
-    return (
-        classify_item_lines(lines)
-        .where(F.col("item").isNotNull())
-        .select("seq", "batch_id", "arrived_at", "item")
-        .dropDuplicates(["seq"])
-    )
+    valid = classify_item_lines(lines).where(F.col("item").isNotNull()).select("seq", "batch_id", "arrived_at", "item")
+    return spread(valid, lines.count(), "seq").dropDuplicates(["seq"])
 
 
 def items(lines: DataFrame) -> DataFrame:

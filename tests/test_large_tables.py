@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from fairsketch.functions import spreading
+from fairsketch.operators import frequency
+from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, parse_items
 from fairsketch.streaming import jobs
 from fairsketch.streaming.growth import sketch_growth_job
 from tests.test_received_streams import _lines
@@ -41,3 +47,24 @@ def test_a_sketch_job_reads_a_backlog_of_many_files_in_few_micro_batches(spark,
     row = jobs.stream_sketch_job(spark, _backlog(spark, scratch_dir), threshold=5, state_dir=state, depth=3).first()
     assert (row["n_items"], row["n_distinct"]) == (10, 10)
     assert _micro_batches(state) <= 4
+
+
+@pytest.fixture()
+def few_rows_per_task(monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 20)
+
+
+def _parts(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def _many_lines(spark):
+    return spark.createDataFrame([x for b in range(100) for x in _lines(b, [1, 1, *range(28)], 30 * b)], STREAM_LINES_SCHEMA)
+
+
+def test_a_large_stream_is_deduplicated_and_profiled_in_many_tasks(spark, few_rows_per_task):
+    lines = _many_lines(spark)
+    items = parse_items(lines.union(lines.where("batch_id = 7")))
+    assert _parts(items) > 80
+    got = frequency.batch_profile(items.select("batch_id", "item"), 3000).collect()
+    assert sorted(tuple(r) for r in got) == [(b, 30, 28) for b in range(100)]
