@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -28,6 +28,8 @@ SNAPSHOT_EVERY = 32
 #: Delivery numbers in a row that share a block: ranges of seen numbers are kept, and joined, by block.
 SEQ_BITS = 12
 TRIGGER = "1 second"
+#: What is read of every line, and told of an invalid one.
+LINE_COLUMNS = ("seq", "batch_id", "arrived_at", "value")
 
 
 class ChangeLog:
@@ -129,15 +131,18 @@ def each_batch(
     available_now: bool = True,
     stop: threading.Event | None = None,
     seconds: float | None = None,
+    keep: Sequence[str] = (),
 ) -> None:
     """Give ``take`` the new valid items of every micro-batch, and its number.
 
-    Items come with all columns of ``lines`` and ``item``. Invalid lines go to
+    Items come with ``item``, those of ``LINE_COLUMNS`` that ``lines`` has and
+    the further ones named in ``keep``; no others are read. Invalid lines go to
     ``<state_dir>/quarantine``, also once each. The lines are read once for
     both. The stream ends when ``stop`` is set or after ``seconds``; a
     micro-batch that begins later is left for the next run.
     """
     spark = lines.sparkSession
+    lines = lines.select(*[c for c in lines.columns if c in (*LINE_COLUMNS, *keep)])
     seen = seen_numbers(spark, f"{state_dir}/seen")
     stop = stop or threading.Event()
 
@@ -151,7 +156,7 @@ def each_batch(
         rows = classify_item_lines(df.withColumn("value", F.col("value").cast("string"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             take(rows.where("item is not null"), epoch_id)
-            told = [c for c in ("seq", "batch_id", "arrived_at", "value") if c in rows.columns]
+            told = [c for c in LINE_COLUMNS if c in rows.columns]
             write_epoch(rows.where("item is null").select(*told), f"{state_dir}/quarantine", epoch_id)
             if "seq" in rows.columns:
                 seen.add(number_ranges(rows), epoch_id)

@@ -148,5 +148,5 @@ def trending_items_job(
         # A touched window without any rising item is kept as a row without one, which replaces its earlier trends.
         trends.add(touched.join(rising, "window_start", "left").withColumn("as_of", F.lit(epoch_id).cast("long")), epoch_id)
 
-    each_batch(_received(spark, data_dir) if lines is None else lines, state_dir, take, available_now)
+    each_batch(_received(spark, data_dir) if lines is None else lines, state_dir, take, available_now, keep=["emitted_at"])
     return trends.snapshot().where("item is not null").drop("as_of")

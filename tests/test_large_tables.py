@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fairsketch.functions import spreading
-from fairsketch.operators import frequency
+from fairsketch.operators import frequency, seeding
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, parse_items
-from fairsketch.streaming import jobs
+from fairsketch.streaming import items as stream_items
+from fairsketch.streaming import jobs, received
 from fairsketch.streaming.growth import sketch_growth_job
 from tests.test_received_streams import _lines
 from tests.test_streams import _write_stream
@@ -68,3 +70,37 @@ def test_a_large_stream_is_deduplicated_and_profiled_in_many_tasks(spark, few_ro
     assert _parts(items) > 80
     got = frequency.batch_profile(items.select("batch_id", "item"), 3000).collect()
     assert sorted(tuple(r) for r in got) == [(b, 30, 28) for b in range(100)]
+
+
+def test_seeding_keeps_many_points_in_many_parts(spark, few_rows_per_task):
+    points = spark.range(3000).selectExpr("id AS point_id", "array(double(id % 7), double(id % 5)) AS point").coalesce(2)
+    assert _parts(seeding._vectors(points, "point")) > 80
+    assert seeding.parallel_init_centroids(points, 4, 1).count() == 4
+
+
+def test_library_rounds_find_the_same_clusters_in_many_parts(spark, few_rows_per_task):
+    points = spark.range(3000).selectExpr("id AS point_id", "array(double(id % 2) * 100, 1D) AS point").coalesce(2)
+    assert _parts(seeding._vectors(points, "point")) > 80
+    got = seeding.standard_kmeans(points, 2, 5, 1).collect()
+    assert sorted(tuple(r["center"]) for r in got) == [(0.0, 1.0), (100.0, 1.0)]
+
+
+class _Started(Exception):
+    """Carries the stream that a job would read."""
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.ingest_item_stream,
+    ],
+)
+def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch_dir, monkeypatch, job):
+    def start(lines, *_, **__):
+        raise _Started(lines)
+
+    monkeypatch.setattr(received, "start", start)
+    with pytest.raises(_Started) as told:
+        job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", state_dir=f"{scratch_dir}/state")
+    assert told.value.args[0].columns == ["seq", "batch_id", "arrived_at", "value"]
+    assert stream_items.MAX_BYTES <= 256 << 20
