@@ -14,6 +14,7 @@ from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, parse_items
 from fairsketch.streaming import items as stream_items
 from fairsketch.streaming import jobs, received
 from fairsketch.streaming.growth import sketch_growth_job
+from fairsketch.streaming.rolling import rolling_distinct_job
 from tests.test_received_streams import _lines
 from tests.test_streams import _write_stream
 
@@ -93,6 +94,7 @@ class _Started(Exception):
     "job",
     [
         jobs.ingest_item_stream,
+        rolling_distinct_job,
     ],
 )
 def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch_dir, monkeypatch, job):
