@@ -96,6 +96,7 @@ class _Started(Exception):
         jobs.ingest_item_stream,
         rolling_distinct_job,
         jobs.stream_batch_profile,
+        jobs.stream_distinct_count,
     ],
 )
 def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch_dir, monkeypatch, job):
