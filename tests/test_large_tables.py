@@ -97,6 +97,7 @@ class _Started(Exception):
         rolling_distinct_job,
         jobs.stream_batch_profile,
         jobs.stream_distinct_count,
+        jobs.stream_item_frequencies,
     ],
 )
 def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch_dir, monkeypatch, job):
