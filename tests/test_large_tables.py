@@ -98,6 +98,7 @@ class _Started(Exception):
         jobs.stream_batch_profile,
         jobs.stream_distinct_count,
         jobs.stream_item_frequencies,
+        jobs.stream_sketches,
     ],
 )
 def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch_dir, monkeypatch, job):
