@@ -110,3 +110,11 @@ def test_stream_jobs_read_needed_columns_in_bounded_micro_batches(spark, scratch
         job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", state_dir=f"{scratch_dir}/state")
     assert told.value.args[0].columns == ["seq", "batch_id", "arrived_at", "value"]
     assert stream_items.MAX_BYTES <= 256 << 20
+
+
+def test_a_large_stream_is_validated_in_many_tasks(spark, few_rows_per_task, capsys):
+    lines = _many_lines(spark)
+    report = frequency.item_line_rejects(lines.union(lines.where("batch_id = 7")))
+    assert sorted(tuple(r) for r in report.collect()) == [(b, 60 if b == 7 else 30, 30 if b == 7 else 0, 0, 30) for b in range(100)]
+    report.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
