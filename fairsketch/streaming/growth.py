@@ -11,8 +11,8 @@ from fairsketch.operators.admission import running_before
 from fairsketch.operators.sketches import SketchSpec
 from fairsketch.plans.workspace import new_run_dir
 from fairsketch.sources import tables
-from fairsketch.streaming.items import read_item_lines, save_or_check_spec
-from fairsketch.streaming.jobs import admit_from_stream, with_errors
+from fairsketch.streaming.items import save_or_check_spec
+from fairsketch.streaming.jobs import admit_from_stream, stored_streams, with_errors
 
 THRESHOLDS = (10**3, 10**4, 10**5, 10**6, 10**7)
 COLUMNS = (
@@ -47,11 +47,11 @@ def sketch_growth_job(
     state_dir = state_dir or new_run_dir(spark, "sketch_growth_job")
     spec = SketchSpec.draw("drawn", depth, width, seed)
     save_or_check_spec(spark, state_dir, spec)
-    source = backlog = None
+    streams, source = [lines], None
     if lines is None:
-        path, source = tables.table_path(data_dir, "stream_lines"), tables.stream_lines(spark, data_dir)
-        lines, backlog = read_item_lines(spark, path, max_files_per_trigger=1), read_item_lines(spark, path)
-    pairs, ledger = admit_from_stream(lines, state_dir, thresholds[-1], available_now, seconds, source, backlog)
+        source = tables.stream_lines(spark, data_dir)
+        streams = stored_streams(spark, data_dir, thresholds[-1], source, available_now)
+    pairs, ledger = admit_from_stream(streams, state_dir, thresholds[-1], available_now, seconds, source)
 
     # The first threshold that admits a batch; all higher ones do too.
     sizes = running_before(ledger.groupBy("batch_id").agg(F.sum("size").alias("size")), "batch_id", "size")

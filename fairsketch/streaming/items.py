@@ -12,15 +12,18 @@ State that jobs read back lives in folders under a state directory:
 
 from __future__ import annotations
 
+import re
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairsketch.operators.admission import running_before
 from fairsketch.operators.sketches import SketchSpec, specs_to_df
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, classify_item_lines
 
@@ -41,13 +44,19 @@ def source_path(path: str) -> str:
     return path
 
 
-def read_item_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_item_lines(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, files: Iterable[str] | None = None
+) -> DataFrame:
     """The received lines as a streaming DataFrame with a fixed schema.
 
     A micro-batch takes so many files, or else files of up to ``MAX_BYTES``,
-    however long the backlog is.
+    however long the backlog is. With ``files`` only those of these names are
+    read; the others are left for a later run, however old they are by then.
     """
-    reader = spark.readStream.schema(STREAM_LINES_SCHEMA)
+    reader = spark.readStream.schema(STREAM_LINES_SCHEMA).option("maxFileAge", "36500d")
+    if files is not None:
+        names = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) for name in files]
+        reader = reader.option("pathGlobFilter", f"{{{','.join(names)}}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
@@ -69,6 +78,22 @@ def read_item_stream(spark: SparkSession, fmt: str = "text", **options: str) ->
     return parsed.where(F.col("item").isNotNull())
 
 
+def files_of_first_batches(source: DataFrame, n_lines: int) -> list[str] | None:
+    """The names of the files that hold the first batches, up to ``n_lines`` lines and the end of a batch.
+
+    None if the whole table has no more lines than that.
+    """
+    held = source.groupBy("batch_id", F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        sizes = running_before(held.groupBy("batch_id").agg(F.sum("n").alias("size")), "batch_id", "size")
+        beyond = sizes.where(F.col("before") >= F.lit(int(n_lines))).agg(F.min("batch_id")).first()[0]
+        if beyond is None:
+            return None
+        return sorted(unquote(r["file"]) for r in held.where(F.col("batch_id") < beyond).select("file").distinct().collect())
+    finally:
+        held.unpersist()
+
+
 # ------------------------------------------------------------------ logs
 
 
@@ -160,8 +185,6 @@ def save_or_check_spec(spark: SparkSession, state_dir: str, spec: SketchSpec) ->
 
 def admitted_prefix(ledger: DataFrame, threshold: int) -> DataFrame:
     """Admission over a per-batch ledger (``batch_id, size``), summed across micro-batches."""
-    from fairsketch.operators.admission import running_before
-
     sizes = ledger.groupBy("batch_id").agg(F.sum("size").alias("size"))
     return running_before(sizes, "batch_id", "size").withColumn("admitted", F.col("before") < F.lit(int(threshold)))
 
@@ -180,7 +203,11 @@ def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame | Non
         F.max(F.when(F.col("admitted"), F.col("batch_id"))).alias("last_admitted"),
         F.max("batch_id").alias("last_seen"),
     ).first()
-    if row["total"] is None or row["total"] < threshold or row["last_seen"] <= row["last_admitted"]:
+    if row["total"] is None or row["total"] < threshold:
+        return False
+    if row["last_seen"] <= row["last_admitted"] and (
+        source is None or source.where(F.col("batch_id") > row["last_admitted"]).isEmpty()
+    ):
         return False
     if source is None:
         return True

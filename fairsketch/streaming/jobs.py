@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from fairsketch.sources import tables
 from fairsketch.streaming.items import (
     EnoughRead,
     admitted_prefix,
+    files_of_first_batches,
     last_epoch,
     read_item_lines,
     save_or_check_spec,
@@ -210,53 +212,74 @@ def merge_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c"))
 
 
+def stored_streams(
+    spark: SparkSession, data_dir: str, threshold: int, source: DataFrame, available_now: bool = True
+) -> Iterator[DataFrame]:
+    """The stored lines as streams for ``admit_from_stream``; ``source`` is the same as a table.
+
+    The files may lie in any order. Of those that are there, the ones that hold
+    the first batches are read first, as many as the threshold needs, and twice
+    the lines each time that was too little. A live job begins file by file.
+    """
+    path, n_lines = _source(data_dir), threshold + threshold // 8  # some lines are invalid or replays
+    if not available_now:
+        yield read_item_lines(spark, path, max_files_per_trigger=1)
+    while available_now and (files := files_of_first_batches(source, n_lines)) is not None:
+        yield read_item_lines(spark, path, files=files)
+        n_lines *= 2
+    yield read_item_lines(spark, path)
+
+
 def admit_from_stream(
-    lines: DataFrame,
+    streams: Iterable[DataFrame],
     state_dir: str,
     threshold: int,
     available_now: bool = True,
     seconds: float | None = None,
     source: DataFrame | None = None,
-    backlog: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Take batches from a stream until those before hold ``threshold`` items; return what was stored.
 
     Gives the items of each batch (``batch_id, item, c``) and the batches' sizes
     (``batch_id, size``), both with several rows for the same where lines came
     in several micro-batches. What the stream has beyond is left for a later run
-    with a higher threshold. ``source`` has the same lines as a table, if there
-    is one and they may come in another order than their batches. ``backlog`` is
-    the same stream in larger micro-batches: all but the first two are read from
-    there. It takes two to reach a threshold, as a batch is complete once a later
-    one has begun.
+    with a higher threshold. ``streams`` are ways to read the same stream; each
+    goes on where the one before ended. A live job leaves all but the last after
+    two micro-batches: it takes two to reach a threshold, as a batch is complete
+    once a later one has begun. ``source`` has the same lines as a table, if there
+    is one and they may come in another order than their batches.
     """
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
-    spark, began = lines.sparkSession, time.monotonic()
+    spark, began = SparkSession.active(), time.monotonic()
     pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
     ledger = ChangeLog(spark, f"{state_dir}/ledger", "batch_id long, size long",
                        lambda df: df.groupBy("batch_id").agg(F.sum("size").alias("size")))
 
-    def read(lines: DataFrame, only_two: bool = False) -> bool:
-        """Take micro-batches, or only two; tells whether those two were taken."""
+    def read(lines: DataFrame, n_batches: int | None, left: float | None) -> None:
         stop, taken = threading.Event(), []
 
         def take(items: DataFrame, epoch_id: int) -> None:
-            if threshold_reached(ledger.read(epoch_id), threshold, source):
+            if taken and threshold_reached(ledger.read(epoch_id), threshold, source):
                 stop.set()
                 raise EnoughRead
             stored = pairs.add(items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("c")), epoch_id)
             ledger.add(stored.groupBy("batch_id").agg(F.sum("c").alias("size")), epoch_id)
             taken.append(epoch_id)
-            if only_two and len(taken) == 2:
+            if len(taken) == n_batches:
                 stop.set()
 
-        left = None if seconds is None else max(0.0, seconds - (time.monotonic() - began))
         each_batch(lines, state_dir, take, available_now, stop, left)
-        return only_two and len(taken) == 2
 
-    if read(lines, only_two=backlog is not None):
-        read(backlog)
+    streams = iter(streams)
+    lines = next(streams, None)
+    while lines is not None and not threshold_reached(ledger.read(), threshold, source):
+        left = None if seconds is None else seconds - (time.monotonic() - began)
+        if left is not None and left <= 0:
+            break
+        following = None if available_now else next(streams, None)
+        read(lines, 2 if following is not None else None, left)
+        lines = next(streams, None) if available_now else following
     return pairs.read(), ledger.read()
 
 
@@ -271,11 +294,13 @@ def _admitted(
     seconds: float | None,
 ) -> tuple[DataFrame, DataFrame]:
     """The admitted batches (``batch_id, size, n_distinct``) and their items' counts (``batch_id, item, c``)."""
-    source = backlog = None
+    streams, source = [lines], None
     if lines is None:
-        lines, source = read_item_lines(spark, _source(data_dir), max_files_per_trigger or 1), tables.stream_lines(spark, data_dir)
-        backlog = None if max_files_per_trigger else read_item_lines(spark, _source(data_dir))
-    pairs, ledger = admit_from_stream(lines, state_dir, threshold, available_now, seconds, source, backlog)
+        source = tables.stream_lines(spark, data_dir)
+        streams = stored_streams(spark, data_dir, threshold, source, available_now)
+        if max_files_per_trigger:
+            streams = [read_item_lines(spark, _source(data_dir), max_files_per_trigger)]
+    pairs, ledger = admit_from_stream(streams, state_dir, threshold, available_now, seconds, source)
     admitted = admitted_prefix(ledger, threshold).where("admitted").select("batch_id")
     pairs = pairs.groupBy("batch_id", "item").agg(F.sum("c").alias("c")).join(admitted, "batch_id", "left_semi")
     batches = pairs.groupBy("batch_id").agg(F.sum("c").cast("long").alias("size"), F.count(F.lit(1)).alias("n_distinct"))
@@ -296,11 +321,10 @@ def stream_distinct_job(
     """Admit batches up to a threshold; report length, distinct count, largest item, batches.
 
     ``lines`` is any stream of text lines (column ``value``), by default the
-    stored one. Of that, the first two micro-batches take one file each, which is
-    enough for a low threshold if files come in order, and later ones take many,
-    as a long backlog would take long file by file. With ``max_files_per_trigger``
-    each takes that many. With ``seconds`` it reports what has arrived when the
-    time is up.
+    stored one. Of that, the files that hold the first batches are read first, so
+    a low threshold takes no longer for a long backlog. With
+    ``max_files_per_trigger`` micro-batches take that many files in the order
+    they came. With ``seconds`` it reports what has arrived when the time is up.
     Run again with the same ``state_dir``, it goes on where it stopped.
     """
     state_dir = _state(spark, state_dir, "stream_distinct_job")

@@ -105,3 +105,12 @@ def test_a_large_stream_is_validated_in_many_tasks(spark, few_rows_per_task, cap
     assert sorted(tuple(r) for r in report.collect()) == [(b, 60 if b == 7 else 30, 30 if b == 7 else 0, 0, 30) for b in range(100)]
     report.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [jobs.stream_distinct_job])
+def test_a_low_threshold_reads_the_files_of_the_first_batches_alone(spark, scratch_dir, job):
+    state, hashes = f"{scratch_dir}/state", {"depth": 3} if job is jobs.stream_sketch_job else {}
+    row = job(spark, _backlog(spark, scratch_dir), threshold=15, state_dir=state, **hashes).first()
+    assert (row["n_items"], row["n_distinct"]) == (20, 11)
+    assert spark.read.parquet(f"{state}/ledger/changes").agg(F.sum("size")).first()[0] == 20
+    assert _micro_batches(state) == 1
