@@ -107,7 +107,7 @@ def test_a_large_stream_is_validated_in_many_tasks(spark, few_rows_per_task, cap
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", [jobs.stream_distinct_job])
+@pytest.mark.parametrize("job", [jobs.stream_distinct_job, jobs.stream_sketch_job])
 def test_a_low_threshold_reads_the_files_of_the_first_batches_alone(spark, scratch_dir, job):
     state, hashes = f"{scratch_dir}/state", {"depth": 3} if job is jobs.stream_sketch_job else {}
     row = job(spark, _backlog(spark, scratch_dir), threshold=15, state_dir=state, **hashes).first()
