@@ -82,7 +82,7 @@ def merge_counts(counts: DataFrame) -> DataFrame:
 
 
 def item_counts(spark: SparkSession, state_dir: str) -> ChangeLog:
-    return ChangeLog(spark, f"{state_dir}/counts", "item long, freq long, last_batch long", merge_counts)
+    return ChangeLog(spark, f"{state_dir}/counts", "item long, freq long, last_batch long", merge_counts, ["item"])
 
 
 def counts_of(items: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def admit_from_stream(
     if threshold <= 0:
         raise ValueError("threshold must be > 0")
     spark, began = SparkSession.active(), time.monotonic()
-    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
+    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs, ["batch_id", "item"])
     ledger = ChangeLog(spark, f"{state_dir}/ledger", "batch_id long, size long",
                        lambda df: df.groupBy("batch_id").agg(F.sum("size").alias("size")))
 
@@ -406,15 +406,15 @@ def stream_batch_profile(
     Returns every batch's row.
     """
     state_dir = _state(spark, state_dir, "stream_batch_profile")
-    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs)
+    pairs = ChangeLog(spark, f"{state_dir}/pairs", "batch_id long, item long, c long", merge_pairs, ["batch_id", "item"])
     progress = ChangeLog(spark, f"{state_dir}/progress", "max_batch long", lambda df: df.agg(F.max("max_batch").alias("max_batch")))
 
     def high_water(before: int | None = None) -> int | None:
         """The largest batch id stored, or stored before a micro-batch."""
         return progress.read(before).agg(F.max("max_batch")).first()[0]
 
-    def profile(stored: DataFrame) -> DataFrame:
-        return merge_pairs(stored).groupBy("batch_id").agg(
+    def profile(merged: DataFrame) -> DataFrame:
+        return merged.groupBy("batch_id").agg(
             F.sum("c").cast("long").alias("n_items"), F.count(F.lit(1)).alias("n_distinct")
         )
 
@@ -426,7 +426,7 @@ def stream_batch_profile(
             complete = pairs.read(epoch_id + 1).where(F.col("batch_id") < now)
             if before is not None:
                 complete = complete.where(F.col("batch_id") >= before)
-            write_epoch(profile(complete), f"{state_dir}/batch_profile", epoch_id)
+            write_epoch(profile(merge_pairs(complete)), f"{state_dir}/batch_profile", epoch_id)
 
     each_batch(_lines(spark, data_dir, lines), state_dir, take, available_now)
     stored = pairs.snapshot()

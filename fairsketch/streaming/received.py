@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairsketch.functions.spreading import spread
 from fairsketch.sources.item_lines import classify_item_lines
 from fairsketch.streaming.items import EnoughRead, run, start, write_epoch
 
@@ -39,11 +40,14 @@ class ChangeLog:
     Changes lie in ``<path>/changes/after=<snapshot>/epoch=<id>``, snapshots in
     folders of their own. A snapshot counts once it is listed, after all of it is
     written; readers then skip the changes it holds. A micro-batch that is read
-    again writes the same rows to the same place.
+    again writes the same rows to the same place. A table that grows with the
+    stream names the ``keys`` it is merged by, to be merged in bounded parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, merge: Callable[[DataFrame], DataFrame]):
-        self.spark, self.path, self.columns, self.merge = spark, path, columns, merge
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, merge: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.columns, self.merge, self.keys = spark, path, columns, merge, keys
 
     def _read(self, path: str, columns: str) -> DataFrame:
         try:
@@ -89,7 +93,10 @@ class ChangeLog:
             epoch_id = changes.agg(F.max("epoch")).first()[0]
         if epoch_id is not None and upto < epoch_id:
             folder = f"merged/{uuid.uuid4().hex}"
-            self.merge(self.read(epoch_id + 1)).write.parquet(f"{self.path}/{folder}")
+            rows = self.read(epoch_id + 1)
+            if self.keys:
+                rows = spread(rows, rows.count(), *self.keys)
+            self.merge(rows).write.parquet(f"{self.path}/{folder}")
             listed = self.spark.createDataFrame([(epoch_id, folder)], "upto long, folder string")
             listed.coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")
         return self.spark.createDataFrame([], self.columns) if folder is None else self._read(f"{self.path}/{folder}", self.columns)
@@ -119,7 +126,8 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
 
 def first_deliveries(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """One line for each ``seq`` that no range of ``seen`` holds."""
-    lines = lines.dropDuplicates(["seq"]).withColumn("_block", F.shiftright("seq", SEQ_BITS))
+    # Few lines are replays, so they are dealt out before they are sorted, not sorted in whole file parts first.
+    lines = lines.repartition("seq").dropDuplicates(["seq"]).withColumn("_block", F.shiftright("seq", SEQ_BITS))
     held = (F.col("_block") == F.col("block")) & F.col("seq").between(F.col("lo"), F.col("hi"))
     return lines.join(seen, held, "left_anti").drop("_block")
 

@@ -114,3 +114,23 @@ def test_a_low_threshold_reads_the_files_of_the_first_batches_alone(spark, scrat
     assert (row["n_items"], row["n_distinct"]) == (20, 11)
     assert spark.read.parquet(f"{state}/ledger/changes").agg(F.sum("size")).first()[0] == 20
     assert _micro_batches(state) == 1
+
+
+def test_replays_are_removed_without_sorting_whole_file_parts(spark, capsys):
+    lines = _many_lines(spark)
+    seen = spark.createDataFrame([(0, 0, 29)], "block long, lo long, hi long")
+    left = received.first_deliveries(lines.union(lines.where("batch_id = 7")), seen)
+    assert left.count() == 2970
+    left.explain()
+    plan = capsys.readouterr().out
+    # Below the exchange, lines are only read.
+    assert "REPARTITION_BY_COL" in plan and "Aggregate" not in plan.split("REPARTITION_BY_COL")[1].split("BroadcastExchange")[0]
+
+
+def test_a_growing_table_is_merged_in_many_tasks(spark, scratch_dir, few_rows_per_task):
+    counts = jobs.item_counts(spark, scratch_dir)
+    rows = spark.range(2000).selectExpr("id % 1000 AS item", "1L AS freq", "id AS last_batch")
+    counts.write(rows, 0)
+    merged = counts.snapshot()
+    assert merged.agg(F.count("*"), F.min("freq"), F.max("freq")).first()[:] == (1000, 2, 2)
+    assert len(merged.inputFiles()) > 80
