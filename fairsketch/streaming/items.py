@@ -83,15 +83,17 @@ def files_of_first_batches(source: DataFrame, n_lines: int) -> list[str] | None:
 
     None if the whole table has no more lines than that.
     """
-    held = source.groupBy("batch_id", F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("n")).persist()
+    # Counting by file as well would be several times slower; the files are looked up for the first batches alone.
+    held = source.groupBy("batch_id").agg(F.count(F.lit(1)).alias("size")).persist()
     try:
-        sizes = running_before(held.groupBy("batch_id").agg(F.sum("n").alias("size")), "batch_id", "size")
+        sizes = running_before(held, "batch_id", "size")
         beyond = sizes.where(F.col("before") >= F.lit(int(n_lines))).agg(F.min("batch_id")).first()[0]
-        if beyond is None:
-            return None
-        return sorted(unquote(r["file"]) for r in held.where(F.col("batch_id") < beyond).select("file").distinct().collect())
     finally:
         held.unpersist()
+    if beyond is None:
+        return None
+    files = source.where(F.col("batch_id") < beyond).select(F.col("_metadata.file_name").alias("file")).distinct()
+    return sorted(unquote(r["file"]) for r in files.collect())
 
 
 # ------------------------------------------------------------------ logs
@@ -197,6 +199,8 @@ def threshold_reached(ledger: DataFrame, threshold: int, source: DataFrame | Non
     may come in any order, so it must have no item of these or of earlier
     batches that the ledger misses.
     """
+    if (ledger.agg(F.sum("size")).first()[0] or 0) < threshold:
+        return False
     adm = admitted_prefix(ledger, threshold)
     row = adm.agg(
         F.sum(F.when(F.col("admitted"), F.col("size"))).alias("total"),

@@ -116,6 +116,14 @@ def test_a_low_threshold_reads_the_files_of_the_first_batches_alone(spark, scrat
     assert _micro_batches(state) == 1
 
 
+def test_a_reached_threshold_ends_the_search_for_files(spark, scratch_dir, monkeypatch):
+    asked, find = [], jobs.files_of_first_batches
+    monkeypatch.setattr(jobs, "files_of_first_batches", lambda source, n: asked.append(n) or find(source, n))
+    row = jobs.stream_sketch_job(spark, _backlog(spark, scratch_dir), threshold=15, state_dir=f"{scratch_dir}/state", depth=3).first()
+    assert row["n_items"] == 20
+    assert len(asked) == 1
+
+
 def test_replays_are_removed_without_sorting_whole_file_parts(spark, capsys):
     lines = _many_lines(spark)
     seen = spark.createDataFrame([(0, 0, 29)], "block long, lo long, hi long")
