@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairsketch.functions import spreading
-from fairsketch.operators import frequency
+from fairsketch.operators import frequency, seeding
 from fairsketch.sources.item_lines import STREAM_LINES_SCHEMA, parse_items
 from fairsketch.streaming import items as stream_items
 from fairsketch.streaming import jobs, received
@@ -124,6 +124,23 @@ def test_a_reached_threshold_ends_the_search_for_files(spark, scratch_dir, monke
     assert len(asked) == 1
 
 
+@pytest.fixture()
+def fitted_parts(few_rows_per_task, monkeypatch) -> list[int]:
+    """In how many parts k-means got its points, each time."""
+    parts, fit = [], seeding.KMeans.fit
+    monkeypatch.setattr(seeding.KMeans, "fit", lambda self, rows: parts.append(_parts(rows)) or fit(self, rows))
+    return parts
+
+
+def _many_points(spark):
+    return spark.range(3000, numPartitions=2).selectExpr("id AS point_id", "array(double(id % 7), double(id % 5)) AS point")
+
+
+def test_many_points_are_seeded_in_many_parts(spark, fitted_parts):
+    assert seeding.parallel_init_centroids(_many_points(spark), 4, 1).count() == 4
+    assert min(fitted_parts) > 80
+
+
 def test_replays_are_removed_without_sorting_whole_file_parts(spark, capsys):
     lines = _many_lines(spark)
     seen = spark.createDataFrame([(0, 0, 29)], "block long, lo long, hi long")
