@@ -141,6 +141,11 @@ def test_many_points_are_seeded_in_many_parts(spark, fitted_parts):
     assert min(fitted_parts) > 80
 
 
+def test_many_points_are_clustered_in_many_parts(spark, fitted_parts):
+    assert seeding.standard_kmeans(_many_points(spark), 4, 3, 1).count() == 4
+    assert min(fitted_parts) > 80
+
+
 def test_replays_are_removed_without_sorting_whole_file_parts(spark, capsys):
     lines = _many_lines(spark)
     seen = spark.createDataFrame([(0, 0, 29)], "block long, lo long, hi long")
