@@ -108,12 +108,20 @@ def seen_numbers(spark: SparkSession, path: str) -> ChangeLog:
 
 
 def number_ranges(rows: DataFrame) -> DataFrame:
-    """The different ``seq`` of ``rows`` as ``block, lo, hi``."""
-    rows = rows.select("seq", F.shiftright("seq", SEQ_BITS).alias("block"))
-    nth = F.row_number().over(Window.partitionBy("block").orderBy("seq"))
-    return rows.groupBy("block", "seq").count().withColumn("run", F.col("seq") - nth).groupBy("block", "run").agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    ).drop("run")
+    """The different ``seq`` of ``rows`` as ``block, lo, hi``.
+
+    Numbers are first gathered as bits of words of 64, which needs no sorting and
+    leaves few rows where most numbers in a row are there.
+    """
+    bit = F.expr("shiftleft(1L, cast(seq & 63 AS int))")
+    words = rows.groupBy(F.shiftright("seq", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    # A range begins at a bit that has none below it, and ends at one that has none above it.
+    places = "filter(sequence(0, 63), i -> getbit({}, i) = 1)"
+    first, last = places.format("bits & ~shiftleft(bits, 1)"), places.format("bits & ~shiftrightunsigned(bits, 1)")
+    found = words.select("word", F.expr(f"inline(arrays_zip({first}, {last}))").alias("lo", "hi"))
+    start = F.shiftleft("word", 6)
+    block = F.shiftright("word", SEQ_BITS - 6).alias("block")
+    return merge_ranges(found.select(block, (start + F.col("lo")).alias("lo"), (start + F.col("hi")).alias("hi")))
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_a_reached_threshold_ends_the_search_for_files(spark, scratch_dir, monke
     assert len(asked) == 1
 
 
+def test_seen_numbers_become_ranges_without_sorting_each_number(spark, capsys):
+    seqs = [-130, -129, *range(-3, 70), 72, *range(4000, 4200), *range(8127, 8193), 2**40]
+    rows = spark.createDataFrame([(s,) for s in seqs * 2], "seq long")
+    ranges = received.number_ranges(rows)
+    want = [(-1, -130, -129), (-1, -3, -1), (0, 0, 69), (0, 72, 72), (0, 4000, 4095), (1, 4096, 4199), (1, 8127, 8191)]
+    assert sorted(map(tuple, ranges.collect())) == [*want, (2, 8192, 8192), (2**28, 2**40, 2**40)]
+    ranges.explain()
+    assert "Sort" not in capsys.readouterr().out.split("bit_or")[-1]
+
+
 @pytest.fixture()
 def fitted_parts(few_rows_per_task, monkeypatch) -> list[int]:
     """In how many parts k-means got its points, each time."""
