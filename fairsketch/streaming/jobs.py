@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.functions.spreading import spread
 from fairsketch.operators import frequency
 from fairsketch.operators.sketches import SketchSpec, count_min_cells, count_min_estimates, load_specs, sketch_cells
 from fairsketch.plans.frequency import DEFAULT_K, DEFAULT_SPEC, DEFAULT_THRESHOLD, heavy_hitter_estimates
@@ -426,6 +427,7 @@ def stream_batch_profile(
             complete = pairs.read(epoch_id + 1).where(F.col("batch_id") < now)
             if before is not None:
                 complete = complete.where(F.col("batch_id") >= before)
+            complete = spread(complete, complete.count(), "batch_id", "item")
             write_epoch(profile(merge_pairs(complete)), f"{state_dir}/batch_profile", epoch_id)
 
     each_batch(_lines(spark, data_dir, lines), state_dir, take, available_now)

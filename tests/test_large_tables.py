@@ -174,3 +174,13 @@ def test_a_growing_table_is_merged_in_many_tasks(spark, scratch_dir, few_rows_pe
     merged = counts.snapshot()
     assert merged.agg(F.count("*"), F.min("freq"), F.max("freq")).first()[:] == (1000, 2, 2)
     assert len(merged.inputFiles()) > 80
+
+
+def test_completed_batches_are_profiled_in_many_tasks(spark, scratch_dir, few_rows_per_task, monkeypatch):
+    parts, merge = [], jobs.merge_pairs
+    monkeypatch.setattr(jobs, "merge_pairs", lambda rows: parts.append(_parts(rows)) or merge(rows))
+    lines = [x for b in range(100) for x in _lines(b, [1, 1, *range(28)], 30 * b)]
+    _write_stream(spark, Path(scratch_dir) / "data", lines, "part-0")
+    got = jobs.stream_batch_profile(spark, f"{scratch_dir}/data", state_dir=f"{scratch_dir}/state").collect()
+    assert sorted(map(tuple, got)) == [(b, 30, 28) for b in range(100)]
+    assert min(parts) > 80
